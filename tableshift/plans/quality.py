@@ -24,23 +24,42 @@ from tableshift.operators.profiling import (
     reference_check,
 )
 from tableshift.plans.constructions import (
+    MIGRATED_CONSTRUCTION_IMAGES_SQL,
+    MIGRATED_CONSTRUCTION_TYPES_SQL,
+    MIGRATED_CONSTRUCTIONS_SQL,
     migrate_construction_images,
     migrate_construction_types,
     migrate_constructions,
 )
-from tableshift.plans.events import migrate_event_categories, migrate_event_images, migrate_events
+from tableshift.plans.events import (
+    MIGRATED_EVENT_CATEGORIES_SQL,
+    MIGRATED_EVENT_IMAGES_SQL,
+    MIGRATED_EVENTS_SQL,
+    migrate_event_categories,
+    migrate_event_images,
+    migrate_events,
+)
 from tableshift.plans.news import (
+    MIGRATED_NEWS_CATEGORIES_SQL,
+    MIGRATED_NEWS_IMAGES_SQL,
+    MIGRATED_NEWS_SQL,
+    NEWS_CATEGORY_LINKS_ONE_PER_NAME_SQL,
     migrate_news,
     migrate_news_categories,
     migrate_news_category_links,
     migrate_news_images,
 )
 from tableshift.plans.tickets import (
+    MIGRATED_TICKET_CATEGORIES_SQL,
+    MIGRATED_TICKET_COMMENTS_SQL,
+    MIGRATED_TICKET_IMAGES_SQL,
+    MIGRATED_TICKETS_SQL,
     migrate_ticket_categories,
     migrate_ticket_comments,
     migrate_ticket_images,
     migrate_tickets,
 )
+from tableshift.plans.shared import KEYED_SLUG_SQL
 from tableshift.sources.catalog import DOMAIN_SOURCES
 
 # Foreign keys of the source schema: child table, column, parent table.
@@ -211,3 +230,106 @@ def target_orphans(src: Mapping[str, DataFrame]) -> DataFrame:
             F.lit(parent_table).alias("parent_table"), "rows", "null_rows",
             F.col("missing_rows").alias("orphan_rows")))
     return _union(parts)
+
+
+# Reference SQL over the source tables, registered under their own names.
+def _reference_union(template: str) -> str:
+    return "\nUNION ALL\n".join(
+        template.format(child=child, column=column, parent=parent)
+        for child, column, parent in SOURCE_REFERENCES)
+
+
+DANGLING_REFERENCES_SQL = _reference_union("""
+SELECT '{child}' AS child_table, '{column}' AS child_column, count(*) AS rows,
+       count(*) FILTER (WHERE c.{column} IS NULL) AS null_rows,
+       count(*) FILTER (WHERE c.{column} IS NOT NULL AND p.id IS NULL) AS dangling_rows,
+       count(DISTINCT c.{column}) FILTER (WHERE c.{column} IS NOT NULL AND p.id IS NULL)
+         AS dangling_values
+FROM {child} c LEFT JOIN (SELECT DISTINCT id FROM {parent}) p ON c.{column} = p.id""")
+
+SKEWED_KEYS_SQL = _reference_union("""
+SELECT '{child}' AS child_table, '{column}' AS child_column, {column} AS key_value,
+       count(*) AS rows, count(*) / (SELECT count(*) FROM {child}) AS share
+FROM {child} WHERE {column} IS NOT NULL GROUP BY {column}
+HAVING count(*) >= 0.01 * (SELECT count(*) FROM {child})""")
+
+SOURCE_DUPLICATES_SQL = "\nUNION ALL\n".join(f"""
+SELECT '{t}' AS table_name, (SELECT count(*) FROM {t}) AS rows,
+       (SELECT count(*) FROM (SELECT DISTINCT * FROM {t})) AS distinct_rows,
+       (SELECT count(DISTINCT id) FROM {t}) AS distinct_ids,
+       (SELECT count(*) FROM (SELECT id FROM (SELECT DISTINCT * FROM {t})
+                             GROUP BY id HAVING count(*) >= 2)) AS conflicting_ids"""
+                                     for t in DOMAIN_SOURCES)
+
+CATEGORY_REPOINT_MAPS_SQL = "\nUNION ALL\n".join(f"""
+SELECT '{t}' AS lookup, id,
+       min(id) OVER (PARTITION BY trim(name, ' ')) AS kept_id
+FROM {t} WHERE name IS NOT NULL AND name <> ''""" for t in LOOKUPS)
+
+KEYED_SLUGS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{scope}' AS scope, id, {KEYED_SLUG_SQL.format(scope=scope)} AS slug FROM {t}"
+    for t, scope in (("news", "news"), ("agenda_events", "event"),
+                     ("public_works", "construction")))
+
+MEDIA_MANIFEST_SQL = """
+WITH paths AS (
+  SELECT path AS p FROM ticket_images UNION ALL SELECT path FROM news_media
+  UNION ALL SELECT main_image FROM agenda_events UNION ALL SELECT path FROM work_images),
+per_path AS (
+  SELECT p AS source_path, regexp_extract(p, '[^/]*$') AS file_name,
+         'media/ticket-images/' || regexp_extract(p, '[^/]*$') AS target_path,
+         count(*) AS "references"
+  FROM paths WHERE p IS NOT NULL GROUP BY p)
+SELECT source_path, file_name, target_path, "references",
+       count(*) OVER (PARTITION BY target_path) > 1 AS shared_target
+FROM per_path
+"""
+
+# Every table job's output as a named sub-query, with its source table.
+_JOB_SQL = {
+    "migrate_ticket_categories": ("report_types", MIGRATED_TICKET_CATEGORIES_SQL),
+    "migrate_tickets": ("tickets", MIGRATED_TICKETS_SQL),
+    "migrate_ticket_comments": ("ticket_comments", MIGRATED_TICKET_COMMENTS_SQL),
+    "migrate_ticket_images": ("ticket_images", MIGRATED_TICKET_IMAGES_SQL),
+    "migrate_news_categories": ("news_categories", MIGRATED_NEWS_CATEGORIES_SQL),
+    "migrate_news": ("news", MIGRATED_NEWS_SQL),
+    "migrate_news_images": ("news_media", MIGRATED_NEWS_IMAGES_SQL),
+    "migrate_news_category_links": ("news", NEWS_CATEGORY_LINKS_ONE_PER_NAME_SQL),
+    "migrate_event_categories": ("event_categories", MIGRATED_EVENT_CATEGORIES_SQL),
+    "migrate_events": ("agenda_events", MIGRATED_EVENTS_SQL),
+    "migrate_event_images": ("agenda_events", MIGRATED_EVENT_IMAGES_SQL),
+    "migrate_construction_types": ("work_types", MIGRATED_CONSTRUCTION_TYPES_SQL),
+    "migrate_constructions": ("public_works", MIGRATED_CONSTRUCTIONS_SQL),
+    "migrate_construction_images": ("work_images", MIGRATED_CONSTRUCTION_IMAGES_SQL),
+}
+_JOBS_CTE = "WITH " + ",\n".join(f"{job} AS ({sql})" for job, (_, sql) in _JOB_SQL.items())
+
+ROW_RECONCILIATION_SQL = _JOBS_CTE + "\n" + "\nUNION ALL\n".join(
+    f"SELECT '{job}' AS job, '{table}' AS source_table, "
+    f"(SELECT count(*) FROM {table}) AS source_rows, (SELECT count(*) FROM {job}) AS target_rows, "
+    f"(SELECT count(*) FROM {table}) - (SELECT count(*) FROM {job}) AS dropped_rows"
+    for job, (table, _) in _JOB_SQL.items())
+
+_TARGET_REFERENCES = (
+    ("TicketComment", "ticket_id", "Ticket", "migrate_ticket_comments", "migrate_tickets"),
+    ("TicketImage", "ticket_id", "Ticket", "migrate_ticket_images", "migrate_tickets"),
+    ("NewsImage", "news_id", "News", "migrate_news_images", "migrate_news"),
+    ("news_categories__news_category", "newsid", "News", "migrate_news_category_links",
+     "migrate_news"),
+    ("news_categories__news_category", "newscategoryid", "NewsCategory",
+     "migrate_news_category_links", "migrate_news_categories"),
+    ("Event", "event_category_id", "EventCategory", "migrate_events", "migrate_event_categories"),
+    ("EventImage", "event_id", "Event", "migrate_event_images", "migrate_events"),
+    ("Construction", "type_id", "ConstructionType", "migrate_constructions",
+     "migrate_construction_types"),
+    ("ConstructionImage", "construction_id", "Construction", "migrate_construction_images",
+     "migrate_constructions"),
+)
+
+TARGET_ORPHANS_SQL = _JOBS_CTE + "\n" + "\nUNION ALL\n".join(
+    f"SELECT '{table}' AS target_table, '{column}' AS fk_column, '{parent}' AS parent_table, "
+    f"count(*) AS rows, count(*) FILTER (WHERE c.{column} IS NULL) AS null_rows, "
+    f"count(*) FILTER (WHERE c.{column} IS NOT NULL "
+    f"AND c.{column} NOT IN (SELECT id FROM {parent_job})) AS orphan_rows "
+    f"FROM {child_job} c"
+    for table, column, parent, child_job, parent_job in _TARGET_REFERENCES)

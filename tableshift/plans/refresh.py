@@ -36,6 +36,10 @@ from tableshift.plans.tickets import (
     migrate_ticket_images,
     migrate_tickets,
 )
+from tableshift.plans import constructions as constructions_sql
+from tableshift.plans import events as events_sql
+from tableshift.plans import news as news_sql
+from tableshift.plans import tickets as tickets_sql
 from tableshift.sources.schemas import check_sources
 from tableshift.sources.targets import Load, TargetTable
 
@@ -198,3 +202,43 @@ def migrate_everything(sources, target, as_of=None,
         release = getattr(sources, "release", None)
         if release is not None:
             release()
+
+
+def _count_sql(rows: tuple[tuple[str, str], ...]) -> str:
+    return "\nUNION ALL\n".join(f"SELECT '{table}' AS target_table, count(*) AS row_count "
+                                f"FROM ({sql})" for table, sql in rows)
+
+
+# Reference SQL: each refreshed table holds exactly its job's output rows.
+TICKET_DOMAIN_COUNTS = (
+    ("TicketCategory", tickets_sql.MIGRATED_TICKET_CATEGORIES_SQL),
+    ("Ticket", tickets_sql.MIGRATED_TICKETS_SQL),
+    ("TicketComment", tickets_sql.MIGRATED_TICKET_COMMENTS_SQL),
+    ("TicketImage", tickets_sql.MIGRATED_TICKET_IMAGES_SQL),
+)
+NEWS_DOMAIN_COUNTS = (
+    ("NewsCategory", news_sql.MIGRATED_NEWS_CATEGORIES_SQL),
+    ("News", news_sql.MIGRATED_NEWS_SQL),
+    ("NewsImage", news_sql.MIGRATED_NEWS_IMAGES_SQL),
+    ("news_categories__news_category", news_sql.NEWS_CATEGORY_LINKS_ONE_PER_NAME_SQL),
+)
+EVENT_DOMAIN_COUNTS = (
+    ("EventCategory", events_sql.MIGRATED_EVENT_CATEGORIES_SQL),
+    ("Event", events_sql.MIGRATED_EVENTS_SQL),
+    ("EventImage", events_sql.MIGRATED_EVENT_IMAGES_SQL),
+)
+CONSTRUCTION_DOMAIN_COUNTS = (
+    ("ConstructionType", constructions_sql.MIGRATED_CONSTRUCTION_TYPES_SQL),
+    ("Construction", constructions_sql.MIGRATED_CONSTRUCTIONS_SQL),
+    ("ConstructionImage", constructions_sql.MIGRATED_CONSTRUCTION_IMAGES_SQL),
+)
+NEWS_REFRESH_COUNTS_SQL = _count_sql(NEWS_DOMAIN_COUNTS)
+EVENT_REFRESH_COUNTS_SQL = _count_sql(EVENT_DOMAIN_COUNTS)
+CONSTRUCTION_REFRESH_COUNTS_SQL = _count_sql(CONSTRUCTION_DOMAIN_COUNTS)
+
+# Row count of every domain source table.
+SOURCE_COUNTS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, count(*) AS row_count FROM {t}" for t in (
+        "report_types", "tickets", "ticket_comments", "ticket_images", "news", "news_media",
+        "news_categories", "agenda_events", "event_categories", "public_works", "work_images",
+        "work_types"))

@@ -13,10 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tableshift.operators import dedupe_copies, filter_by_parent, preview_rows, sequence_number
 from tableshift.plans import constants as C
+from tableshift import streaming
 from tableshift.plans import constructions, events, news, quality, refresh, tickets
 from tableshift.session import run_folder
 from tableshift.sources.catalog import DOMAIN_SOURCES, SourceCatalog
-from tableshift.sources.files import remove_own_folder
+from tableshift.sources.files import path_exists, remove_own_folder
 from tableshift.sources.staging import stage_tables
 from tableshift.sources.targets import ParquetTarget
 
@@ -297,3 +298,75 @@ def append_with_generated_keys(spark: SparkSession, source_dir: str) -> DataFram
                   tickets.migrate_ticket_comments(src["ticket_comments"], src["tickets"]))
     return target.read(C.TICKET_COMMENT.name)
 
+
+
+# Continuous jobs, run until the files present now are processed ----------
+
+def _stream_source(spark: SparkSession, source_dir: str, table: str):
+    """The path and schema of a source table for a file stream."""
+    return _table_path(spark, source_dir, table), sources(spark, source_dir)[table].schema
+
+
+def _table_path(spark: SparkSession, source_dir: str, table: str) -> str:
+    """A folder to stream from; a single-file table is matched by a glob,
+    since a file stream lists a folder or a pattern, not one file."""
+    root = source_dir.rstrip("/")
+    if path_exists(spark, f"{root}/{table}.parquet"):
+        return f"{root}/{{{table}.parquet}}"
+    return f"{root}/{table}"
+
+
+def _stream_folders(spark: SparkSession, name: str) -> tuple[str, str]:
+    base = run_folder(spark, f"streams/{name}")
+    return f"{base}/target", f"{base}/checkpoint"
+
+
+def stream_ticket_migration(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Tickets migrated from a file stream; the target read back."""
+    path, schema = _stream_source(spark, source_dir, "tickets")
+    target, checkpoint = _stream_folders(spark, "tickets")
+    streaming.stream_tickets(spark, path, schema, target, checkpoint)
+    return spark.read.parquet(target)
+
+
+def stream_ticket_comments(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Comments migrated from a file stream against the static tickets."""
+    path, schema = _stream_source(spark, source_dir, "ticket_comments")
+    target, checkpoint = _stream_folders(spark, "ticket_comments")
+    streaming.stream_ticket_comments(spark, path, schema, sources(spark, source_dir)["tickets"],
+                                     target, checkpoint)
+    return spark.read.parquet(target)
+
+
+def stream_ticket_images(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Ticket images migrated from a file stream against the static tickets."""
+    path, schema = _stream_source(spark, source_dir, "ticket_images")
+    target, checkpoint = _stream_folders(spark, "ticket_images")
+    streaming.stream_ticket_images(spark, path, schema, sources(spark, source_dir)["tickets"],
+                                   target, checkpoint)
+    return spark.read.parquet(target)
+
+
+def stream_news_images(spark: SparkSession, source_dir: str) -> DataFrame:
+    """News images migrated from a file stream."""
+    path, schema = _stream_source(spark, source_dir, "news_media")
+    target, checkpoint = _stream_folders(spark, "news_media")
+    streaming.stream_news_images(spark, path, schema, target, checkpoint)
+    return spark.read.parquet(target)
+
+
+def stream_comment_dedupe(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Comment rows from a file stream, each id emitted once."""
+    path, schema = _stream_source(spark, source_dir, "ticket_comments")
+    target, checkpoint = _stream_folders(spark, "comment_dedupe")
+    streaming.stream_dedupe(spark, path, schema, target, checkpoint)
+    return spark.read.parquet(target)
+
+
+def stream_comment_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Running per-ticket comment counts from a file stream."""
+    path, schema = _stream_source(spark, source_dir, "ticket_comments")
+    target, checkpoint = _stream_folders(spark, "comment_counts")
+    streaming.stream_comment_counts(spark, path, schema, sources(spark, source_dir)["tickets"],
+                                    target, checkpoint)
+    return spark.read.parquet(target)

@@ -250,3 +250,30 @@ SELECT t.id,
        (SELECT max(created_at) FROM c WHERE c.ticket_id = t.id) AS last_comment_at
 FROM t
 """
+
+FK_CLEAN_TICKET_COMMENTS_SQL = f"""
+WITH t AS ({MIGRATED_TICKETS_SQL}), c AS ({MIGRATED_TICKET_COMMENTS_SQL})
+SELECT c.* FROM c WHERE c.ticket_id IN (SELECT id FROM t)
+"""
+
+FK_CLEAN_TICKET_IMAGES_SQL = f"""
+WITH t AS ({MIGRATED_TICKETS_SQL}), i AS ({MIGRATED_TICKET_IMAGES_SQL})
+SELECT i.* FROM i WHERE i.ticket_id IN (SELECT id FROM t)
+"""
+
+OPEN_TICKETS_SQL = "SELECT * FROM tickets WHERE status <> 'Cerrado'"
+
+FIRST_TICKETS_SQL = "SELECT * FROM tickets ORDER BY id LIMIT 20"
+
+ALL_TICKET_COMMENTS_SQL = "SELECT * FROM ticket_comments"
+
+DISTINCT_TICKET_COMMENTS_SQL = "SELECT DISTINCT * FROM ticket_comments"
+
+NUMBERED_TICKET_COMMENTS_SQL = """
+SELECT *, row_number() OVER (ORDER BY id) AS seq FROM ticket_comments
+"""
+
+COMMENT_COUNTS_SQL = f"""
+SELECT ticket_id, count(*) AS comments, max(created_at) AS last_comment_at
+FROM ({MIGRATED_TICKET_COMMENTS_SQL}) GROUP BY ticket_id
+"""

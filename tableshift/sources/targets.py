@@ -81,7 +81,8 @@ class ParquetTarget:
     def row_counts(self, names: Iterable[str]) -> dict[str, int]:
         return {name: self.row_count(name) for name in names}
 
-    def _next_key(self, table: TargetTable) -> int:
+    def next_key(self, table: TargetTable) -> int:
+        """The first free generated key of ``table`` (1 when empty or absent)."""
         if not table.generates_keys or not self.exists(table.name):
             return 1
         top = self.read(table.name).agg(F.max(table.key)).first()[0]
@@ -90,7 +91,7 @@ class ParquetTarget:
     def append(self, table: TargetTable, df: DataFrame) -> None:
         """Append rows without clearing; a generated key continues after the
         largest key already stored."""
-        out = with_generated_keys(table, df, self._next_key(table))
+        out = with_generated_keys(table, df, self.next_key(table))
         out.write.mode("append").parquet(self.path(table.name))
 
     def overwrite(self, table: TargetTable, df: DataFrame) -> None:
@@ -104,6 +105,10 @@ class ParquetTarget:
             schema = self.read(name).schema
             self.spark.createDataFrame([], schema).write.mode("overwrite").parquet(self.path(name))
 
+    def _publish(self, name: str, staged: DataFrame) -> None:
+        """Replace one table with its staged content."""
+        staged.write.mode("overwrite").parquet(self.path(name))
+
     def refresh(self, loads: Sequence[Load], clear_first: Sequence[str] = ()) -> dict[str, int]:
         """Replace the tables of ``loads`` (given parents first) as one refresh.
 
@@ -123,7 +128,7 @@ class ParquetTarget:
                 if name not in loaded:
                     self.clear(name)
             for load in loads:
-                staged[load.table.name].write.mode("overwrite").parquet(self.path(load.table.name))
+                self._publish(load.table.name, staged[load.table.name])
             return self.row_counts(load.table.name for load in loads)
         finally:
             remove_own_folder(self.spark, staging)
