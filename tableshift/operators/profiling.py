@@ -57,24 +57,27 @@ def key_shares(child: DataFrame, foreign_key: str, min_share: float) -> DataFram
                   .withColumn("share", F.col("rows") / F.lit(float(total))))
 
 
-def column_profile(df: DataFrame, rsd: float = 0.01) -> DataFrame:
+def column_profile(df: DataFrame, lg_k: int = 14) -> DataFrame:
     """Per column: exact ``rows`` and ``null_rows``, approximate distinct count.
 
-    One pass over the table; the distinct estimate is HyperLogLog++ with
-    relative standard deviation ``rsd``.
+    Rows are unpivoted into (column, value) pairs inside each task and
+    aggregated per column name, with a partial step before the shuffle, so
+    the whole table is profiled in one pass and each column keeps a single
+    HyperLogLog sketch of ``2**lg_k`` buckets (about 0.8% relative error at
+    the default, exact for small counts). Values are compared by their text
+    form, with one leading character added so that the empty string, which
+    the sketch would skip, is counted like any other value.
     """
-    aggs = [F.count(F.lit(1)).alias("_rows")]
-    for i, c in enumerate(df.columns):
-        aggs.append(F.count_if(F.col(c).isNull()).alias(f"_null_{i}"))
-        aggs.append(F.approx_count_distinct(F.col(c), rsd).alias(f"_distinct_{i}"))
-    wide = df.agg(*aggs)
-    entries = [F.struct(F.lit(c).alias("column_name"),
-                        F.col(f"_null_{i}").cast("bigint").alias("null_rows"),
-                        F.col(f"_distinct_{i}").cast("double").alias("approx_distinct"))
-               for i, c in enumerate(df.columns)]
-    return (wide.select(F.col("_rows").cast("bigint").alias("rows"),
-                        F.explode(F.array(*entries)).alias("e"))
-                .select("e.column_name", "rows", "e.null_rows", "e.approx_distinct"))
+    pairs = F.array(*[F.struct(F.lit(c).alias("column_name"),
+                               F.concat(F.lit("v"), F.col(c).cast("string")).alias("value"))
+                      for c in df.columns])
+    unpivoted = df.select(F.inline(pairs))
+    profile = unpivoted.groupBy("column_name").agg(
+        F.count(F.lit(1)).cast("bigint").alias("rows"),
+        F.count_if(F.col("value").isNull()).cast("bigint").alias("null_rows"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("value", lg_k)).cast("double")
+         .alias("approx_distinct"))
+    return profile
 
 
 def duplicate_profile(df: DataFrame, key: str = "id") -> DataFrame:

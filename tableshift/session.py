@@ -52,7 +52,8 @@ def run_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def build_session(app_name: str = "tableshift", master: str | None = None,
-                  shuffle_partitions: int | None = None) -> SparkSession:
+                  shuffle_partitions: int | None = None,
+                  driver_memory: str | None = None) -> SparkSession:
     """A session with the settings the jobs are tuned for.
 
     Adaptive execution re-plans joins and coalesces partitions at run time,
@@ -71,6 +72,8 @@ def build_session(app_name: str = "tableshift", master: str | None = None,
                .config("spark.sql.parquet.enableVectorizedReader", "true"))
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    if driver_memory:
+        builder = builder.config("spark.driver.memory", driver_memory)
     checkpoint = os.environ.get("TABLESHIFT_CHECKPOINT_DIR")
     if checkpoint:
         builder = builder.config(CHECKPOINT_DIR_KEY, checkpoint)
