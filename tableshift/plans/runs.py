@@ -14,7 +14,16 @@ from pyspark.sql import DataFrame, SparkSession
 from tableshift.operators import dedupe_copies, filter_by_parent, preview_rows, sequence_number
 from tableshift.plans import constants as C
 from tableshift import streaming
-from tableshift.plans import constructions, events, news, quality, refresh, tickets
+from tableshift.plans import (
+    classifier,
+    constructions,
+    duplicates,
+    events,
+    news,
+    quality,
+    refresh,
+    tickets,
+)
 from tableshift.session import run_folder
 from tableshift.sources.catalog import DOMAIN_SOURCES, SourceCatalog
 from tableshift.sources.files import path_exists, remove_own_folder
@@ -370,3 +379,14 @@ def stream_comment_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     streaming.stream_comment_counts(spark, path, schema, sources(spark, source_dir)["tickets"],
                                     target, checkpoint)
     return spark.read.parquet(target)
+
+
+def duplicate_report_groups(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Groups of migrated tickets that repeat a report at the same spot."""
+    return duplicates.duplicate_report_groups(sources(spark, source_dir)["tickets"])
+
+
+def ticket_category_classifier(spark: SparkSession, source_dir: str) -> DataFrame:
+    """A proposed category for each migrated ticket whose label maps to none."""
+    src = sources(spark, source_dir)
+    return classifier.propose_categories(src["tickets"], src["ticket_comments"])

@@ -2,7 +2,7 @@
 
 import pytest
 
-from tableshift.plans import constructions, events, news, quality, refresh, runs, tickets
+from tableshift.plans import constructions, duplicates, events, news, quality, refresh, runs, tickets
 from tests.support import compare, data_dir, duck_for
 
 CASES = {
@@ -50,6 +50,7 @@ CASES = {
     "stream_ticket_comments": tickets.MIGRATED_TICKET_COMMENTS_SQL,
     "stream_comment_counts": tickets.COMMENT_COUNTS_SQL,
     "stream_comment_dedupe": tickets.DISTINCT_TICKET_COMMENTS_SQL,
+    "duplicate_report_groups": duplicates.DUPLICATE_GROUPS_SQL,
 }
 
 
