@@ -24,12 +24,14 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tableshift.operators.joins import broadcast_max_rows
 from tableshift.session import setting, shared_dir
 
 SINGLE_TASK_MAX_ROWS_KEY = "tableshift.numbering.singleTaskMaxRows"
 DEFAULT_SINGLE_TASK_MAX_ROWS = 50_000
 DEFAULT_CHUNK_ROWS = 100_000
-ROWS_PER_RANGE = 2_000_000
+ROWS_PER_RANGE = 1_000_000
+MAX_RANGES = 65_536
 
 
 def sequence_number(df: DataFrame, name: str, order_by: str, *,
@@ -69,7 +71,7 @@ def _distributed_sequence(df: DataFrame, name: str, key: str, chunk_rows: int,
     n_keys, most = stats["keys"] or 0, stats["most"] or 0
     if n_keys == 0:
         return df.withColumn(name, F.lit(None).cast("bigint"))
-    n_ranges = ranges or max(1, min(4096, n_keys // ROWS_PER_RANGE + 1))
+    n_ranges = ranges or max(1, min(MAX_RANGES, n_keys // ROWS_PER_RANGE + 1))
 
     # Range id per key: a NULL key forms range -1, others follow the quantiles.
     with_range = counts.withColumn("_k", F.coalesce(F.col(key).cast("double"), F.lit(0.0)))
@@ -86,20 +88,28 @@ def _distributed_sequence(df: DataFrame, name: str, key: str, chunk_rows: int,
     else:
         with_range = with_range.withColumn("_range", F.lit(0))
 
-    # First number of every range: a running sum over at most 4097 totals.
-    totals = with_range.groupBy("_range").agg(F.sum("_copies").alias("_total"))
-    offsets = totals.withColumn(
-        "_offset",
-        F.coalesce(F.sum("_total").over(
-            Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+    # First number of every range: a running sum over at most MAX_RANGES + 1 totals.
     in_range = Window.partitionBy("_range").orderBy(F.col(key).asc_nulls_first()).rowsBetween(
         Window.unboundedPreceding, -1)
-    starts = (with_range
-              .withColumn("_before", F.coalesce(F.sum("_copies").over(in_range), F.lit(0)))
-              .join(F.broadcast(offsets.select("_range", "_offset")), "_range")
-              .select(F.col(key).alias("_key"),
-                      (F.col("_offset") + F.col("_before") + 1).alias("_start")))
-
+    starts = with_range.withColumn("_before", F.coalesce(F.sum("_copies").over(in_range), F.lit(0)))
+    if n_ranges > 1:
+        totals = with_range.groupBy("_range").agg(F.sum("_copies").alias("_total"))
+        offsets = totals.withColumn(
+            "_offset",
+            F.coalesce(F.sum("_total").over(
+                Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+        starts = starts.join(F.broadcast(offsets.select("_range", "_offset")), "_range")
+    else:
+        starts = starts.withColumn("_offset", F.lit(0).cast("bigint"))
+    starts = starts.select(F.col(key).alias("_key"),
+                           (F.col("_offset") + F.col("_before") + 1).alias("_start"))
+
+    # One start per key: broadcast it only when the number of keys is known
+    # to be small; otherwise both sides are shuffled on the key.
+    if n_keys <= broadcast_max_rows(df):
+        starts = F.broadcast(starts)
+    else:
+        grouped = grouped.hint("merge")
     numbered = grouped.join(starts, grouped[key].eqNullSafe(starts["_key"])).drop("_key")
     zero = F.lit(0).cast("bigint")
     small = numbered.where(F.col("_copies") <= chunk_rows)
