@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tableshift.operators import dedupe_copies, filter_by_parent, preview_rows, sequence_number
+from tableshift.operators import dedupe_copies, preview_rows, sequence_number
 from tableshift.plans import constants as C
 from tableshift import streaming
 from tableshift.plans import (
@@ -83,15 +83,13 @@ def ticket_activity_summary(spark: SparkSession, source_dir: str) -> DataFrame:
 def fk_clean_ticket_comments(spark: SparkSession, source_dir: str) -> DataFrame:
     """Migrated comments whose ticket is in the migrated ticket table."""
     src = sources(spark, source_dir)
-    return filter_by_parent(tickets.migrate_ticket_comments(src["ticket_comments"], src["tickets"]),
-                            tickets.migrate_tickets(src["tickets"]), "ticket_id")
+    return tickets.comments_of_migrated_tickets(src["ticket_comments"], src["tickets"])
 
 
 def fk_clean_ticket_images(spark: SparkSession, source_dir: str) -> DataFrame:
     """Migrated ticket images whose ticket is in the migrated ticket table."""
     src = sources(spark, source_dir)
-    return filter_by_parent(tickets.migrate_ticket_images(src["ticket_images"], src["tickets"]),
-                            tickets.migrate_tickets(src["tickets"]), "ticket_id")
+    return tickets.images_of_migrated_tickets(src["ticket_images"], src["tickets"])
 
 
 def preview_source_rows(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -105,6 +105,24 @@ def migrate_ticket_images(images: DataFrame, tickets: DataFrame, cutoff=CUTOFF)
     return set_constants(out, AUDIT)
 
 
+def comments_of_migrated_tickets(comments: DataFrame, tickets: DataFrame,
+                                 cutoff=CUTOFF) -> DataFrame:
+    """Migrated comments whose ticket is also migrated, for targets that
+    enforce the foreign key.
+
+    Keeping comments of tickets that pass the comment rule and then those of
+    migrated tickets is one semi join with both rules on the ticket, so the
+    tickets are filtered once and the comments are joined once.
+    """
+    return migrate_ticket_comments(comments, require_non_empty(tickets, "name"), cutoff)
+
+
+def images_of_migrated_tickets(images: DataFrame, tickets: DataFrame, cutoff=CUTOFF) -> DataFrame:
+    """Migrated ticket images whose ticket is also migrated (one semi join
+    against the tickets that pass both rules)."""
+    return migrate_ticket_images(images, keep_open_named_recent(tickets, cutoff), cutoff)
+
+
 # Reasons a source ticket is left out, in the order they are tested.
 REJECTION_REASONS = ("status_missing", "status_closed", "name_missing", "created_missing",
                      "before_cutoff")
@@ -143,16 +161,17 @@ def ticket_activity(tickets: DataFrame, comments: DataFrame, images: DataFrame)
     """Per migrated ticket: its migrated comments and images, and the latest
     migrated comment time (0, 0 and NULL when it has none).
 
-    Both children are aggregated per ticket before any join (a map-side
-    partial count, so a very busy ticket costs one row per task), and the
-    per-ticket totals are then joined to the tickets one-to-one.
+    Only children of migrated tickets can count, so each child table is
+    semi-joined once to the migrated tickets, then aggregated per ticket (a
+    map-side partial count, so a very busy ticket costs one row per task),
+    and the per-ticket totals are joined to the tickets one-to-one.
     """
     migrated = migrate_tickets(tickets).select("id")
-    per_comment = (migrate_ticket_comments(comments, tickets)
+    per_comment = (comments_of_migrated_tickets(comments, tickets)
                    .groupBy(F.col("ticket_id").alias("id"))
                    .agg(F.count(F.lit(1)).alias("comments"),
                         F.max("created_at").alias("last_comment_at")))
-    per_image = (migrate_ticket_images(images, tickets)
+    per_image = (images_of_migrated_tickets(images, tickets)
                  .groupBy(F.col("ticket_id").alias("id"))
                  .agg(F.count(F.lit(1)).alias("images")))
     return (migrated.join(per_comment, "id", "left").join(per_image, "id", "left")
