@@ -3,11 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tableshift.functions.expressions import recode
 from tableshift.functions.slugs import CONSTRUCTION_SCOPE, uuid_slug
-from tableshift.operators import drop_columns, filter_by_parent, rename_columns, set_constants
+from tableshift.operators import copy_columns, drop_columns, filter_by_parent, rename_columns, set_constants
 from tableshift.plans.constants import CONSTRUCTION_DISTRICTS, LANGUAGE, PUBLISHED_STATUS
 from tableshift.plans.shared import (
     AUDIT,
@@ -33,9 +32,9 @@ def migrate_constructions(works: DataFrame, keyed_slugs: bool = True) -> DataFra
                        "price", "name_english")
     out = rename_columns(out, {"lat": "latitude", "lng": "longitude",
                                "start": "started_at", "end": "ended_at"})
-    out = out.withColumns({"slug": slug, "excerpt": F.col("name")})
+    out = copy_columns(out.withColumn("slug", slug), {"excerpt": "name"})
     out = set_constants(out, {"language_code": LANGUAGE})
-    out = out.withColumn("published_at", F.col("created_at"))
+    out = copy_columns(out, {"published_at": "created_at"})
     return set_constants(out, {"status_id": PUBLISHED_STATUS, **AUDIT})
 
 

@@ -3,11 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tableshift.functions.expressions import next_day_date
 from tableshift.functions.slugs import EVENT_SCOPE, uuid_slug
-from tableshift.operators import drop_columns, rename_columns, set_constants, split_child_table
+from tableshift.operators import copy_columns, drop_columns, rename_columns, set_constants, split_child_table
 from tableshift.plans.constants import LANGUAGE, PUBLISHED_STATUS
 from tableshift.plans.shared import (
     AUDIT,
@@ -37,9 +36,9 @@ def migrate_events(events: DataFrame, keyed_slugs: bool = True) -> DataFrame:
     out = rename_columns(out, {
         "start": "start_date", "end": "end_date", "category_id": "event_category_id",
         "lat": "latitude", "lng": "longitude"})
-    out = out.withColumns({"slug": slug, "excerpt": F.col("name")})
+    out = copy_columns(out.withColumn("slug", slug), {"excerpt": "name"})
     out = set_constants(out, {"language_code": LANGUAGE})
-    out = out.withColumn("published_at", F.col("created_at"))
+    out = copy_columns(out, {"published_at": "created_at"})
     return set_constants(out, {"status_id": PUBLISHED_STATUS, **AUDIT})
 
 

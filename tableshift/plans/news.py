@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tableshift.functions.expressions import recode, trim_text
 from tableshift.functions.slugs import NEWS_SCOPE, uuid_slug
-from tableshift.operators import dedupe_by_key, drop_columns, filter_by_parent, link_table, set_constants
+from tableshift.operators import copy_columns, dedupe_by_key, drop_columns, filter_by_parent, link_table, set_constants
 from tableshift.plans.constants import LANGUAGE, NEWS_STATUS
 from tableshift.plans.shared import (
     AUDIT,
@@ -34,12 +34,10 @@ def migrate_news(news: DataFrame, keyed_slugs: bool = True) -> DataFrame:
     """
     slug = uuid_slug(NEWS_SCOPE, "id") if keyed_slugs else uuid_slug()
     out = drop_columns(news, "content_english", "main_image", "category_id", "title_english")
-    out = out.withColumns({
-        "slug": slug,
-        "excerpt": F.col("title"),
-        "status_id": recode("published", NEWS_STATUS, fallback="cast"),
-        "published_at": F.col("created_at"),
-    })
+    out = out.withColumns({"slug": slug})
+    out = copy_columns(out, {"excerpt": "title"})
+    out = out.withColumn("status_id", recode("published", NEWS_STATUS, fallback="cast"))
+    out = copy_columns(out, {"published_at": "created_at"})
     out = drop_columns(out, "published")
     return set_constants(out, {**AUDIT, "language_code": LANGUAGE})
 

@@ -145,11 +145,39 @@ def refresh_domain(domain: Domain, sources: Mapping[str, DataFrame], target,
         raise ValueError(f"{domain.name} cannot clear {sorted(unknown)}")
     try:
         loads = domain.build(sources, as_of=as_of)
-        return target.refresh(loads, clear_first=list(also_clear))
+        return full_refresh(loads, target, also_clear)
     except Exception as exc:
         raise MigrationError(f"refresh_{domain.name}", exc) from exc
 
 
+def full_refresh(tables: Sequence[Load], sink, also_clear: Sequence[str] = ()) -> dict[str, int]:
+    """Replace the rows of related tables (given parents first) as one unit,
+    keeping their definitions, so a rerun adds no duplicates."""
+    return sink.refresh(list(tables), clear_first=list(also_clear))
+
+
+def refresh_tickets(source: Mapping[str, DataFrame], sink, as_of=None) -> dict[str, int]:
+    """Ticket categories, tickets, comments, departments and ticket images."""
+    return refresh_domain(TICKETS, source, sink, as_of=as_of)
+
+
+def refresh_news(source: Mapping[str, DataFrame], sink) -> dict[str, int]:
+    """News categories, articles, images and the article-category links."""
+    return refresh_domain(NEWS, source, sink)
+
+
+def refresh_events(source: Mapping[str, DataFrame], sink,
+                   also_clear: Sequence[str] = ()) -> dict[str, int]:
+    """Event categories, events and event images (and EventComment if named)."""
+    return refresh_domain(EVENTS, source, sink, also_clear)
+
+
+def refresh_constructions(source: Mapping[str, DataFrame], sink,
+                          also_clear: Sequence[str] = ()) -> dict[str, int]:
+    """Work types, works and work images (and ConstructionComment if named)."""
+    return refresh_domain(CONSTRUCTIONS, source, sink, also_clear)
+
+
 def refresh(domain: Domain, spark: SparkSession, sources: Mapping[str, DataFrame], target,
             also_clear: Sequence[str] = (), as_of=None) -> DataFrame:
     """:func:`refresh_domain` returning its counts as a DataFrame."""

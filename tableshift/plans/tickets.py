@@ -184,7 +184,7 @@ def ticket_activity(tickets: DataFrame, comments: DataFrame, images: DataFrame)
 # Reference SQL over the source tables, registered under their own names.
 _LENIENT = "TRY_CAST(NULLIF(regexp_extract({x}, '^ *([+-]?[0-9]+)([.][0-9]*)? *$', 1), '') AS INTEGER)"
 
-_DISTRICT_ID = """COALESCE(CASE COALESCE(district, '7')
+DISTRICT_ID_SQL = """COALESCE(CASE COALESCE(district, '7')
     WHEN 'Distrito 1' THEN 1 WHEN 'Distrito 2' THEN 2 WHEN 'Distrito 3' THEN 3
     WHEN 'Distrito 4' THEN 4 WHEN 'Distrito 5' THEN 6 WHEN 'Distrito 6' THEN 19
     WHEN 'Distrito 7' THEN 6 WHEN 'Distrito 8' THEN 7 WHEN 'Distrito 9' THEN 8
@@ -194,7 +194,7 @@ _DISTRICT_ID = """COALESCE(CASE COALESCE(district, '7')
     WHEN 'Distrito 19' THEN 21 WHEN 'Distrito 20' THEN 22 END,
   """ + _LENIENT.format(x="COALESCE(district, '7')") + ")"
 
-_CATEGORY_ID = """COALESCE(CASE report_id
+CATEGORY_ID_SQL = """COALESCE(CASE report_id
     WHEN 'Denuncias Ambientales' THEN 1 WHEN 'Semáforo' THEN 2
     WHEN 'Inundación de Casa por Lluvia' THEN 3 WHEN 'Toma de Vía Pública' THEN 4
     WHEN 'Cierre Ilegal de Paso Vehicular' THEN 6 WHEN 'Congestionamiento Vial' THEN 6
@@ -209,7 +209,7 @@ _KEPT_TICKETS = ("status <> 'Cerrado' AND name <> '' "
                  "AND created_at >= TIMESTAMP '2018-01-01 00:00:00'")
 
 MIGRATED_TICKETS_SQL = f"""
-SELECT id, name, {_DISTRICT_ID} AS district_id, {_CATEGORY_ID} AS category_id,
+SELECT id, name, {DISTRICT_ID_SQL} AS district_id, {CATEGORY_ID_SQL} AS category_id,
        lat AS latitude, lng AS longitude, created_at,
        1 AS created_by, 1 AS updated_by, 1 AS status_id, 1 AS agent_id
 FROM tickets
@@ -253,10 +253,10 @@ WHERE NOT (""" + _KEPT_TICKETS + """) OR status IS NULL OR name IS NULL OR creat
 
 UNMAPPED_TICKET_LABELS_SQL = f"""
 SELECT 'district' AS source_column, district AS label, count(*) AS tickets
-FROM tickets WHERE {_KEPT_TICKETS} AND {_DISTRICT_ID} IS NULL GROUP BY district
+FROM tickets WHERE {_KEPT_TICKETS} AND {DISTRICT_ID_SQL} IS NULL GROUP BY district
 UNION ALL
 SELECT 'report_id', report_id, count(*)
-FROM tickets WHERE {_KEPT_TICKETS} AND {_CATEGORY_ID} IS NULL GROUP BY report_id
+FROM tickets WHERE {_KEPT_TICKETS} AND {CATEGORY_ID_SQL} IS NULL GROUP BY report_id
 """
 
 TICKET_ACTIVITY_SQL = f"""

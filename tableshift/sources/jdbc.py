@@ -106,6 +106,26 @@ def jdbc_append(df: DataFrame, conn: JdbcConnection, table: str, batch_size: int
                                numPartitions=tasks)).save())
 
 
+def append_keep_ids(df: DataFrame, conn: JdbcConnection, table: TargetTable,
+                    batch_size: int = 10_000) -> None:
+    """Append rows with their source ids into a table whose key is an
+    identity column, without clearing it.
+
+    The rows are written in parallel to a staging table, then copied with one
+    ``INSERT ... SELECT`` on a single connection (inside ``SET
+    IDENTITY_INSERT`` on SQL Server), and the staging table is dropped.
+    """
+    target = JdbcTarget(df.sparkSession, conn, batch_size)
+    staging = f"{table.name}__staging_{uuid.uuid4().hex[:12]}"
+    (df.write.format("jdbc").mode("overwrite")
+       .options(**conn.options(dbtable=conn.quote(staging), batchsize=batch_size)).save())
+    try:
+        statements = refresh_statements(conn, [(table, staging, df.columns)])
+        target._execute([s for s in statements if not s.startswith("DELETE")])
+    finally:
+        target._execute([f"DROP TABLE {conn.quote(staging)}"])
+
+
 def jdbc_catalog(spark: SparkSession, conn: JdbcConnection, tables: Mapping[str, str],
                  splits: Mapping[str, Split] | None = None) -> SourceCatalog:
     """A source catalog over database tables: ``{source name: table name}``."""

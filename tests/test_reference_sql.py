@@ -2,7 +2,17 @@
 
 import pytest
 
-from tableshift.plans import constructions, duplicates, events, news, quality, refresh, runs, tickets
+from tableshift.plans import (
+    constructions,
+    duplicates,
+    events,
+    news,
+    operator_runs,
+    quality,
+    refresh,
+    runs,
+    tickets,
+)
 from tests.support import compare, data_dir, duck_for
 
 CASES = {
@@ -70,6 +80,16 @@ def test_query_matches_reference_sql(spark, folder, duck, name):
     assert problem is None, problem
 
 
+OPERATORS = sorted(n[: -len("_run")] for n in dir(operator_runs) if n.endswith("_run"))
+
+
+@pytest.mark.parametrize("name", OPERATORS)
+def test_operator_matches_reference_sql(spark, folder, duck, name):
+    sql = getattr(operator_runs, f"{name.upper()}_SQL")
+    problem = compare(getattr(operator_runs, f"{name}_run")(spark, folder), duck, sql)
+    assert problem is None, problem
+
+
 def test_generated_keys_and_random_slugs(spark):
     folder = data_dir()
     comments = runs.append_with_generated_keys(spark, folder)
