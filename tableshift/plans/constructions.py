@@ -8,6 +8,7 @@ from tableshift.functions.expressions import recode
 from tableshift.functions.slugs import CONSTRUCTION_SCOPE, uuid_slug
 from tableshift.operators import copy_columns, drop_columns, filter_by_parent, rename_columns, set_constants
 from tableshift.plans.constants import CONSTRUCTION_DISTRICTS, LANGUAGE, PUBLISHED_STATUS
+from tableshift.plans.events import repoint_to_survivors
 from tableshift.plans.shared import (
     AUDIT,
     KEYED_SLUG_SQL,
@@ -69,3 +70,21 @@ CONSTRUCTION_IMAGES_WITH_WORK_SQL = f"""
 SELECT construction_id, {MEDIA_COLUMNS_SQL.format(p='path')}, 1 AS created_by, 1 AS updated_by
 FROM work_images WHERE construction_id IN (SELECT id FROM public_works)
 """
+
+
+def migrate_constructions_repointed(works: DataFrame, types: DataFrame) -> DataFrame:
+    """:func:`migrate_constructions` with each work's type repointed to the
+    type that the type migration keeps (NULL when it keeps none)."""
+    return repoint_to_survivors(migrate_constructions(works), "type_id", types)
+
+
+MIGRATED_CONSTRUCTIONS_REPOINTED_SQL = f"""
+WITH w AS ({MIGRATED_CONSTRUCTIONS_SQL}),
+kept AS (
+  SELECT id AS old_id, min(id) OVER (PARTITION BY trim(name, ' ')) AS kept_id
+  FROM work_types WHERE name IS NOT NULL AND name <> '')
+SELECT w.id, w.name, kept.kept_id AS type_id, w.district_id, w.latitude, w.longitude,
+       w.started_at, w.ended_at, w.description, w.investment, w.created_at, w.slug, w.excerpt,
+       w.language_code, w.published_at, w.status_id, w.created_by, w.updated_by
+FROM w LEFT JOIN kept ON w.type_id = kept.old_id
+"""

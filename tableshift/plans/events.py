@@ -3,10 +3,19 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tableshift.functions.expressions import next_day_date
 from tableshift.functions.slugs import EVENT_SCOPE, uuid_slug
-from tableshift.operators import copy_columns, drop_columns, rename_columns, set_constants, split_child_table
+from tableshift.operators import (
+    copy_columns,
+    drop_columns,
+    keyed_join,
+    rename_columns,
+    set_constants,
+    split_child_table,
+    survivor_map,
+)
 from tableshift.plans.constants import LANGUAGE, PUBLISHED_STATUS
 from tableshift.plans.shared import (
     AUDIT,
@@ -68,3 +77,36 @@ SELECT id AS event_id, created_at, {MEDIA_COLUMNS_SQL.format(p='main_image')},
        1 AS created_by, 1 AS updated_by
 FROM agenda_events
 """
+
+
+def repoint_to_survivors(rows: DataFrame, column: str, categories: DataFrame) -> DataFrame:
+    """Point ``column`` at the category id that cleaning keeps for its name.
+
+    A reference to a discarded duplicate moves to the surviving id; a
+    reference to a category that cleaning drops (empty name) or that does
+    not exist becomes NULL, so a target that enforces the key accepts every
+    row. The map has one row per category, so it is joined with the same
+    size check and hot-key handling as any lookup.
+    """
+    survivors = survivor_map(categories).withColumnRenamed("id", "_old")
+    joined = keyed_join(rows.withColumn("_ref", F.col(column)), survivors, "_ref", "_old", "left")
+    return joined.withColumn(column, F.col("kept_id")).drop("_ref", "kept_id")
+
+
+def migrate_events_repointed(events: DataFrame, categories: DataFrame) -> DataFrame:
+    """:func:`migrate_events` with each event's category repointed to the
+    category that the category migration keeps."""
+    return repoint_to_survivors(migrate_events(events), "event_category_id", categories)
+
+
+MIGRATED_EVENTS_REPOINTED_SQL = f"""
+WITH e AS ({MIGRATED_EVENTS_SQL}),
+kept AS (
+  SELECT id AS old_id, min(id) OVER (PARTITION BY trim(name, ' ')) AS kept_id
+  FROM event_categories WHERE name IS NOT NULL AND name <> '')
+SELECT e.id, e.name, kept.kept_id AS event_category_id, e.start_date, e.end_date, e.latitude,
+       e.longitude, e.state, e.route, e.country, e.neighborhood, e.postal_code, e.location,
+       e.description, e.created_at, e.slug, e.excerpt, e.language_code, e.published_at,
+       e.status_id, e.created_by, e.updated_by
+FROM e LEFT JOIN kept ON e.event_category_id = kept.old_id
+"""

@@ -388,3 +388,15 @@ def ticket_category_classifier(spark: SparkSession, source_dir: str) -> DataFram
     """A proposed category for each migrated ticket whose label maps to none."""
     src = sources(spark, source_dir)
     return classifier.propose_categories(src["tickets"], src["ticket_comments"])
+
+
+def migrate_events_repointed(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Events whose category points at the category that cleaning keeps."""
+    src = sources(spark, source_dir)
+    return events.migrate_events_repointed(src["agenda_events"], src["event_categories"])
+
+
+def migrate_constructions_repointed(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Public works whose type points at the type that cleaning keeps."""
+    src = sources(spark, source_dir)
+    return constructions.migrate_constructions_repointed(src["public_works"], src["work_types"])

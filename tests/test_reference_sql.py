@@ -61,6 +61,8 @@ CASES = {
     "stream_comment_counts": tickets.COMMENT_COUNTS_SQL,
     "stream_comment_dedupe": tickets.DISTINCT_TICKET_COMMENTS_SQL,
     "duplicate_report_groups": duplicates.DUPLICATE_GROUPS_SQL,
+    "migrate_events_repointed": events.MIGRATED_EVENTS_REPOINTED_SQL,
+    "migrate_constructions_repointed": constructions.MIGRATED_CONSTRUCTIONS_REPOINTED_SQL,
 }
 
 
