@@ -2,18 +2,22 @@
 
 A window with no partition key sorts every row in one task. Instead:
 
-1. Rows are grouped by the ordering key (copies collapse into a count, with a
-   map-side partial step, so a heavily repeated key costs one row per task).
-   The grouped table is checkpointed, which fixes its content and cuts the
-   lineage for the passes below.
+1. Copies per ordering key are counted (a map-side partial step, so a
+   heavily repeated key costs one row per task). This small (key, count)
+   table is checkpointed, which fixes it and cuts the lineage for the
+   passes below.
 2. Distinct keys are cut into ranges at approximate quantiles. Each range's
    row total is a tiny table; its running sum gives each range's first
    number. Inside a range, a windowed running sum gives each key's first
    number. Ranges are balanced because keys are distinct at this point.
-3. Each key is expanded back into its copies, numbered consecutively. Keys
+3. The rows, grouped by key in the final job, take their key's first number
+   and are expanded back into their copies, numbered consecutively. Keys
    with more copies than ``chunk_rows`` are first split into chunks that are
    spread over tasks, so a hot key never expands inside one task.
 
+The input is read twice (once for the counts, once in the final job), so it
+must be deterministic, as a table or any plan over tables is.
+
 Inputs up to ``tableshift.numbering.singleTaskMaxRows`` rows (a proven bound,
 checked with a capped count) are numbered with one plain window instead.
 """
@@ -61,11 +65,9 @@ def _distributed_sequence(df: DataFrame, name: str, key: str, chunk_rows: int,
     shared_dir(spark)
     cols = df.columns
     others = [c for c in cols if c != key]
-    grouped = (df.groupBy(key)
-                 .agg(F.count(F.lit(1)).alias("_copies"),
-                      *[F.any_value(c, True).alias(c) for c in others])
-                 .checkpoint(eager=True))
-    counts = grouped.select(key, "_copies")
+    counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("_copies")).checkpoint(eager=True)
+    grouped = df.groupBy(key).agg(F.count(F.lit(1)).alias("_copies"),
+                                  *[F.any_value(c, True).alias(c) for c in others])
 
     stats = counts.agg(F.count(F.lit(1)).alias("keys"), F.max("_copies").alias("most")).first()
     n_keys, most = stats["keys"] or 0, stats["most"] or 0
