@@ -159,6 +159,42 @@ def media_manifest(src: Mapping[str, DataFrame], path_prefix: str = DEFAULT_PATH
                          (F.col("_sources") > 1).alias("shared_target"))
 
 
+def media_copy_plan(src: Mapping[str, DataFrame], path_prefix: str = DEFAULT_PATH_PREFIX) -> DataFrame:
+    """One copy order per target file: which stored path to copy there.
+
+    Several stored paths can land on the same target file name. The path
+    used by the most rows wins, the smallest path text breaking ties; the
+    plan lists how many distinct paths competed and how many rows use the
+    target. Both aggregations reduce map-side, so one very common file name
+    costs one row per task.
+    """
+    paths = _union([src[t].select(F.col(c).alias("source_path")) for t, c in MEDIA_PATHS])
+    per_path = (paths.where(F.col("source_path").isNotNull())
+                     .groupBy("source_path").agg(F.count(F.lit(1)).alias("references"))
+                     .withColumn("target_path",
+                                 F.concat(F.lit(path_prefix), path_basename("source_path"))))
+    rank = F.struct((-F.col("references")).alias("r"), F.col("source_path").alias("p"))
+    return (per_path.groupBy("target_path")
+            .agg(F.min_by("source_path", rank).alias("source_path"),
+                 F.count(F.lit(1)).alias("candidates"),
+                 F.sum("references").cast("bigint").alias("references")))
+
+
+MEDIA_COPY_PLAN_SQL = """
+WITH paths AS (
+  SELECT path AS p FROM ticket_images UNION ALL SELECT path FROM news_media
+  UNION ALL SELECT main_image FROM agenda_events UNION ALL SELECT path FROM work_images),
+per_path AS (
+  SELECT p AS source_path, 'media/ticket-images/' || regexp_extract(p, '[^/]*$') AS target_path,
+         count(*) AS refs
+  FROM paths WHERE p IS NOT NULL GROUP BY p)
+SELECT target_path,
+       arg_min(source_path, (-refs, source_path)) AS source_path,
+       count(*) AS candidates, sum(refs) AS "references"
+FROM per_path GROUP BY target_path
+"""
+
+
 def job_outputs(src: Mapping[str, DataFrame]) -> dict[str, tuple[str, DataFrame]]:
     """Each table job's output with the name of its source table."""
     tickets = src["tickets"]

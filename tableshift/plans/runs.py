@@ -400,3 +400,8 @@ def migrate_constructions_repointed(spark: SparkSession, source_dir: str) -> Dat
     """Public works whose type points at the type that cleaning keeps."""
     src = sources(spark, source_dir)
     return constructions.migrate_constructions_repointed(src["public_works"], src["work_types"])
+
+
+def media_copy_plan(spark: SparkSession, source_dir: str) -> DataFrame:
+    """For each target media file, the stored path to copy there."""
+    return quality.media_copy_plan(sources(spark, source_dir))

@@ -63,6 +63,7 @@ CASES = {
     "duplicate_report_groups": duplicates.DUPLICATE_GROUPS_SQL,
     "migrate_events_repointed": events.MIGRATED_EVENTS_REPOINTED_SQL,
     "migrate_constructions_repointed": constructions.MIGRATED_CONSTRUCTIONS_REPOINTED_SQL,
+    "media_copy_plan": quality.MEDIA_COPY_PLAN_SQL,
 }
 
 
