@@ -103,3 +103,39 @@ def test_high_water_append_survives_a_stop_before_the_marker(spark, scratch):
     assert sorted(r.note for r in out.collect()) == sorted(f"c{i}" for i in range(2, 41, 2))
     ids = [r.id for r in out.collect()]
     assert len(ids) == len(set(ids))
+
+
+def _event_sources(spark, categories_rows=None):
+    cats = spark.createDataFrame(categories_rows or [(1, "Arte", "x"), (2, " Arte", "x")],
+                                 "id bigint, name string, name_english string")
+    events = spark.sql("""SELECT 1L AS id, 'E' AS name, 1L AS category_id,
+        TIMESTAMP_NTZ'2020-01-01 10:00:00' AS start, CAST(NULL AS TIMESTAMP_NTZ) AS end,
+        1.0D AS lat, 2.0D AS lng, 'up/a.jpg' AS main_image,
+        TIMESTAMP_NTZ'2020-01-01 00:00:00' AS created_at""")
+    return SourceCatalog.of(spark, event_categories=cats, agenda_events=events)
+
+
+def test_comment_table_is_cleared_only_when_named(spark, scratch):
+    target = ParquetTarget(spark, scratch)
+    comments = TargetTable("EventComment")
+    target.append(comments, spark.createDataFrame([("hola",)], "comment string"))
+    refresh.refresh_events(_event_sources(spark), target)
+    assert target.row_count("EventComment") == 1
+    counts = refresh.refresh_events(_event_sources(spark), target, also_clear=["EventComment"])
+    assert counts == {"EventCategory": 1, "Event": 1, "EventImage": 1}
+    assert target.row_count("EventComment") == 0
+    with pytest.raises(ValueError):
+        refresh.refresh_events(_event_sources(spark), target, also_clear=["Ticket"])
+
+
+def test_whole_migration_stops_at_the_failing_job(spark, scratch):
+    target = ParquetTarget(spark, scratch)
+    src = _event_sources(spark)
+    bad = src["agenda_events"].withColumn("start", F.raise_error(F.lit("bad start")).cast("timestamp_ntz"))
+    failing = src.with_tables(agenda_events=bad)
+    with pytest.raises(refresh.MigrationError) as info:
+        refresh.migrate_everything(failing, target, domains=[refresh.EVENTS], with_accounts=False)
+    assert info.value.job == "refresh_events"
+    assert not target.exists("Event")
+    assert refresh.migrate_everything(src, target, domains=[refresh.EVENTS],
+                                      with_accounts=False) == {"EventCategory": 1, "Event": 1, "EventImage": 1}
