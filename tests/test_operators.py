@@ -167,3 +167,26 @@ def test_duplicate_and_column_profiles(spark):
     prof = {r.column_name: r for r in column_profile(df).collect()}
     assert (prof["v"].rows, prof["v"].null_rows, prof["v"].approx_distinct) == (7, 2, 4.0)
     assert prof["id"].approx_distinct == 4.0
+
+
+@settings(max_examples=8, deadline=None)
+@given(st.lists(st.one_of(st.none(), st.integers(0, 8)), min_size=1, max_size=60),
+       st.lists(st.integers(0, 10), max_size=8, unique=True),
+       st.sampled_from(["inner", "left", "left_semi", "left_anti"]))
+def test_keyed_join_matches_brute_force_on_every_path(spark, keys, parents, how):
+    left = spark.createDataFrame(list(enumerate(keys)), "row bigint, k bigint")
+    right = spark.createDataFrame([(p, f"p{p}") for p in parents] or [(99, "none")], "id bigint, label string")
+    pids = set(parents) if parents else {99}
+    expected = Counter()
+    for row, k in enumerate(keys):
+        hit = k is not None and k in pids
+        if how == "inner" and hit:
+            expected[(row, k, f"p{k}")] += 1
+        elif how == "left":
+            expected[(row, k, f"p{k}" if hit else None)] += 1
+        elif how == "left_semi" and hit:
+            expected[(row, k)] += 1
+        elif how == "left_anti" and not hit:
+            expected[(row, k)] += 1
+    for opts in ({}, {"max_broadcast_rows": 0, "min_share": 1.0}, {"max_broadcast_rows": 0, "min_share": 0.05}):
+        assert rows(keyed_join(left, right, "k", "id", how, **opts)) == expected, opts
