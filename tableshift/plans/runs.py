@@ -376,7 +376,7 @@ def stream_comment_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     target, checkpoint = _stream_folders(spark, "comment_counts")
     streaming.stream_comment_counts(spark, path, schema, sources(spark, source_dir)["tickets"],
                                     target, checkpoint)
-    return spark.read.parquet(target)
+    return streaming.read_latest_counts(spark, target)
 
 
 def duplicate_report_groups(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """Continuous variants of the migration jobs, on Structured Streaming."""
 
 from tableshift.streaming.jobs import (
+    read_latest_counts,
     read_stream,
     stream_comment_counts,
     stream_dedupe,
@@ -13,6 +14,7 @@ from tableshift.streaming.jobs import (
 )
 
 __all__ = [
+    "read_latest_counts",
     "read_stream",
     "stream_comment_counts",
     "stream_dedupe",

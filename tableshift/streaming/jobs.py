@@ -8,8 +8,9 @@ kept in a checkpoint folder, so a stopped job restarts where it left off:
   makes each micro-batch visible exactly once, even when a batch is replayed
   after a failure.
 * The per-ticket counts keep their running totals in the stream's state
-  store and replace the target with the complete, current totals after each
-  batch, which is idempotent when a batch is replayed.
+  store. Each batch writes only the tickets whose totals changed, as its own
+  partition of the target (replaced, not appended, if the batch is
+  replayed); readers take each ticket's row from the latest batch.
 * Deduplication keeps every id seen so far in the state store, so a repeat
   is dropped however late it arrives.
 """
@@ -27,6 +28,9 @@ from tableshift.plans.news import migrate_news_images
 from tableshift.plans.tickets import migrate_ticket_comments, migrate_ticket_images, migrate_tickets
 
 
+BATCH_COLUMN = "batch_id"
+
+
 def read_stream(spark: SparkSession, path: str, schema: StructType,
                 files_per_batch: int | None = None) -> DataFrame:
     """An append-only stream of the Parquet files under ``path``."""
@@ -107,7 +111,8 @@ def stream_comment_counts(spark, source_path, schema, tickets: DataFrame, target
 
     Counts are aggregated per batch before they reach the state (one
     partial row per ticket and task), so one very busy ticket does not load
-    a single task. After each batch the target holds the complete totals.
+    a single task. Each batch writes the changed totals only; read the
+    current totals with :func:`read_latest_counts`.
     """
     stream = read_stream(spark, source_path, schema, files_per_batch)
     counts = (migrate_ticket_comments(stream, tickets)
@@ -115,11 +120,22 @@ def stream_comment_counts(spark, source_path, schema, tickets: DataFrame, target
               .agg(F.count(F.lit(1)).alias("comments"),
                    F.max("created_at").alias("last_comment_at")))
 
-    def replace_totals(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(target_path)
+    def write_changes(batch: DataFrame, batch_id: int) -> None:
+        (batch.withColumn(BATCH_COLUMN, F.lit(batch_id))
+              .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+              .partitionBy(BATCH_COLUMN).parquet(target_path))
 
-    writer = counts.writeStream.outputMode("complete").foreachBatch(replace_totals)
+    writer = counts.writeStream.outputMode("update").foreachBatch(write_changes)
     query = _run(writer, checkpoint, once)
     if once:
         query.awaitTermination()
     return query
+
+
+def read_latest_counts(spark: SparkSession, target_path: str, key: str = "ticket_id") -> DataFrame:
+    """The current totals: each key's row from the latest batch that changed it."""
+    changes = spark.read.parquet(target_path)
+    values = [c for c in changes.columns if c not in (key, BATCH_COLUMN)]
+    latest = changes.groupBy(key).agg(
+        F.max_by(F.struct(*values), F.col(BATCH_COLUMN)).alias("_latest"))
+    return latest.select(key, *[F.col(f"_latest.{c}").alias(c) for c in values])

@@ -60,9 +60,12 @@ def test_stream_counts_match_batch(spark, scratch):
     src, out, chk = (os.path.join(scratch, p) for p in ("src", "out", "chk"))
     _write_batches(comments, src, 4)
     streaming.stream_comment_counts(spark, src, comments.schema, tickets, out, chk, files_per_batch=1)
-    expected = (migrate_ticket_comments(comments, tickets).groupBy("ticket_id")
+    _write_batches(comments.where("id < 40"), src, 1)
+    streaming.stream_comment_counts(spark, src, comments.schema, tickets, out, chk, files_per_batch=1)
+    everything = comments.unionByName(comments.where("id < 40"))
+    expected = (migrate_ticket_comments(everything, tickets).groupBy("ticket_id")
                 .agg(F.count(F.lit(1)).alias("comments"), F.max("created_at").alias("last_comment_at")))
-    assert rows(spark.read.parquet(out)) == rows(expected)
+    assert rows(streaming.read_latest_counts(spark, out)) == rows(expected)
 
 
 def test_stream_news_images(spark, scratch):
