@@ -30,6 +30,8 @@ from tableshift.plans.news import (
     migrate_news_images,
 )
 from tableshift.plans.tickets import (
+    comments_of_migrated_tickets,
+    images_of_migrated_tickets,
     migrate_departments,
     migrate_ticket_categories,
     migrate_ticket_comments,
@@ -77,6 +79,17 @@ def _ticket_loads(src: Mapping[str, DataFrame], as_of=None) -> list[Load]:
     ]
 
 
+def _ticket_loads_fk_clean(src: Mapping[str, DataFrame], as_of=None) -> list[Load]:
+    tickets = src["tickets"]
+    return [
+        Load(C.TICKET_CATEGORY, migrate_ticket_categories(src["report_types"], as_of)),
+        Load(C.TICKET, migrate_tickets(tickets)),
+        Load(C.TICKET_COMMENT, comments_of_migrated_tickets(src["ticket_comments"], tickets)),
+        Load(C.DEPARTMENT, migrate_departments(src["departments"])),
+        Load(C.TICKET_IMAGE, images_of_migrated_tickets(src["ticket_images"], tickets)),
+    ]
+
+
 def _news_loads(src: Mapping[str, DataFrame], as_of=None) -> list[Load]:
     return [
         Load(C.NEWS_CATEGORY, migrate_news_categories(src["news_categories"])),
@@ -107,6 +120,10 @@ TICKETS = Domain(
     "tickets", ("report_types", "tickets", "ticket_comments", "departments", "ticket_images"),
     (C.DEPARTMENT, C.TICKET_IMAGE, C.TICKET_COMMENT, C.TICKET, C.TICKET_CATEGORY),
     _ticket_loads)
+# The ticket domain for targets that enforce foreign keys: comments and
+# images of tickets that are not migrated are left out instead of orphaned.
+TICKETS_FK_CLEAN = Domain(
+    "tickets_fk_clean", TICKETS.sources, TICKETS.clear_order, _ticket_loads_fk_clean)
 NEWS = Domain(
     "news", ("news_categories", "news", "news_media"),
     (C.NEWS_CATEGORY_LINK, C.NEWS_IMAGE, C.NEWS, C.NEWS_CATEGORY),
@@ -161,6 +178,11 @@ def refresh_tickets(source: Mapping[str, DataFrame], sink, as_of=None) -> dict[s
     return refresh_domain(TICKETS, source, sink, as_of=as_of)
 
 
+def refresh_tickets_fk_clean(source: Mapping[str, DataFrame], sink, as_of=None) -> dict[str, int]:
+    """The ticket refresh keeping only comments and images of migrated tickets."""
+    return refresh_domain(TICKETS_FK_CLEAN, source, sink, as_of=as_of)
+
+
 def refresh_news(source: Mapping[str, DataFrame], sink) -> dict[str, int]:
     """News categories, articles, images and the article-category links."""
     return refresh_domain(NEWS, source, sink)
@@ -244,6 +266,12 @@ TICKET_DOMAIN_COUNTS = (
     ("TicketComment", tickets_sql.MIGRATED_TICKET_COMMENTS_SQL),
     ("TicketImage", tickets_sql.MIGRATED_TICKET_IMAGES_SQL),
 )
+TICKET_FK_CLEAN_DOMAIN_COUNTS = (
+    ("TicketCategory", tickets_sql.MIGRATED_TICKET_CATEGORIES_SQL),
+    ("Ticket", tickets_sql.MIGRATED_TICKETS_SQL),
+    ("TicketComment", tickets_sql.FK_CLEAN_TICKET_COMMENTS_SQL),
+    ("TicketImage", tickets_sql.FK_CLEAN_TICKET_IMAGES_SQL),
+)
 NEWS_DOMAIN_COUNTS = (
     ("NewsCategory", news_sql.MIGRATED_NEWS_CATEGORIES_SQL),
     ("News", news_sql.MIGRATED_NEWS_SQL),
