@@ -54,8 +54,8 @@ def migrate_news_category_links(news: DataFrame, categories: DataFrame,
     Articles pair with the category of their ``category_id``; NULL and
     unknown ids give no pair, nor do categories with a NULL or empty raw
     name. With ``one_per_name`` only one pair per trimmed category name is
-    kept, the smallest (``newscategoryid``, ``newsid``), which is how the
-    original application loaded this table; without it every pair stays.
+    kept, the smallest (``newscategoryid``, ``newsid``), matching the links
+    that existing targets already hold; without it every pair stays.
     """
     pairs = link_table(
         news.select(F.col("id").alias("newsid"), "category_id"),
