@@ -42,3 +42,24 @@ def test_comment_job_reads_only_needed_columns(spark):
 def test_lookup_join_is_broadcast(spark):
     text = plan(runs.migrate_news_category_links(spark, data_dir()))
     assert "BroadcastHashJoin" in text
+
+
+def test_hot_keys_join_by_broadcast_and_the_rest_by_shuffle(spark):
+    from pyspark.sql import functions as F
+
+    from tableshift.operators import filter_by_parent
+
+    child = spark.range(0, 2000).select(
+        F.col("id"), F.when(F.col("id") % 3 == 0, F.lit(7)).otherwise(F.col("id") % 500).alias("parent_id"))
+    parent = spark.range(0, 500).select("id")
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        out = filter_by_parent(child, parent, "parent_id", max_broadcast_rows=0, min_share=0.2)
+        text = plan(out)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+    assert "Union" in text
+    assert "BroadcastHashJoin LeftSemi" in text
+    assert "SortMergeJoin LeftSemi" in text or "ShuffledHashJoin LeftSemi" in text
+    assert out.count() == 2000
