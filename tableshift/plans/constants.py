@@ -94,6 +94,8 @@ CONSTRUCTION_TYPE = TargetTable("ConstructionType", keep_ids=True)
 CONSTRUCTION = TargetTable("Construction", keep_ids=True)
 CONSTRUCTION_IMAGE = TargetTable("ConstructionImage")
 CONSTRUCTION_COMMENT = TargetTable("ConstructionComment")
+# Source tickets that the migration leaves out, with the rule each fails.
+TICKET_REJECTION = TargetTable("TicketRejection", key=None)
 AGENT = TargetTable("Agent")
 ROLE = TargetTable("Role")
 USER = TargetTable("User")

@@ -65,8 +65,11 @@ def migrate_ticket_images(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def ticket_rejection_report(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Tickets the migration leaves out, with the first rule each fails."""
-    return tickets.ticket_rejections(sources(spark, source_dir)["tickets"])
+    """Tickets the migration leaves out, with the first rule each fails,
+    written to a quarantine table in a fresh target and read back."""
+    target = scratch_target(spark)
+    tickets.quarantine_rejected_tickets(sources(spark, source_dir)["tickets"], target)
+    return target.read(C.TICKET_REJECTION.name)
 
 
 def unmapped_ticket_labels(spark: SparkSession, source_dir: str) -> DataFrame:

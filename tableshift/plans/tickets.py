@@ -31,8 +31,10 @@ from tableshift.plans.constants import (
     SLA_PERIOD,
     TICKET_CATEGORIES,
     TICKET_DISTRICTS,
+    TICKET_REJECTION,
 )
 from tableshift.plans.shared import AUDIT, AUDIT_SPANISH, MEDIA_COLUMNS_SQL, media_metadata
+from tableshift.sources.targets import Load
 
 
 def migrate_ticket_categories(report_types: DataFrame, as_of=None) -> DataFrame:
@@ -142,6 +144,13 @@ def ticket_rejections(tickets: DataFrame, cutoff=CUTOFF) -> DataFrame:
                    .where(F.col("reason").isNotNull()))
 
 
+def quarantine_rejected_tickets(tickets: DataFrame, target, cutoff=CUTOFF) -> int:
+    """Replace the quarantine table with the tickets the migration leaves
+    out and the rule each fails; return its row count read back."""
+    counts = target.refresh([Load(TICKET_REJECTION, ticket_rejections(tickets, cutoff))])
+    return counts[TICKET_REJECTION.name]
+
+
 def unmapped_ticket_labels(tickets: DataFrame, cutoff=CUTOFF) -> DataFrame:
     """District and category labels of migrated tickets that recode to no id,
     with the number of kept tickets carrying each raw label."""
