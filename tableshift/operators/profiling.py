@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tableshift.operators.joins import keyed_join
+
 
 def _sum_if(cond: Column, weight: Column | None = None) -> Column:
     w = F.lit(1) if weight is None else weight
@@ -84,18 +86,30 @@ def duplicate_profile(df: DataFrame, key: str = "id") -> DataFrame:
     """One row: ``rows``, ``distinct_rows`` (all columns, NULL equal to NULL),
     ``distinct_ids`` and ``conflicting_ids`` (ids on two or more distinct rows).
 
-    Exact: rows are grouped by their full content (copies collapse map-side),
-    then by key, then totalled.
+    Exact, without shuffling whole rows: a row whose id occurs once differs
+    from every other row, so only the rows whose id repeats (or is NULL) are
+    grouped by their full content. Ids are counted first (one small column,
+    combined map-side); the suspect rows are then picked by a semi join on
+    the repeated ids, with the usual size check and hot-key handling.
     """
-    versions = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
-    per_key = versions.groupBy(key).agg(F.count(F.lit(1)).alias("_versions"),
-                                        F.sum("_copies").alias("_rows"))
-    return per_key.agg(
-        F.coalesce(F.sum("_rows"), F.lit(0)).cast("bigint").alias("rows"),
-        F.coalesce(F.sum("_versions"), F.lit(0)).cast("bigint").alias("distinct_rows"),
-        F.count_if(F.col(key).isNotNull()).cast("bigint").alias("distinct_ids"),
-        F.count_if(F.col(key).isNotNull() & (F.col("_versions") >= 2))
-         .cast("bigint").alias("conflicting_ids"))
+    k = F.col(key)
+    per_key = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    by_key = per_key.select(
+        F.col("_n").alias("rows"),
+        F.when(k.isNotNull(), 1).otherwise(0).alias("distinct_ids"),
+        F.when(k.isNotNull() & (F.col("_n") == 1), 1).otherwise(0).alias("distinct_rows"),
+        F.lit(0).alias("conflicting_ids"))
+    repeated = per_key.where(F.col("_n") >= 2).select(key)
+    suspects = keyed_join(df, repeated, key, key, "left_semi").unionByName(df.where(k.isNull()))
+    versions = (suspects.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
+                        .groupBy(key).agg(F.count(F.lit(1)).alias("_versions")))
+    by_version = versions.select(
+        F.lit(0).alias("rows"), F.lit(0).alias("distinct_ids"),
+        F.col("_versions").alias("distinct_rows"),
+        F.when(k.isNotNull() & (F.col("_versions") >= 2), 1).otherwise(0).alias("conflicting_ids"))
+    both = by_key.unionByName(by_version)
+    return both.agg(*[F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c)
+                      for c in ("rows", "distinct_rows", "distinct_ids", "conflicting_ids")])
 
 
 def count_quantiles(counts: DataFrame, column: str, quantiles, accuracy: int = 10_000) -> DataFrame:

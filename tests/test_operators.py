@@ -190,3 +190,16 @@ def test_keyed_join_matches_brute_force_on_every_path(spark, keys, parents, how)
             expected[(row, k)] += 1
     for opts in ({}, {"max_broadcast_rows": 0, "min_share": 1.0}, {"max_broadcast_rows": 0, "min_share": 0.05}):
         assert rows(keyed_join(left, right, "k", "id", how, **opts)) == expected, opts
+
+
+@settings(max_examples=8, deadline=None)
+@given(st.lists(st.tuples(st.one_of(st.none(), st.integers(0, 5)), st.sampled_from(["a", "b", None])),
+                min_size=1, max_size=40))
+def test_duplicate_profile_matches_brute_force(spark, data):
+    df = spark.createDataFrame(data, "id bigint, v string")
+    got = duplicate_profile(df, "id").first()
+    distinct = set(data)
+    ids = {i for i, _ in data if i is not None}
+    conflicting = {i for i in ids if len({r for r in distinct if r[0] == i}) >= 2}
+    assert (got.rows, got.distinct_rows, got.distinct_ids, got.conflicting_ids) == (
+        len(data), len(distinct), len(ids), len(conflicting))
