@@ -184,3 +184,27 @@ def test_accounts(spark):
                                    "id bigint, first_name string, second_name string, floor int")
     got = [(r.name, r.steps_to_desk) for r in user_display_names(people, 10).orderBy("id").collect()]
     assert got == [("a b", 20), ("b", None), ("", 10)]
+
+
+def test_results_do_not_depend_on_how_inputs_are_split(spark):
+    from tableshift.operators.profiling import reference_check
+    from tableshift.plans import duplicates, news, runs
+    from tests.support import data_dir
+
+    src = runs.sources(spark, data_dir())
+    split = {name: src[name].repartition(7) for name in
+             ("tickets", "ticket_comments", "ticket_images", "news", "news_categories")}
+    one = {name: src[name].coalesce(1) for name in split}
+
+    def outputs(tables):
+        return {
+            "comments": migrate_ticket_comments(tables["ticket_comments"], tables["tickets"]),
+            "images": migrate_ticket_images(tables["ticket_images"], tables["tickets"]),
+            "links": news.migrate_news_category_links(tables["news"], tables["news_categories"]),
+            "groups": duplicates.duplicate_report_groups(tables["tickets"]),
+            "dangling": reference_check(tables["ticket_comments"], "ticket_id", tables["tickets"]),
+        }
+
+    a, b = outputs(split), outputs(one)
+    for name in a:
+        assert Counter(tuple(r) for r in a[name].collect()) == Counter(tuple(r) for r in b[name].collect()), name
