@@ -14,7 +14,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tableshift.session import run_folder
-from tableshift.sources.files import list_names, read_text, remove_own_folder, write_text
+from tableshift.sources.files import (
+    list_names,
+    path_exists,
+    read_text,
+    remove_own_folder,
+    write_text,
+)
 from tableshift.sources.targets import Load, ParquetTarget, TargetTable, with_generated_keys
 
 
@@ -109,7 +115,10 @@ class HighWaterAppend:
         out = with_generated_keys(self.table, rows, first_key).withColumn(self.PARTITION, F.lit(mark))
         (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
             .partitionBy(self.PARTITION).parquet(self.target.path(self.table.name)))
-        write_text(self.spark, f"{self._marks_folder}/mark-{mark}", str(mark))
+        marker = f"{self._marks_folder}/mark-{mark}"
+        # A marker left by an earlier attempt at the same load already says so.
+        if not path_exists(self.spark, marker):
+            write_text(self.spark, marker, str(mark))
 
     def _range(self, source: DataFrame, low: int | None, high: int) -> DataFrame:
         col = F.col(self.mark_column)
