@@ -11,9 +11,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tableshift import streaming
 from tableshift.operators import dedupe_copies, preview_rows, sequence_number
 from tableshift.plans import constants as C
-from tableshift import streaming
 from tableshift.plans import (
     classifier,
     constructions,
@@ -32,6 +32,7 @@ from tableshift.sources.targets import ParquetTarget
 
 
 def sources(spark: SparkSession, source_dir: str) -> SourceCatalog:
+    """The domain source tables of ``source_dir``."""
     return SourceCatalog.parquet(spark, source_dir)
 
 
@@ -382,6 +383,8 @@ def stream_comment_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     return streaming.read_latest_counts(spark, target)
 
 
+# Further reports and variants ---------------------------------------------
+
 def duplicate_report_groups(spark: SparkSession, source_dir: str) -> DataFrame:
     """Groups of migrated tickets that repeat a report at the same spot."""
     return duplicates.duplicate_report_groups(sources(spark, source_dir)["tickets"])
