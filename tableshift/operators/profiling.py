@@ -8,6 +8,9 @@ small result reaches the driver.
 
 from __future__ import annotations
 
+import math
+from fractions import Fraction
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -55,7 +58,10 @@ def key_shares(child: DataFrame, foreign_key: str, min_share: float) -> DataFram
     counts = (child.where(F.col(foreign_key).isNotNull())
                    .groupBy(F.col(foreign_key).alias("key_value"))
                    .agg(F.count(F.lit(1)).alias("rows")))
-    return (counts.where(F.col("rows") >= F.lit(min_share * total))
+    # The least whole number of rows that reaches the share, computed exactly
+    # so a key holding exactly the share is never lost to rounding.
+    least = math.ceil(Fraction(str(min_share)) * total)
+    return (counts.where(F.col("rows") >= F.lit(least))
                   .withColumn("share", F.col("rows") / F.lit(float(total))))
 
 
