@@ -27,6 +27,20 @@ def remove_own_folder(spark: SparkSession, path: str) -> None:
         fs.delete(p, True)
 
 
+def move_own_folder(spark: SparkSession, source: str, destination: str) -> bool:
+    """Move a folder this run wrote to ``destination``, which must not exist.
+
+    Returns False (and moves nothing) when the destination exists or the
+    file system refuses, so the caller can copy instead.
+    """
+    fs, src = _fs_path(spark, source)
+    _, dst = _fs_path(spark, destination)
+    if fs.exists(dst):
+        return False
+    fs.mkdirs(dst.getParent())
+    return bool(fs.rename(src, dst))
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small text file (a marker or manifest); it must not exist yet.
 

@@ -6,7 +6,8 @@ without it), or has no key at all (a link table).
 
 :class:`ParquetTarget` stores one Parquet folder per table. A refresh first
 writes every new table to a private staging folder; only when all jobs have
-succeeded does it replace the target tables, parents first. A failing job
+succeeded does it replace the target tables, parents first (a table that
+does not exist yet receives its staged folder as it is). A failing job
 therefore leaves the target as it was, and a rerun after any stop needs no
 cleanup, because every table is replaced whole.
 """
@@ -20,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tableshift.session import run_folder
-from tableshift.sources.files import path_exists, remove_own_folder
+from tableshift.sources.files import move_own_folder, path_exists, remove_own_folder
 
 
 @dataclass(frozen=True)
@@ -105,9 +106,14 @@ class ParquetTarget:
             schema = self.read(name).schema
             self.spark.createDataFrame([], schema).write.mode("overwrite").parquet(self.path(name))
 
-    def _publish(self, name: str, staged: DataFrame) -> None:
-        """Replace one table with its staged content."""
-        staged.write.mode("overwrite").parquet(self.path(name))
+    def _publish(self, name: str, staged_path: str) -> None:
+        """Replace one table with its staged content.
+
+        A table that does not exist yet simply receives the staged folder;
+        an existing one is overwritten with a copy of it.
+        """
+        if not move_own_folder(self.spark, staged_path, self.path(name)):
+            self.spark.read.parquet(staged_path).write.mode("overwrite").parquet(self.path(name))
 
     def refresh(self, loads: Sequence[Load], clear_first: Sequence[str] = ()) -> dict[str, int]:
         """Replace the tables of ``loads`` (given parents first) as one refresh.
@@ -118,17 +124,15 @@ class ParquetTarget:
         """
         staging = run_folder(self.spark, "staging")
         try:
-            staged = {}
             for load in loads:
                 out = with_generated_keys(load.table, load.frame, 1)
                 out.write.parquet(f"{staging}/{load.table.name}")
-                staged[load.table.name] = self.spark.read.parquet(f"{staging}/{load.table.name}")
             loaded = {load.table.name for load in loads}
             for name in clear_first:
                 if name not in loaded:
                     self.clear(name)
             for load in loads:
-                self._publish(load.table.name, staged[load.table.name])
+                self._publish(load.table.name, f"{staging}/{load.table.name}")
             return self.row_counts(load.table.name for load in loads)
         finally:
             remove_own_folder(self.spark, staging)
