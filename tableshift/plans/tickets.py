@@ -83,6 +83,20 @@ def open_tickets(tickets: DataFrame) -> DataFrame:
     return exclude_value(tickets, "status", CLOSED_STATUS)
 
 
+def open_tickets_sql(quote, table: str = "tickets") -> str:
+    """The source-side query for tickets that are not closed; ``quote``
+    quotes identifiers for the source database."""
+    return (f"SELECT * FROM {quote(table)} "
+            f"WHERE {quote('status')} <> '{CLOSED_STATUS}'")
+
+
+def read_open_tickets(spark, conn, table: str = "tickets", parts: int = 64) -> DataFrame:
+    """Open tickets read from a database: the filter runs in the database
+    and the read is split into ``parts`` id ranges, one task each."""
+    from tableshift.sources.jdbc import Split, jdbc_query_scan
+    return jdbc_query_scan(spark, conn, open_tickets_sql(conn.quote, table), Split("id", parts))
+
+
 def migrate_ticket_comments(comments: DataFrame, tickets: DataFrame, cutoff=CUTOFF) -> DataFrame:
     """Comments since ``cutoff`` of source tickets that are open and newer
     than ``cutoff`` (strictly). Repeated rows stay repeated; the target

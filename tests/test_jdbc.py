@@ -38,3 +38,9 @@ def test_connection_options():
     conn = JdbcConnection("jdbc:x", {"user": "u", "driver": "d"})
     assert conn.options(dbtable="t", fetchsize=10, numPartitions=None) == {
         "url": "jdbc:x", "user": "u", "driver": "d", "dbtable": "t", "fetchsize": "10"}
+
+
+def test_open_tickets_query_filters_in_the_source():
+    from tableshift.plans.tickets import open_tickets_sql
+    conn = JdbcConnection("jdbc:postgresql://db", dialect="postgresql")
+    assert open_tickets_sql(conn.quote, "Ticket") == 'SELECT * FROM "Ticket" WHERE "status" <> \'Cerrado\''
