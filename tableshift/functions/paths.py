@@ -18,10 +18,6 @@ DEFAULT_PATH_PREFIX = "media/ticket-images/"
 DEFAULT_MIME_TYPE = "image/jpeg"
 DEFAULT_ENCODING = "7bit"
 
-MEDIA_COLUMNS = (
-    "path", "cdn_id", "file_name", "url_external_cdn", "url", "mime_type", "encoding",
-)
-
 
 def path_basename(c: ColumnOrName) -> Column:
     """Text after the last ``/``.

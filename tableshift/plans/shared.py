@@ -43,12 +43,6 @@ def migrate_lookup(categories: DataFrame) -> DataFrame:
     return set_constants(drop_columns(cleaned, "name_english"), AUDIT_SPANISH)
 
 
-def order_columns(df: DataFrame, first: Sequence[str]) -> DataFrame:
-    """Put the ``first`` columns (those present) in front, others after."""
-    lead = [c for c in first if c in df.columns]
-    return df.select(*lead, *[c for c in df.columns if c not in lead])
-
-
 # Version 5 UUID of 'scope:id' in the URL name-space, in DuckDB's dialect.
 KEYED_SLUG_SQL = """(SELECT substr(h, 1, 8) || '-' || substr(h, 9, 4) || '-5' || substr(h, 14, 3)
         || '-' || translate(substr(h, 17, 1), '0123456789abcdef', '89ab89ab89ab89ab')

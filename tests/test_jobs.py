@@ -7,6 +7,7 @@ from tableshift.plans.events import migrate_event_images, migrate_events
 from tableshift.plans.news import migrate_news, migrate_news_categories, migrate_news_category_links
 from tableshift.plans.shared import migrate_image_records
 from tableshift.plans.tickets import (
+    REJECTION_REASONS,
     migrate_ticket_categories,
     migrate_ticket_comments,
     migrate_ticket_images,
@@ -46,6 +47,7 @@ def test_rejections_cover_every_left_out_ticket(spark):
             ticket(16, at=None), ticket(15, at=dt.datetime(2017, 12, 31)), ticket(20)]
     df = spark.createDataFrame(data, TICKET_SCHEMA)
     got = {r.id: r.reason for r in ticket_rejections(df).collect()}
+    assert set(got.values()) <= set(REJECTION_REASONS)
     assert got == {1: "status_closed", 2: "status_missing", 4: "name_missing",
                    16: "created_missing", 15: "before_cutoff"}
     kept = {r.id for r in migrate_tickets(df).collect()}
