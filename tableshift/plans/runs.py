@@ -411,3 +411,9 @@ def migrate_constructions_repointed(spark: SparkSession, source_dir: str) -> Dat
 def media_copy_plan(spark: SparkSession, source_dir: str) -> DataFrame:
     """For each target media file, the stored path to copy there."""
     return quality.media_copy_plan(sources(spark, source_dir))
+
+
+def comment_rejection_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Comment rows the migration leaves out, with the first rule each fails."""
+    src = sources(spark, source_dir)
+    return tickets.comment_rejections(src["ticket_comments"], src["tickets"])

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tableshift.functions.expressions import fill_null, load_date, recode
 from tableshift.operators import (
     drop_columns,
+    keyed_join,
     exclude_value,
     filter_by_parent,
     rename_columns,
@@ -165,6 +166,37 @@ def quarantine_rejected_tickets(tickets: DataFrame, target, cutoff=CUTOFF) -> in
     return counts[TICKET_REJECTION.name]
 
 
+# Reasons a source comment is left out, in the order they are tested.
+COMMENT_REJECTION_REASONS = ("created_missing", "before_cutoff", "ticket_missing",
+                             "ticket_unknown", "ticket_status_missing", "ticket_closed",
+                             "ticket_created_missing", "ticket_not_after_cutoff")
+
+
+def comment_rejections(comments: DataFrame, tickets: DataFrame, cutoff=CUTOFF) -> DataFrame:
+    """Every source comment row that :func:`migrate_ticket_comments` leaves
+    out, with its id, ticket and the first rule it fails (copies stay
+    copies). Each comment takes its ticket's state through a left join that
+    broadcasts the tickets when they are proven small and otherwise splits
+    off the busiest tickets, so one very busy ticket does not load one task.
+    """
+    bound_c = F.lit(cutoff).cast(comments.schema["created_at"].dataType)
+    bound_t = F.lit(cutoff).cast(tickets.schema["created_at"].dataType)
+    parents = tickets.select(F.col("id").alias("_tid"), F.col("status").alias("_status"),
+                             F.col("created_at").alias("_ticket_at"), F.lit(True).alias("_found"))
+    joined = keyed_join(comments.select("id", "ticket_id", "created_at"), parents,
+                        "ticket_id", "_tid", "left")
+    reason = (F.when(F.col("created_at").isNull(), F.lit("created_missing"))
+               .when(F.col("created_at") < bound_c, F.lit("before_cutoff"))
+               .when(F.col("ticket_id").isNull(), F.lit("ticket_missing"))
+               .when(F.col("_found").isNull(), F.lit("ticket_unknown"))
+               .when(F.col("_status").isNull(), F.lit("ticket_status_missing"))
+               .when(F.col("_status") == F.lit(CLOSED_STATUS), F.lit("ticket_closed"))
+               .when(F.col("_ticket_at").isNull(), F.lit("ticket_created_missing"))
+               .when(F.col("_ticket_at") <= bound_t, F.lit("ticket_not_after_cutoff")))
+    return (joined.select("id", "ticket_id", reason.alias("reason"))
+                  .where(F.col("reason").isNotNull()))
+
+
 def unmapped_ticket_labels(tickets: DataFrame, cutoff=CUTOFF) -> DataFrame:
     """District and category labels of migrated tickets that recode to no id,
     with the number of kept tickets carrying each raw label."""
@@ -319,3 +351,20 @@ COMMENT_COUNTS_SQL = f"""
 SELECT ticket_id, count(*) AS comments, max(created_at) AS last_comment_at
 FROM ({MIGRATED_TICKET_COMMENTS_SQL}) GROUP BY ticket_id
 """
+
+COMMENT_REJECTIONS_SQL = """
+SELECT c.id, c.ticket_id,
+       CASE WHEN c.created_at IS NULL THEN 'created_missing'
+            WHEN c.created_at < TIMESTAMP '2018-01-01 00:00:00' THEN 'before_cutoff'
+            WHEN c.ticket_id IS NULL THEN 'ticket_missing'
+            WHEN t.id IS NULL THEN 'ticket_unknown'
+            WHEN t.status IS NULL THEN 'ticket_status_missing'
+            WHEN t.status = 'Cerrado' THEN 'ticket_closed'
+            WHEN t.created_at IS NULL THEN 'ticket_created_missing'
+            WHEN t.created_at <= TIMESTAMP '2018-01-01 00:00:00' THEN 'ticket_not_after_cutoff'
+       END AS reason
+FROM ticket_comments c LEFT JOIN tickets t ON c.ticket_id = t.id
+WHERE c.created_at IS NULL OR c.created_at < TIMESTAMP '2018-01-01 00:00:00'
+   OR t.id IS NULL OR t.status IS NULL OR t.status = 'Cerrado'
+   OR t.created_at IS NULL OR t.created_at <= TIMESTAMP '2018-01-01 00:00:00'
+"""

@@ -64,6 +64,7 @@ CASES = {
     "migrate_events_repointed": events.MIGRATED_EVENTS_REPOINTED_SQL,
     "migrate_constructions_repointed": constructions.MIGRATED_CONSTRUCTIONS_REPOINTED_SQL,
     "media_copy_plan": quality.MEDIA_COPY_PLAN_SQL,
+    "comment_rejection_report": tickets.COMMENT_REJECTIONS_SQL,
 }
 
 
