@@ -417,3 +417,9 @@ def comment_rejection_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Comment rows the migration leaves out, with the first rule each fails."""
     src = sources(spark, source_dir)
     return tickets.comment_rejections(src["ticket_comments"], src["tickets"])
+
+
+def image_rejection_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Ticket image rows the migration leaves out, with the first rule each fails."""
+    src = sources(spark, source_dir)
+    return tickets.image_rejections(src["ticket_images"], src["tickets"])

@@ -166,37 +166,56 @@ def quarantine_rejected_tickets(tickets: DataFrame, target, cutoff=CUTOFF) -> in
     return counts[TICKET_REJECTION.name]
 
 
-# Reasons a source comment is left out, in the order they are tested.
+# Reasons a source comment or image is left out, in the order they are
+# tested; images stop after the ticket's status.
 COMMENT_REJECTION_REASONS = ("created_missing", "before_cutoff", "ticket_missing",
                              "ticket_unknown", "ticket_status_missing", "ticket_closed",
                              "ticket_created_missing", "ticket_not_after_cutoff")
 
 
-def comment_rejections(comments: DataFrame, tickets: DataFrame, cutoff=CUTOFF) -> DataFrame:
-    """Every source comment row that :func:`migrate_ticket_comments` leaves
+def child_rejections(children: DataFrame, tickets: DataFrame, ticket_after_cutoff: bool,
+                     cutoff=CUTOFF) -> DataFrame:
+    """Every source child row (comment or image) that its migration leaves
     out, with its id, ticket and the first rule it fails (copies stay
-    copies). Each comment takes its ticket's state through a left join that
-    broadcasts the tickets when they are proven small and otherwise splits
-    off the busiest tickets, so one very busy ticket does not load one task.
+    copies). ``ticket_after_cutoff`` says whether the ticket must also be
+    newer than the cutoff, as for comments.
+
+    Each row takes its ticket's state through a left join that broadcasts
+    the tickets when they are proven small and otherwise splits off the
+    busiest tickets, so one very busy ticket does not load one task.
     """
-    bound_c = F.lit(cutoff).cast(comments.schema["created_at"].dataType)
+    bound_c = F.lit(cutoff).cast(children.schema["created_at"].dataType)
     bound_t = F.lit(cutoff).cast(tickets.schema["created_at"].dataType)
     parents = tickets.select(F.col("id").alias("_tid"), F.col("status").alias("_status"),
                              F.col("created_at").alias("_ticket_at"), F.lit(True).alias("_found"))
-    joined = keyed_join(comments.select("id", "ticket_id", "created_at"), parents,
+    joined = keyed_join(children.select("id", "ticket_id", "created_at"), parents,
                         "ticket_id", "_tid", "left")
     reason = (F.when(F.col("created_at").isNull(), F.lit("created_missing"))
                .when(F.col("created_at") < bound_c, F.lit("before_cutoff"))
                .when(F.col("ticket_id").isNull(), F.lit("ticket_missing"))
                .when(F.col("_found").isNull(), F.lit("ticket_unknown"))
                .when(F.col("_status").isNull(), F.lit("ticket_status_missing"))
-               .when(F.col("_status") == F.lit(CLOSED_STATUS), F.lit("ticket_closed"))
-               .when(F.col("_ticket_at").isNull(), F.lit("ticket_created_missing"))
-               .when(F.col("_ticket_at") <= bound_t, F.lit("ticket_not_after_cutoff")))
+               .when(F.col("_status") == F.lit(CLOSED_STATUS), F.lit("ticket_closed")))
+    if ticket_after_cutoff:
+        reason = (reason
+                  .when(F.col("_ticket_at").isNull(), F.lit("ticket_created_missing"))
+                  .when(F.col("_ticket_at") <= bound_t, F.lit("ticket_not_after_cutoff")))
     return (joined.select("id", "ticket_id", reason.alias("reason"))
                   .where(F.col("reason").isNotNull()))
 
 
+def comment_rejections(comments: DataFrame, tickets: DataFrame, cutoff=CUTOFF) -> DataFrame:
+    """Comment rows that :func:`migrate_ticket_comments` leaves out, with the
+    first rule each fails."""
+    return child_rejections(comments, tickets, ticket_after_cutoff=True, cutoff=cutoff)
+
+
+def image_rejections(images: DataFrame, tickets: DataFrame, cutoff=CUTOFF) -> DataFrame:
+    """Image rows that :func:`migrate_ticket_images` leaves out, with the
+    first rule each fails (the ticket's date is not a rule for images)."""
+    return child_rejections(images, tickets, ticket_after_cutoff=False, cutoff=cutoff)
+
+
 def unmapped_ticket_labels(tickets: DataFrame, cutoff=CUTOFF) -> DataFrame:
     """District and category labels of migrated tickets that recode to no id,
     with the number of kept tickets carrying each raw label."""
@@ -368,3 +387,17 @@ WHERE c.created_at IS NULL OR c.created_at < TIMESTAMP '2018-01-01 00:00:00'
    OR t.id IS NULL OR t.status IS NULL OR t.status = 'Cerrado'
    OR t.created_at IS NULL OR t.created_at <= TIMESTAMP '2018-01-01 00:00:00'
 """
+
+IMAGE_REJECTIONS_SQL = """
+SELECT i.id, i.ticket_id,
+       CASE WHEN i.created_at IS NULL THEN 'created_missing'
+            WHEN i.created_at < TIMESTAMP '2018-01-01 00:00:00' THEN 'before_cutoff'
+            WHEN i.ticket_id IS NULL THEN 'ticket_missing'
+            WHEN t.id IS NULL THEN 'ticket_unknown'
+            WHEN t.status IS NULL THEN 'ticket_status_missing'
+            WHEN t.status = 'Cerrado' THEN 'ticket_closed'
+       END AS reason
+FROM ticket_images i LEFT JOIN tickets t ON i.ticket_id = t.id
+WHERE i.created_at IS NULL OR i.created_at < TIMESTAMP '2018-01-01 00:00:00'
+   OR t.id IS NULL OR t.status IS NULL OR t.status = 'Cerrado'
+"""

@@ -65,6 +65,7 @@ CASES = {
     "migrate_constructions_repointed": constructions.MIGRATED_CONSTRUCTIONS_REPOINTED_SQL,
     "media_copy_plan": quality.MEDIA_COPY_PLAN_SQL,
     "comment_rejection_report": tickets.COMMENT_REJECTIONS_SQL,
+    "image_rejection_report": tickets.IMAGE_REJECTIONS_SQL,
 }
 
 
