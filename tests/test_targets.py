@@ -139,3 +139,20 @@ def test_whole_migration_stops_at_the_failing_job(spark, scratch):
     assert not target.exists("Event")
     assert refresh.migrate_everything(src, target, domains=[refresh.EVENTS],
                                       with_accounts=False) == {"EventCategory": 1, "Event": 1, "EventImage": 1}
+
+
+def test_staging_keeps_rows_and_schemas(spark, scratch):
+    from tableshift.plans import runs
+    from tableshift.sources.staging import stage_tables
+    from tests.support import data_dir
+
+    src = runs.sources(spark, data_dir())
+    names = ["tickets", "ticket_comments", "agenda_events"]
+    folder = f"{scratch}/staged"
+    assert stage_tables(src, folder, names) == {n: src[n].count() for n in names}
+    assert stage_tables(src, folder, names) == {n: src[n].count() for n in names}
+    for n in names:
+        staged = spark.read.parquet(f"{folder}/{n}")
+        assert staged.schema == src[n].schema
+        assert dict(staged.dtypes)["created_at"] == "timestamp_ntz"
+        assert staged.exceptAll(src[n]).count() == 0 and src[n].exceptAll(staged).count() == 0
