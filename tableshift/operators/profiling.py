@@ -72,20 +72,19 @@ def column_profile(df: DataFrame, lg_k: int = 14) -> DataFrame:
     aggregated per column name, with a partial step before the shuffle, so
     the whole table is profiled in one pass and each column keeps a single
     HyperLogLog sketch of ``2**lg_k`` buckets (about 0.8% relative error at
-    the default, exact for small counts). Values are compared by their text
-    form, with one leading character added so that the empty string, which
-    the sketch would skip, is counted like any other value.
+    the default, exact for small counts). Each value enters the sketch as its
+    64-bit hash, so columns of any type share one pair layout and no value is
+    converted to text.
     """
     pairs = F.array(*[F.struct(F.lit(c).alias("column_name"),
-                               F.concat(F.lit("v"), F.col(c).cast("string")).alias("value"))
+                               F.when(F.col(c).isNotNull(), F.xxhash64(F.col(c))).alias("value"))
                       for c in df.columns])
     unpivoted = df.select(F.inline(pairs))
-    profile = unpivoted.groupBy("column_name").agg(
+    return unpivoted.groupBy("column_name").agg(
         F.count(F.lit(1)).cast("bigint").alias("rows"),
         F.count_if(F.col("value").isNull()).cast("bigint").alias("null_rows"),
         F.hll_sketch_estimate(F.hll_sketch_agg("value", lg_k)).cast("double")
          .alias("approx_distinct"))
-    return profile
 
 
 def duplicate_profile(df: DataFrame, key: str = "id") -> DataFrame:
