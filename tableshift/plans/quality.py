@@ -195,30 +195,37 @@ FROM per_path GROUP BY target_path
 """
 
 
-def job_outputs(src: Mapping[str, DataFrame]) -> dict[str, tuple[str, DataFrame]]:
-    """Each table job's output with the name of its source table."""
+def job_outputs(src: Mapping[str, DataFrame], names=None) -> dict[str, tuple[str, DataFrame]]:
+    """Each table job's output with the name of its source table (only the
+    jobs in ``names``, when given, so unused jobs run none of their checks)."""
     tickets = src["tickets"]
-    return {
-        "migrate_ticket_categories": ("report_types", migrate_ticket_categories(src["report_types"])),
-        "migrate_tickets": ("tickets", migrate_tickets(tickets)),
+    jobs = {
+        "migrate_ticket_categories": ("report_types",
+                                      lambda: migrate_ticket_categories(src["report_types"])),
+        "migrate_tickets": ("tickets", lambda: migrate_tickets(tickets)),
         "migrate_ticket_comments": ("ticket_comments",
-                                    migrate_ticket_comments(src["ticket_comments"], tickets)),
+                                    lambda: migrate_ticket_comments(src["ticket_comments"], tickets)),
         "migrate_ticket_images": ("ticket_images",
-                                  migrate_ticket_images(src["ticket_images"], tickets)),
-        "migrate_news_categories": ("news_categories", migrate_news_categories(src["news_categories"])),
-        "migrate_news": ("news", migrate_news(src["news"])),
-        "migrate_news_images": ("news_media", migrate_news_images(src["news_media"])),
-        "migrate_news_category_links": ("news", migrate_news_category_links(
+                                  lambda: migrate_ticket_images(src["ticket_images"], tickets)),
+        "migrate_news_categories": ("news_categories",
+                                    lambda: migrate_news_categories(src["news_categories"])),
+        "migrate_news": ("news", lambda: migrate_news(src["news"])),
+        "migrate_news_images": ("news_media", lambda: migrate_news_images(src["news_media"])),
+        "migrate_news_category_links": ("news", lambda: migrate_news_category_links(
             src["news"], src["news_categories"])),
         "migrate_event_categories": ("event_categories",
-                                     migrate_event_categories(src["event_categories"])),
-        "migrate_events": ("agenda_events", migrate_events(src["agenda_events"])),
-        "migrate_event_images": ("agenda_events", migrate_event_images(src["agenda_events"])),
-        "migrate_construction_types": ("work_types", migrate_construction_types(src["work_types"])),
-        "migrate_constructions": ("public_works", migrate_constructions(src["public_works"])),
+                                     lambda: migrate_event_categories(src["event_categories"])),
+        "migrate_events": ("agenda_events", lambda: migrate_events(src["agenda_events"])),
+        "migrate_event_images": ("agenda_events",
+                                 lambda: migrate_event_images(src["agenda_events"])),
+        "migrate_construction_types": ("work_types",
+                                       lambda: migrate_construction_types(src["work_types"])),
+        "migrate_constructions": ("public_works", lambda: migrate_constructions(src["public_works"])),
         "migrate_construction_images": ("work_images",
-                                        migrate_construction_images(src["work_images"])),
+                                        lambda: migrate_construction_images(src["work_images"])),
     }
+    wanted = jobs if names is None else {n: jobs[n] for n in names}
+    return {job: (table, build()) for job, (table, build) in wanted.items()}
 
 
 def row_reconciliation(src: Mapping[str, DataFrame]) -> DataFrame:
@@ -241,7 +248,12 @@ def row_reconciliation(src: Mapping[str, DataFrame]) -> DataFrame:
 def target_orphans(src: Mapping[str, DataFrame]) -> DataFrame:
     """Per foreign key of the target schema: job output rows whose parent is
     missing from the parent job's output."""
-    out = {job: df for job, (_, df) in job_outputs(src).items()}
+    needed = {"migrate_ticket_comments", "migrate_ticket_images", "migrate_tickets",
+              "migrate_news_images", "migrate_news", "migrate_news_category_links",
+              "migrate_news_categories", "migrate_events", "migrate_event_categories",
+              "migrate_event_images", "migrate_constructions", "migrate_construction_types",
+              "migrate_construction_images"}
+    out = {job: df for job, (_, df) in job_outputs(src, needed).items()}
     refs = (
         ("TicketComment", "ticket_id", "Ticket", out["migrate_ticket_comments"], out["migrate_tickets"], "id"),
         ("TicketImage", "ticket_id", "Ticket", out["migrate_ticket_images"], out["migrate_tickets"], "id"),
