@@ -83,7 +83,8 @@ def keyed_join(left: DataFrame, right: DataFrame, left_on: str, right_on: str,
 
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. For
     semi and anti joins only the left columns come out; otherwise the right
-    key column is dropped and the other right columns are appended.
+    key column is dropped and the other right columns, whose names must not
+    repeat left column names, are appended.
     Streaming left sides are joined without the hot-key pass, since a stream
     cannot be counted up front; the static right side is still size-checked.
     """
