@@ -4,6 +4,8 @@
     python -m tableshift refresh news --source DIR --target DIR
     python -m tableshift migrate-all --source DIR --target DIR
     python -m tableshift run NAME --source DIR [--out DIR]
+    python -m tableshift stream KIND --files DIR --target DIR --checkpoint DIR
+                                     [--tickets DIR] [--once]
 
 Department and account sources are read as ``departments``, ``agents``,
 ``roles`` and ``users`` from the same source folder when they are present.
@@ -16,6 +18,7 @@ import inspect
 import json
 import sys
 
+from tableshift import streaming
 from tableshift.plans import refresh, runs
 from tableshift.session import build_session
 from tableshift.sources.catalog import DOMAIN_SOURCES, SourceCatalog
@@ -23,6 +26,15 @@ from tableshift.sources.files import path_exists
 from tableshift.sources.targets import ParquetTarget
 
 DOMAINS = {d.name: d for d in refresh.DOMAINS}
+# Continuous jobs: the table their files hold, and whether they check tickets.
+STREAMS = {
+    "tickets": ("tickets", False),
+    "comments": ("ticket_comments", True),
+    "ticket-images": ("ticket_images", True),
+    "news-images": ("news_media", False),
+    "comment-dedupe": ("ticket_comments", False),
+    "comment-counts": ("ticket_comments", True),
+}
 EXTRA_SOURCES = ("departments", "agents", "roles", "users")
 
 
@@ -43,6 +55,35 @@ def _catalog(spark, folder: str) -> SourceCatalog:
     return SourceCatalog.parquet(spark, folder, [*DOMAIN_SOURCES, *present])
 
 
+def _stream(spark, args, parser) -> int:
+    table, needs_tickets = STREAMS[args.kind]
+    if needs_tickets and not args.tickets:
+        parser.error(f"{args.kind} needs --tickets")
+    schema = spark.read.parquet(args.files).schema
+    common = {"once": args.once}
+    tickets = spark.read.parquet(args.tickets) if needs_tickets else None
+    if args.kind == "tickets":
+        query = streaming.stream_tickets(spark, args.files, schema, args.target, args.checkpoint, **common)
+    elif args.kind == "comments":
+        query = streaming.stream_ticket_comments(spark, args.files, schema, tickets, args.target,
+                                                 args.checkpoint, **common)
+    elif args.kind == "ticket-images":
+        query = streaming.stream_ticket_images(spark, args.files, schema, tickets, args.target,
+                                               args.checkpoint, **common)
+    elif args.kind == "news-images":
+        query = streaming.stream_news_images(spark, args.files, schema, args.target,
+                                             args.checkpoint, **common)
+    elif args.kind == "comment-dedupe":
+        query = streaming.stream_dedupe(spark, args.files, schema, args.target, args.checkpoint,
+                                        **common)
+    else:
+        query = streaming.stream_comment_counts(spark, args.files, schema, tickets, args.target,
+                                                args.checkpoint, **common)
+    if not args.once:
+        query.awaitTermination()
+    return 0
+
+
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="tableshift")
     sub = parser.add_subparsers(dest="command", required=True)
@@ -54,6 +95,14 @@ def main(argv: list[str] | None = None) -> int:
     p_run = sub.add_parser("run", help="run one job and write its result")
     p_run.add_argument("name")
     p_run.add_argument("--out", help="Parquet folder for the result (printed when absent)")
+    p_stream = sub.add_parser("stream", help="migrate files as they arrive in a folder")
+    p_stream.add_argument("kind", choices=sorted(STREAMS))
+    p_stream.add_argument("--files", required=True, help="folder the source files arrive in")
+    p_stream.add_argument("--tickets", help="folder of the ticket table, for jobs that check it")
+    p_stream.add_argument("--target", required=True)
+    p_stream.add_argument("--checkpoint", required=True)
+    p_stream.add_argument("--once", action="store_true", help="stop when the present files are done")
+    p_stream.add_argument("--master")
     for p in (p_refresh, p_all, p_run):
         p.add_argument("--source", required=True)
         p.add_argument("--master")
@@ -76,6 +125,8 @@ def main(argv: list[str] | None = None) -> int:
             catalog, ParquetTarget(spark, args.target), domains=domains,
             with_accounts=all(n in catalog for n in refresh.ACCOUNT_SOURCES))
         print(json.dumps(counts))
+    elif args.command == "stream":
+        return _stream(spark, args, parser)
     else:
         jobs = runnable_jobs()
         if args.name not in jobs:

@@ -23,3 +23,16 @@ def test_refresh_a_domain(spark, scratch, capsys):
     printed = capsys.readouterr().out.strip().splitlines()[-1]
     assert '"EventCategory"' in printed and '"EventImage"' in printed
     assert spark.read.parquet(os.path.join(target, "Event")).count() > 0
+
+
+def test_stream_once(spark, scratch):
+    files, tickets = os.path.join(scratch, "files"), os.path.join(scratch, "tickets")
+    spark.read.parquet(os.path.join(data_dir(), "ticket_comments.parquet")).write.parquet(files)
+    spark.read.parquet(os.path.join(data_dir(), "tickets.parquet")).write.parquet(tickets)
+    target, checkpoint = os.path.join(scratch, "out"), os.path.join(scratch, "chk")
+    args = ["stream", "comments", "--files", files, "--tickets", tickets, "--target", target,
+            "--checkpoint", checkpoint, "--once"]
+    assert main(args) == 0
+    first = spark.read.parquet(target).count()
+    assert main(args) == 0
+    assert spark.read.parquet(target).count() == first > 0
