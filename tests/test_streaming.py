@@ -75,3 +75,17 @@ def test_stream_news_images(spark, scratch):
     _write_batches(media, src, 3)
     streaming.stream_news_images(spark, src, media.schema, out, chk, files_per_batch=2)
     assert rows(spark.read.parquet(out)) == rows(migrate_news_images(media))
+
+
+def test_ticket_stream_in_many_batches_equals_the_batch_job(spark, scratch):
+    from tableshift.plans.tickets import migrate_tickets
+    from tests.support import data_dir
+
+    tickets = spark.read.parquet(os.path.join(data_dir(), "tickets.parquet"))
+    src, out, chk = (os.path.join(scratch, p) for p in ("src", "out", "chk"))
+    _write_batches(tickets, src, 5)
+    streaming.stream_tickets(spark, src, tickets.schema, out, chk, files_per_batch=2)
+    streaming.stream_tickets(spark, src, tickets.schema, out, chk, files_per_batch=2)
+    got = spark.read.parquet(out)
+    assert rows(got) == rows(migrate_tickets(tickets))
+    assert got.count() == got.select("id").distinct().count()
