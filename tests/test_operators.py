@@ -203,3 +203,16 @@ def test_duplicate_profile_matches_brute_force(spark, data):
     conflicting = {i for i in ids if len({r for r in distinct if r[0] == i}) >= 2}
     assert (got.rows, got.distinct_rows, got.distinct_ids, got.conflicting_ids) == (
         len(data), len(distinct), len(ids), len(conflicting))
+
+
+@settings(max_examples=6, deadline=None)
+@given(st.lists(st.integers(0, 30), min_size=1, max_size=80),
+       st.integers(1, 5), st.integers(1, 4), st.integers(1, 5))
+def test_distributed_numbering_matches_brute_force(spark, ids, chunk_rows, ranges, splits):
+    # Rows sharing an id are copies, as the operator requires.
+    df = spark.createDataFrame([(i, f"v{i}") for i in ids], "id bigint, v string").repartition(splits)
+    out = sequence_number(df, "seq", "id", single_task_max_rows=0, chunk_rows=chunk_rows,
+                          ranges=ranges)
+    got = sorted((r.seq, r.id, r.v) for r in out.collect())
+    expected = [(n + 1, i, f"v{i}") for n, i in enumerate(sorted(ids))]
+    assert got == expected
