@@ -156,3 +156,25 @@ def test_staging_keeps_rows_and_schemas(spark, scratch):
         assert staged.schema == src[n].schema
         assert dict(staged.dtypes)["created_at"] == "timestamp_ntz"
         assert staged.exceptAll(src[n]).count() == 0 and src[n].exceptAll(staged).count() == 0
+
+
+def test_merge_without_deletes_keeps_missing_keys(spark, scratch):
+    target = ParquetTarget(spark, scratch)
+    table = TargetTable("Ticket", keep_ids=True)
+    merge_by_key(target, table, spark.createDataFrame([(1, "a"), (2, "b")], "id bigint, name string"))
+    new = spark.createDataFrame([(2, "B"), (3, "c")], "id bigint, name string")
+    assert merge_by_key(target, table, new, delete_missing=False) == {
+        "inserted": 1, "updated": 1, "deleted": 0, "unchanged": 0}
+    assert rows(target.read("Ticket")) == Counter({(1, "a"): 1, (2, "B"): 1, (3, "c"): 1})
+
+
+def test_shared_sources_are_kept_for_the_run_and_released(spark):
+    from tableshift.plans import runs
+    from tests.support import data_dir
+
+    src = runs.sources(spark, data_dir())
+    src.share(["tickets"])
+    assert src["tickets"].storageLevel.useDisk and src["tickets"].is_cached
+    assert src["tickets"].count() == src["tickets"].count()
+    src.release()
+    assert not src["tickets"].is_cached
