@@ -184,6 +184,12 @@ class JdbcTarget:
         out = df.drop(table.key) if table.generates_keys and table.key in df.columns else df
         jdbc_append(out, self.conn, table.name, self.batch_size)
 
+    def _write_staging(self, frame: DataFrame, staging: str) -> None:
+        """Write a staging table from every task in parallel."""
+        (frame.write.format("jdbc").mode("overwrite")
+              .options(**self.conn.options(dbtable=self.conn.quote(staging),
+                                           batchsize=self.batch_size)).save())
+
     def _execute(self, statements: Sequence[str]) -> None:
         jvm = self.spark.sparkContext._jvm
         props = jvm.java.util.Properties()
@@ -216,9 +222,7 @@ class JdbcTarget:
                 if load.table.generates_keys and load.table.key in frame.columns:
                     frame = frame.drop(load.table.key)
                 staging = f"{load.table.name}__staging_{run}"
-                (frame.write.format("jdbc").mode("overwrite")
-                      .options(**self.conn.options(dbtable=self.conn.quote(staging),
-                                                   batchsize=self.batch_size)).save())
+                self._write_staging(frame, staging)
                 staged.append((load.table, staging, frame.columns))
             self._execute(refresh_statements(self.conn, staged, clear_first))
             return self.row_counts(load.table.name for load in loads)

@@ -44,3 +44,51 @@ def test_open_tickets_query_filters_in_the_source():
     from tableshift.plans.tickets import open_tickets_sql
     conn = JdbcConnection("jdbc:postgresql://db", dialect="postgresql")
     assert open_tickets_sql(conn.quote, "Ticket") == 'SELECT * FROM "Ticket" WHERE "status" <> \'Cerrado\''
+
+
+class RecordingTarget:
+    """Wraps the JDBC target so that writes and statements are recorded
+    instead of reaching a database."""
+
+    @staticmethod
+    def make(spark, fail_on=None):
+        from tableshift.sources.jdbc import JdbcTarget
+
+        class Recording(JdbcTarget):
+            def __init__(self):
+                super().__init__(spark, JdbcConnection("jdbc:x", dialect="sqlserver"))
+                self.log = []
+
+            def _write_staging(self, frame, staging):
+                frame.write.format("noop").mode("overwrite").save()
+                self.log.append(("stage", staging.split("__")[0], tuple(frame.columns)))
+
+            def _execute(self, statements):
+                self.log.extend(("sql", s) for s in statements)
+
+            def row_count(self, name):
+                return 0
+
+        return Recording()
+
+
+def test_jdbc_refresh_stages_everything_before_any_statement(spark):
+    import pytest
+    from pyspark.sql import functions as F
+
+    from tableshift.sources.targets import Load
+
+    ok = spark.createDataFrame([(1, "a")], "id bigint, name string")
+    target = RecordingTarget.make(spark)
+    target.refresh([Load(C.TICKET, ok), Load(C.TICKET_COMMENT, ok)])
+    kinds = [entry[0] for entry in target.log]
+    assert kinds[:2] == ["stage", "stage"] and set(kinds[2:]) == {"sql"}
+    assert ("stage", "TicketComment", ("name",)) in target.log
+    assert target.log[-1][1].startswith("DROP TABLE [TicketComment__staging_")
+
+    failing = RecordingTarget.make(spark)
+    bad = ok.select("id", F.raise_error(F.lit("bad row")).cast("string").alias("name"))
+    with pytest.raises(Exception):
+        failing.refresh([Load(C.TICKET, ok), Load(C.TICKET_COMMENT, bad)])
+    statements = [entry[1] for entry in failing.log if entry[0] == "sql"]
+    assert len(statements) == 1 and statements[0].startswith("DROP TABLE [Ticket__staging_")
