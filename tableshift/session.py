@@ -7,7 +7,6 @@ folder the cluster names in ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -53,12 +52,14 @@ def run_folder(spark: SparkSession, purpose: str) -> str:
 
 def build_session(app_name: str = "tableshift", master: str | None = None,
                   shuffle_partitions: int | None = None,
-                  driver_memory: str | None = None) -> SparkSession:
+                  driver_memory: str | None = None,
+                  checkpoint_dir: str | None = None) -> SparkSession:
     """A session with the settings the jobs are tuned for.
 
     Adaptive execution re-plans joins and coalesces partitions at run time,
     and its skew handling splits oversized shuffle partitions. The web UI is
-    off: jobs are meant to run unattended.
+    off: jobs are meant to run unattended. ``checkpoint_dir`` names the
+    shared folder when the cluster does not set ``spark.checkpoint.dir``.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -74,7 +75,6 @@ def build_session(app_name: str = "tableshift", master: str | None = None,
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     if driver_memory:
         builder = builder.config("spark.driver.memory", driver_memory)
-    checkpoint = os.environ.get("TABLESHIFT_CHECKPOINT_DIR")
-    if checkpoint:
-        builder = builder.config(CHECKPOINT_DIR_KEY, checkpoint)
+    if checkpoint_dir:
+        builder = builder.config(CHECKPOINT_DIR_KEY, checkpoint_dir)
     return builder.getOrCreate()
