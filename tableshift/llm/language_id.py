@@ -30,7 +30,7 @@ EPOCHS = 12
 PIECE_BYTES = 128
 UNITS = 6
 # Documents whose best language is less likely than this are rejected.
-MIN_SCORE = 0.4
+MIN_SCORE = 0.3
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
