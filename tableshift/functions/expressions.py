@@ -18,7 +18,7 @@ ColumnOrName = Column | str
 
 # Text that a lenient integer cast accepts: optional outer spaces, an optional
 # sign, digits, and an optional fractional part that is truncated away.
-LENIENT_INT_PATTERN = r"^ *([+-]?[0-9]+)([.][0-9]*)? *$"
+LENIENT_INT_PATTERN = r"^ *([+-]?[0-9]+)([.][0-9]*)? *\z"
 
 
 def _col(c: ColumnOrName) -> Column:

@@ -26,7 +26,8 @@ def dedupe_by_key(df: DataFrame, keys: str | Sequence[str],
     """
     keys, order = _names(keys), _names(order_by)
     cols = df.columns
-    ordering = F.struct(*[F.col(c) for c in order]) if len(order) > 1 else F.col(order[0])
+    # A struct is never NULL itself, so rows with NULL order values count too (first).
+    ordering = F.struct(*[F.col(c) for c in order])
     best = F.min_by(F.struct(*[F.col(c) for c in cols]), ordering).alias("_row")
     return df.groupBy(*keys).agg(best).select("_row.*")
 

@@ -1,132 +1,44 @@
 """Gap-free sequence numbers over a whole table, without a global window.
 
-A window with no partition key sorts every row in one task. Instead:
-
-1. Copies per ordering key are counted (a map-side partial step, so a
-   heavily repeated key costs one row per task). This small (key, count)
-   table is checkpointed, which fixes it and cuts the lineage for the
-   passes below.
-2. Distinct keys are cut into ranges at approximate quantiles. Each range's
-   row total is a tiny table; its running sum gives each range's first
-   number. Inside a range, a windowed running sum gives each key's first
-   number. Ranges are balanced because keys are distinct at this point.
-3. The rows, grouped by key in the final job, take their key's first number
-   and are expanded back into their copies, numbered consecutively. Keys
-   with more copies than ``chunk_rows`` are first split into chunks that are
-   spread over tasks, so a hot key never expands inside one task.
-
-The input is read twice (once for the counts, once in the final job), so it
-must be deterministic, as a table or any plan over tables is.
-
-Inputs up to ``tableshift.numbering.singleTaskMaxRows`` rows (a proven bound,
-checked with a capped count) are numbered with one plain window instead.
+A window with no partition key sorts every row in one task. Instead, rows are
+range-partitioned and sorted, and a number is the count of rows in the ranges
+before plus the row's place in its own. Ranges are cut by the ordering key,
+then by a hash of the row and its place in the input, so a key that holds a
+large share of the table is spread over several ranges.
+
+The sorted rows are checkpointed: the numbers need ranges that stay as they
+are, whatever executors are lost later.
 """
 
 from __future__ import annotations
 
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tableshift.operators.joins import broadcast_max_rows
-from tableshift.session import setting, shared_dir
+from tableshift.session import shared_dir
 
-SINGLE_TASK_MAX_ROWS_KEY = "tableshift.numbering.singleTaskMaxRows"
-DEFAULT_SINGLE_TASK_MAX_ROWS = 50_000
-DEFAULT_CHUNK_ROWS = 100_000
-ROWS_PER_RANGE = 1_000_000
-MAX_RANGES = 65_536
+# monotonically_increasing_id() holds the partition above these bits.
+_PLACE_BITS = 33
 
 
-def sequence_number(df: DataFrame, name: str, order_by: str, *,
-                    single_task_max_rows: int | None = None,
-                    chunk_rows: int = DEFAULT_CHUNK_ROWS,
-                    ranges: int | None = None) -> DataFrame:
+def sequence_number(df: DataFrame, name: str, order_by: str) -> DataFrame:
     """Add ``name`` numbering all rows 1..N in ascending ``order_by``.
 
-    ``order_by`` is a numeric column. Rows that share its value must be
-    exact copies (a unique id, or a table whose repeated rows are copies);
-    copies get consecutive numbers, so the result does not depend on how the
-    input is split. NULL keys sort first.
+    NULL keys sort first. Every row keeps its own values; rows that share a key
+    are ordered by a hash of their content, so the numbers do not depend on how
+    the input is split.
     """
-    spark = df.sparkSession
-    limit = single_task_max_rows
-    if limit is None:
-        limit = int(setting(spark, SINGLE_TASK_MAX_ROWS_KEY, DEFAULT_SINGLE_TASK_MAX_ROWS))
-    if limit > 0 and df.limit(limit + 1).count() <= limit:
-        w = Window.orderBy(F.col(order_by).asc_nulls_first())
-        return df.withColumn(name, F.row_number().over(w).cast("bigint"))
-    return _distributed_sequence(df, name, order_by, chunk_rows, ranges)
-
-
-def _distributed_sequence(df: DataFrame, name: str, key: str, chunk_rows: int,
-                          ranges: int | None) -> DataFrame:
-    spark = df.sparkSession
-    shared_dir(spark)
-    cols = df.columns
-    others = [c for c in cols if c != key]
-    counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("_copies")).checkpoint(eager=True)
-    grouped = df.groupBy(key).agg(F.count(F.lit(1)).alias("_copies"),
-                                  *[F.any_value(c, True).alias(c) for c in others])
-
-    stats = counts.agg(F.count(F.lit(1)).alias("keys"), F.max("_copies").alias("most")).first()
-    n_keys, most = stats["keys"] or 0, stats["most"] or 0
-    if n_keys == 0:
-        return df.withColumn(name, F.lit(None).cast("bigint"))
-    n_ranges = ranges or max(1, min(MAX_RANGES, n_keys // ROWS_PER_RANGE + 1))
-
-    # Range id per key: a NULL key forms range -1, others follow the quantiles.
-    with_range = counts.withColumn("_k", F.coalesce(F.col(key).cast("double"), F.lit(0.0)))
-    if n_ranges > 1:
-        probs = [i / n_ranges for i in range(1, n_ranges)]
-        cuts = sorted(set(with_range.where(F.col(key).isNotNull())
-                                     .approxQuantile("_k", probs, 1.0 / (4 * n_ranges))))
-        splits = [float("-inf"), *cuts, float("inf")]
-        bucketizer = Bucketizer(splits=splits, inputCol="_k", outputCol="_range",
-                                handleInvalid="keep")
-        with_range = bucketizer.transform(with_range)
-        with_range = with_range.withColumn(
-            "_range", F.when(F.col(key).isNull(), F.lit(-1)).otherwise(F.col("_range").cast("int")))
-    else:
-        with_range = with_range.withColumn("_range", F.lit(0))
-
-    # First number of every range: a running sum over at most MAX_RANGES + 1 totals.
-    in_range = Window.partitionBy("_range").orderBy(F.col(key).asc_nulls_first()).rowsBetween(
-        Window.unboundedPreceding, -1)
-    starts = with_range.withColumn("_before", F.coalesce(F.sum("_copies").over(in_range), F.lit(0)))
-    if n_ranges > 1:
-        totals = with_range.groupBy("_range").agg(F.sum("_copies").alias("_total"))
-        offsets = totals.withColumn(
-            "_offset",
-            F.coalesce(F.sum("_total").over(
-                Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-        starts = starts.join(F.broadcast(offsets.select("_range", "_offset")), "_range")
-    else:
-        starts = starts.withColumn("_offset", F.lit(0).cast("bigint"))
-    starts = starts.select(F.col(key).alias("_key"),
-                           (F.col("_offset") + F.col("_before") + 1).alias("_start"))
-
-    # One start per key: broadcast it only when the number of keys is known
-    # to be small; otherwise both sides are shuffled on the key.
-    if n_keys <= broadcast_max_rows(df):
-        starts = F.broadcast(starts)
-    else:
-        grouped = grouped.hint("merge")
-    numbered = grouped.join(starts, grouped[key].eqNullSafe(starts["_key"])).drop("_key")
-    zero = F.lit(0).cast("bigint")
-    small = numbered.where(F.col("_copies") <= chunk_rows)
-    parts = [small.withColumn("_i", F.explode(F.sequence(zero, F.col("_copies") - 1)))]
-    if most > chunk_rows:
-        big = numbered.where(F.col("_copies") > chunk_rows)
-        chunked = (big
-                   .withColumn("_chunk", F.explode(F.sequence(
-                       zero, F.ceil(F.col("_copies") / chunk_rows).cast("bigint") - 1)))
-                   .repartition(F.col(key), F.col("_chunk")))
-        size = F.least(F.lit(chunk_rows).cast("bigint"),
-                       F.col("_copies") - F.col("_chunk") * chunk_rows)
-        parts.append(chunked
-                     .withColumn("_j", F.explode(F.sequence(zero, size - 1)))
-                     .withColumn("_i", F.col("_chunk") * chunk_rows + F.col("_j"))
-                     .drop("_chunk", "_j"))
-    out = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
-    return out.select(*cols, (F.col("_start") + F.col("_i")).cast("bigint").alias(name))
+    shared_dir(df.sparkSession)
+    order = [F.col(order_by).asc_nulls_first(), F.col("_content"), F.col("_place")]
+    placed = df.withColumn("_content", F.xxhash64(
+        *df.columns, *[F.col(c).isNull() for c in df.columns])).withColumn("_place", F.monotonically_increasing_id())
+    ranged = (placed.repartitionByRange(*order).sortWithinPartitions(*order).drop("_content", "_place")
+                    .withColumn("_at", F.monotonically_increasing_id()).checkpoint())
+    part = F.shiftright("_at", _PLACE_BITS)
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    # One row per partition.
+    starts = (ranged.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_rows"))
+                    .select("_part", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_start")))
+    place = F.col("_at").bitwiseAND(F.lit((1 << _PLACE_BITS) - 1))
+    return (ranged.withColumn("_part", part).join(F.broadcast(starts), "_part")
+                  .select(*df.columns, (F.col("_start") + place + 1).cast("bigint").alias(name)))

@@ -68,23 +68,24 @@ def key_shares(child: DataFrame, foreign_key: str, min_share: float) -> DataFram
 def column_profile(df: DataFrame, lg_k: int = 14) -> DataFrame:
     """Per column: exact ``rows`` and ``null_rows``, approximate distinct count.
 
-    Rows are unpivoted into (column, value) pairs inside each task and
-    aggregated per column name, with a partial step before the shuffle, so
-    the whole table is profiled in one pass and each column keeps a single
-    HyperLogLog sketch of ``2**lg_k`` buckets (about 0.8% relative error at
-    the default, exact for small counts). Each value enters the sketch as its
-    64-bit hash, so columns of any type share one pair layout and no value is
-    converted to text.
+    One aggregate over the whole table: every task reduces its rows to one
+    HyperLogLog sketch of ``2**lg_k`` buckets per column (about 0.8% relative
+    error at the default, exact for small counts) before anything is
+    shuffled. Each value enters its sketch as a 64-bit hash, so columns of any
+    type are treated alike. An empty table gives its columns with zeros.
     """
-    pairs = F.array(*[F.struct(F.lit(c).alias("column_name"),
-                               F.when(F.col(c).isNotNull(), F.xxhash64(F.col(c))).alias("value"))
-                      for c in df.columns])
-    unpivoted = df.select(F.inline(pairs))
-    return unpivoted.groupBy("column_name").agg(
-        F.count(F.lit(1)).cast("bigint").alias("rows"),
-        F.count_if(F.col("value").isNull()).cast("bigint").alias("null_rows"),
-        F.hll_sketch_estimate(F.hll_sketch_agg("value", lg_k)).cast("double")
-         .alias("approx_distinct"))
+    def value(c):
+        return F.when(F.col(c).isNotNull(), F.xxhash64(F.col(c)))
+
+    measured = df.agg(F.count(F.lit(1)).alias("rows"), *[F.struct(
+        F.count_if(F.col(c).isNull()).alias("null_rows"),
+        F.hll_sketch_estimate(F.hll_sketch_agg(value(c), lg_k)).alias("distinct")).alias(f"_{i}")
+        for i, c in enumerate(df.columns)])
+    columns = [F.struct(F.lit(c).alias("column_name"), F.col("rows").cast("bigint").alias("rows"),
+                        F.col(f"_{i}.null_rows").cast("bigint").alias("null_rows"),
+                        F.coalesce(F.col(f"_{i}.distinct"), F.lit(0)).cast("double").alias("approx_distinct"))
+               for i, c in enumerate(df.columns)]
+    return measured.select(F.inline(F.array(*columns)))
 
 
 def duplicate_profile(df: DataFrame, key: str = "id") -> DataFrame:

@@ -25,7 +25,10 @@ from tableshift.sources.targets import Load, ParquetTarget, TargetTable, with_ge
 
 
 def _row_hash(df: DataFrame, key: str) -> F.Column:
-    return F.xxhash64(*[F.col(c) for c in df.columns if c != key])
+    """Hash of a row's values. Hashing skips NULLs, so their places are hashed
+    too: a value that moves to another column is a change."""
+    others = [F.col(c) for c in df.columns if c != key]
+    return F.xxhash64(*others, *[c.isNull() for c in others])
 
 
 def merge_by_key(target: ParquetTarget, table: TargetTable, rows: DataFrame, key: str = "id",
@@ -63,12 +66,11 @@ def merge_by_key(target: ParquetTarget, table: TargetTable, rows: DataFrame, key
 
     merged = rows if delete_missing else rows.unionByName(
         current.join(rows.select(key), key, "left_anti"))
+    # If replacing the table fails, the staged rows stay: they may be the only copy.
     staging = run_folder(spark, "merge")
-    try:
-        merged.write.parquet(staging)
-        spark.read.parquet(staging).write.mode("overwrite").parquet(target.path(table.name))
-    finally:
-        remove_own_folder(spark, staging)
+    merged.write.parquet(staging)
+    spark.read.parquet(staging).write.mode("overwrite").parquet(target.path(table.name))
+    remove_own_folder(spark, staging)
     return diff
 
 
@@ -112,9 +114,9 @@ class HighWaterAppend:
 
     def _write(self, rows: DataFrame, mark: int) -> None:
         first_key = self.target.next_key(self.table)
-        out = with_generated_keys(self.table, rows, first_key).withColumn(self.PARTITION, F.lit(mark))
-        (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-            .partitionBy(self.PARTITION).parquet(self.target.path(self.table.name)))
+        out = with_generated_keys(self.table, rows, first_key)
+        # A load without rows still leaves a file that names the columns.
+        out.write.mode("overwrite").parquet(f"{self.target.path(self.table.name)}/{self.PARTITION}={mark}")
         marker = f"{self._marks_folder}/mark-{mark}"
         # A marker left by an earlier attempt at the same load already says so.
         if not path_exists(self.spark, marker):

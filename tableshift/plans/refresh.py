@@ -237,7 +237,7 @@ def migrate_everything(sources, target, as_of=None,
         needed += list(ACCOUNT_SOURCES)
     check_sources(sources, dict.fromkeys(needed))
     shared = [name for name in dict.fromkeys(needed) if needed.count(name) > 1]
-    shared += [name for name in ("tickets", "news", "agenda_events") if name in needed]
+    shared += [name for name in ("tickets", "news", "news_categories", "agenda_events") if name in needed]
     share = getattr(sources, "share", None)
     if share is not None:
         share(dict.fromkeys(shared))

@@ -59,7 +59,7 @@ class Split:
 
 def _bounds(spark: SparkSession, conn: JdbcConnection, relation: str, column: str) -> tuple:
     q = conn.quote(column)
-    probe = f"(SELECT MIN({q}) AS lo, MAX({q}) AS hi FROM {relation} b) bounds"
+    probe = f"(SELECT MIN({q}) AS lo, MAX({q}) AS hi FROM {relation}) bounds"
     row = spark.read.format("jdbc").options(**conn.options(dbtable=probe)).load().first()
     return row[0], row[1]
 
@@ -222,10 +222,10 @@ class JdbcTarget:
                 if load.table.generates_keys and load.table.key in frame.columns:
                     frame = frame.drop(load.table.key)
                 staging = f"{load.table.name}__staging_{run}"
-                self._write_staging(frame, staging)
                 staged.append((load.table, staging, frame.columns))
+                self._write_staging(frame, staging)
             self._execute(refresh_statements(self.conn, staged, clear_first))
             return self.row_counts(load.table.name for load in loads)
         finally:
             if staged:
-                self._execute([f"DROP TABLE {self.conn.quote(s)}" for _, s, _ in staged])
+                self._execute([f"DROP TABLE IF EXISTS {self.conn.quote(s)}" for _, s, _ in staged])

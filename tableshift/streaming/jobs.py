@@ -121,9 +121,8 @@ def stream_comment_counts(spark, source_path, schema, tickets: DataFrame, target
                    F.max("created_at").alias("last_comment_at")))
 
     def write_changes(batch: DataFrame, batch_id: int) -> None:
-        (batch.withColumn(BATCH_COLUMN, F.lit(batch_id))
-              .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-              .partitionBy(BATCH_COLUMN).parquet(target_path))
+        # A batch without rows still leaves a file that names the columns.
+        batch.write.mode("overwrite").parquet(f"{target_path}/{BATCH_COLUMN}={batch_id}")
 
     writer = counts.writeStream.outputMode("update").foreachBatch(write_changes)
     query = _run(writer, checkpoint, once)

@@ -116,22 +116,35 @@ def _numbered_ok(out, n):
     assert [i for _, i in got] == sorted(i for _, i in got)
 
 
-def test_sequence_number_both_paths_with_copies(spark):
-    # Copies of one id, NULL-free, including a hot id that needs chunking.
-    data = [(i, f"n{i}") for i in range(50)] + [(7, "n7")] * 30 + [(49, "n49")] * 3
+def test_sequence_number_keeps_every_row(spark):
+    # One id holds a third of the rows; ids are NULL or shared by different rows too.
+    data = ([(i, f"n{i}") for i in range(50)] + [(7, "n7")] * 40 + [(1, "a"), (1, "b"), (1, None)]
+            + [(None, "x"), (None, None)])
     df = spark.createDataFrame(data, "id bigint, note string").repartition(4)
-    n = len(data)
-    _numbered_ok(sequence_number(df, "seq", "id"), n)
-    out = sequence_number(df, "seq", "id", single_task_max_rows=0, chunk_rows=4, ranges=3)
-    _numbered_ok(out, n)
+    out = sequence_number(df, "seq", "id")
+    got = sorted(out.collect(), key=lambda r: r.seq)
+    assert [r.seq for r in got] == list(range(1, len(data) + 1))
+    assert [r.id for r in got] == sorted((i for i, _ in data), key=lambda i: (i is not None, i))
     assert rows(out.drop("seq")) == rows(df)
 
 
 def test_sequence_number_does_not_depend_on_splits(spark):
-    df = spark.range(0, 500).select((F.col("id") * 7 % 500).alias("id"), F.lit("x").alias("v"))
-    a = sequence_number(df.repartition(3), "seq", "id", single_task_max_rows=0, ranges=4)
-    b = sequence_number(df.repartition(7), "seq", "id", single_task_max_rows=0, ranges=2)
-    assert rows(a) == rows(b)
+    df = spark.range(0, 500).select((F.col("id") * 7 % 50).alias("id"), F.col("id").alias("v"))
+    assert rows(sequence_number(df.repartition(3), "seq", "id")) == rows(sequence_number(df.repartition(7), "seq", "id"))
+
+
+def test_sequence_number_of_an_empty_table(spark):
+    assert sequence_number(spark.range(0), "seq", "id").collect() == []
+
+
+def test_dedupe_keeps_rows_without_order_values(spark):
+    df = spark.createDataFrame([(1, None, "a"), (2, None, "b"), (2, 5, "c")], "k int, at int, v string")
+    assert rows(dedupe_by_key(df, "k", "at")) == Counter({(1, None, "a"): 1, (2, None, "b"): 1})
+
+
+def test_column_profile_of_an_empty_table(spark):
+    got = column_profile(spark.createDataFrame([], "id bigint, v string"))
+    assert rows(got) == Counter({("id", 0, 0, 0.0): 1, ("v", 0, 0, 0.0): 1})
 
 
 def test_preview_rows(spark):
@@ -203,16 +216,3 @@ def test_duplicate_profile_matches_brute_force(spark, data):
     conflicting = {i for i in ids if len({r for r in distinct if r[0] == i}) >= 2}
     assert (got.rows, got.distinct_rows, got.distinct_ids, got.conflicting_ids) == (
         len(data), len(distinct), len(ids), len(conflicting))
-
-
-@settings(max_examples=6, deadline=None)
-@given(st.lists(st.integers(0, 30), min_size=1, max_size=80),
-       st.integers(1, 5), st.integers(1, 4), st.integers(1, 5))
-def test_distributed_numbering_matches_brute_force(spark, ids, chunk_rows, ranges, splits):
-    # Rows sharing an id are copies, as the operator requires.
-    df = spark.createDataFrame([(i, f"v{i}") for i in ids], "id bigint, v string").repartition(splits)
-    out = sequence_number(df, "seq", "id", single_task_max_rows=0, chunk_rows=chunk_rows,
-                          ranges=ranges)
-    got = sorted((r.seq, r.id, r.v) for r in out.collect())
-    expected = [(n + 1, i, f"v{i}") for n, i in enumerate(sorted(ids))]
-    assert got == expected
