@@ -84,7 +84,7 @@ def test_jdbc_refresh_stages_everything_before_any_statement(spark):
     kinds = [entry[0] for entry in target.log]
     assert kinds[:2] == ["stage", "stage"] and set(kinds[2:]) == {"sql"}
     assert ("stage", "TicketComment", ("name",)) in target.log
-    assert target.log[-1][1].startswith("DROP TABLE [TicketComment__staging_")
+    assert target.log[-1][1].startswith("DROP TABLE IF EXISTS [TicketComment__staging_")
 
     failing = RecordingTarget.make(spark)
     bad = ok.select("id", F.raise_error(F.lit("bad row")).cast("string").alias("name"))
