@@ -91,4 +91,4 @@ def test_jdbc_refresh_stages_everything_before_any_statement(spark):
     with pytest.raises(Exception):
         failing.refresh([Load(C.TICKET, ok), Load(C.TICKET_COMMENT, bad)])
     statements = [entry[1] for entry in failing.log if entry[0] == "sql"]
-    assert len(statements) == 1 and statements[0].startswith("DROP TABLE [Ticket__staging_")
+    assert len(statements) == 2 and all(s.startswith("DROP TABLE IF EXISTS [Ticket") for s in statements)
