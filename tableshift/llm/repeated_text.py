@@ -39,8 +39,10 @@ from tableshift.session import shared_dir
 
 THRESHOLD = 100
 DIGIT = 40
-# Corpus bytes whose hashes one bucket takes: about 60 MB of them.
-BUCKET_BYTES = 1 << 26
+# Corpus bytes whose hashes one bucket takes: about 16 MB of them.
+BUCKET_BYTES = 1 << 24
+# So many spans, of 16 bytes each, are sent to all tasks at most (64 MB).
+SENT_SPANS = 4_000_000
 
 _RUN = np.dtype([("key", "u8"), ("whole", "u8"), ("doc", "i8"), ("start", "i4"), ("count", "i4")])
 _PACKED = "bucket bigint, field string, packed binary"
@@ -107,7 +109,8 @@ def _packed(runs: np.ndarray, buckets: int) -> Iterator[tuple[int, str, bytes]]:
     for i, (a, b) in enumerate(zip(np.r_[0, ends], ends)):
         if a < b:
             part = runs[a:b][np.lexsort((runs["start"][a:b], runs["doc"][a:b]))]
-            part["doc"] = np.diff(part["doc"], prepend=0)
+            for name in ("doc", "start"):  # small differences compress well
+                part[name] = np.diff(part[name], prepend=part[name].dtype.type(0))
             yield i, "runs", b"".join(part[name].tobytes() for name in _RUN.names)
 
 
@@ -119,7 +122,8 @@ def _unpacked(blocks: list[bytes]) -> np.ndarray:
             size = _RUN[name].itemsize * len(part)
             part[name] = np.frombuffer(block[at:at + size], _RUN[name])
             at += size
-        part["doc"] = np.cumsum(part["doc"])
+        for name in ("doc", "start"):
+            part[name] = np.cumsum(part[name], dtype=part[name].dtype)
         parts.append(part)
     return np.concatenate(parts) if parts else np.zeros(0, _RUN)
 
@@ -173,7 +177,7 @@ def _with_text(texts: DataFrame, spans: DataFrame) -> DataFrame:
     by_doc = spans.groupBy("doc_id").agg(F.collect_list("start").alias("starts"),
                                          F.collect_list("count").alias("counts"),
                                          F.collect_list("key").alias("keys"))
-    return texts.join(F.broadcast(by_doc) if spans.count() <= SENT_ROWS else by_doc, "doc_id")
+    return texts.join(F.broadcast(by_doc) if spans.count() <= SENT_SPANS else by_doc, "doc_id")
 
 
 def _lists(batch: pa.RecordBatch, row: int) -> tuple[np.ndarray, ...]:
