@@ -78,6 +78,6 @@ def page_archives(spark: SparkSession, folder: str) -> DataFrame:
     target = run_folder(spark, "archives")
     try:
         warc.write_archives(table(spark, folder, "pages"), target)
-        return warc.read_archives(spark, target).drop("payload").checkpoint()
+        return warc.read_archives(spark, target, payloads=False).drop("payload").checkpoint()
     finally:
         remove_own_folder(spark, target)

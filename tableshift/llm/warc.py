@@ -128,7 +128,8 @@ def write_archives(pages: DataFrame, folder: str, file_bytes: int = FILE_BYTES,
         out, name, number, records, size, files = None, "", 0, 0, 0, []
         known: tuple = (None, {})
         for batch in batches:
-            for page_id, kind, url, payload, refers_to in zip(*(c.to_pylist() for c in batch.columns)):
+            for row in range(len(batch)):
+                page_id, kind, url, payload, refers_to = (column[row].as_py() for column in batch.columns)
                 if kind == 0:
                     known = (page_id, known[1] if known[0] == page_id else {})
                     known[1][url] = refers_to
@@ -166,10 +167,11 @@ def write_archives(pages: DataFrame, folder: str, file_bytes: int = FILE_BYTES,
     return pages.sparkSession.read.parquet(f"{folder}/manifest")
 
 
-def read_archives(spark: SparkSession, folder: str) -> DataFrame:
+def read_archives(spark: SparkSession, folder: str, payloads: bool = True) -> DataFrame:
     """All records of the archives in a folder's manifest: page_id, url,
     payload_bytes, payload_digest, record_type (response or revisit), refers_to
-    (the page a revisit points to) and payload (null for revisits)."""
+    (the page a revisit points to) and payload (null for revisits, and for all records without
+    ``payloads``; every record is read and checked either way)."""
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, _ = fs.FileSystem.from_uri(folder)
         schema = pa.schema([("page_id", pa.int64()), ("url", pa.string()), ("payload_bytes", pa.int64()),
@@ -180,6 +182,8 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
                 rows, size = [], 0
                 with store.open_input_stream(file, compression=None) as stream:
                     for record in read_records(stream):
+                        if not payloads:
+                            record["payload"] = None
                         rows.append(record)
                         size += len(record["payload"] or b"") + 200
                         if size > 1 << 22:
@@ -188,4 +192,4 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
                 yield pa.RecordBatch.from_pylist(rows, schema)
 
     files = spark.read.parquet(f"{folder}/manifest").select("file")
-    return files.repartition("file").mapInArrow(read, _RECORDS)
+    return files.repartition(max(1, files.count())).mapInArrow(read, _RECORDS)
