@@ -13,12 +13,10 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tableshift.session import run_folder
 from tableshift.sources.files import (
     list_names,
     path_exists,
     read_text,
-    remove_own_folder,
     write_text,
 )
 from tableshift.sources.targets import Load, ParquetTarget, TargetTable, with_generated_keys
@@ -41,10 +39,9 @@ def merge_by_key(target: ParquetTarget, table: TargetTable, rows: DataFrame, key
     nothing. Returns the counts of inserted, updated, deleted and unchanged
     keys.
 
-    The new content is staged before it replaces the table, because a
-    Parquet folder cannot be rewritten while it is being read.
+    The new content is complete before it replaces the old, so a stopped merge
+    leaves the table as it was.
     """
-    spark = rows.sparkSession
     if not target.exists(table.name):
         target.refresh([Load(table, rows)])
         n = target.row_count(table.name)
@@ -66,11 +63,7 @@ def merge_by_key(target: ParquetTarget, table: TargetTable, rows: DataFrame, key
 
     merged = rows if delete_missing else rows.unionByName(
         current.join(rows.select(key), key, "left_anti"))
-    # If replacing the table fails, the staged rows stay: they may be the only copy.
-    staging = run_folder(spark, "merge")
-    merged.write.parquet(staging)
-    spark.read.parquet(staging).write.mode("overwrite").parquet(target.path(table.name))
-    remove_own_folder(spark, staging)
+    target.overwrite(table, merged)
     return diff
 
 

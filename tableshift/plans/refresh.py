@@ -1,10 +1,9 @@
 """Domain refreshes: replace a group of related target tables as one unit.
 
 A refresh checks its sources' columns, builds every job's DataFrame, and
-hands them to the target in load order (parents first). The target stages
-all of them before touching any table, so a failing job leaves the target
-as it was, and a rerun after any stop replaces every table whole, so it never
-duplicates rows. Each refresh returns the row count of every loaded table,
+hands them to the target in load order (parents first). The target replaces
+all of them at once or none, so a failing job or a stop leaves it as it was,
+and a rerun never duplicates rows. Each refresh returns the row count of every loaded table,
 read back from the target.
 """
 

@@ -4,24 +4,30 @@ A target table either keeps the source ids as its key (``keep_ids``), lets
 the target generate the key (``key`` set, ``keep_ids`` false: rows arrive
 without it), or has no key at all (a link table).
 
-:class:`ParquetTarget` stores one Parquet folder per table. A refresh first
-writes every new table to a private staging folder; only when all jobs have
-succeeded does it replace the target tables, parents first (a table that
-does not exist yet receives its staged folder as it is). A failing job
-therefore leaves the target as it was, and a rerun after any stop needs no
-cleanup, because every table is replaced whole.
+:class:`ParquetTarget` stores each version of a table in a folder of its own.
+A refresh writes all its tables to new folders, then one small new file names
+the folders that are current. Readers therefore see either the complete old or
+the complete new contents, wherever a run stops, and a rerun needs no cleanup.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+import json
+import uuid
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tableshift.session import run_folder
-from tableshift.sources.files import move_own_folder, path_exists, remove_own_folder
+from tableshift.sources.files import (
+    list_names,
+    move_own_folder,
+    path_exists,
+    read_text,
+    remove_own_folder,
+    write_text,
+)
 
 
 @dataclass(frozen=True)
@@ -61,14 +67,28 @@ def with_generated_keys(table: TargetTable, df: DataFrame, first_key) -> DataFra
 
 
 class ParquetTarget:
-    """A target schema stored as one Parquet folder per table under ``root``."""
+    """A target schema stored as Parquet folders under ``root``.
+
+    ``root/_current`` holds one numbered file per refresh; the last one names
+    the folder of every refreshed table. Other tables stand in ``root/<name>``.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._own: set[str] = set()
+
+    def _switches(self) -> list[str]:
+        return sorted(n for n in list_names(self.spark, f"{self.root}/_current") if n.isdigit())
+
+    def _folders(self) -> dict[str, str]:
+        """The current folder, below the root, of every refreshed table."""
+        done = self._switches()
+        return json.loads(read_text(self.spark, f"{self.root}/_current/{done[-1]}")) if done else {}
 
     def path(self, name: str) -> str:
-        return f"{self.root}/{name}"
+        """The folder that holds the table's current rows."""
+        return f"{self.root}/{self._folders().get(name, name)}"
 
     def exists(self, name: str) -> bool:
         return path_exists(self.spark, self.path(name))
@@ -92,47 +112,58 @@ class ParquetTarget:
     def append(self, table: TargetTable, df: DataFrame) -> None:
         """Append rows without clearing; a generated key continues after the
         largest key already stored."""
+        if not self.exists(table.name):
+            self.overwrite(table, df)
+            return
         out = with_generated_keys(table, df, self.next_key(table))
         out.write.mode("append").parquet(self.path(table.name))
 
     def overwrite(self, table: TargetTable, df: DataFrame) -> None:
-        """Replace a table's rows in one write (not staged)."""
-        out = with_generated_keys(table, df, 1)
-        out.write.mode("overwrite").parquet(self.path(table.name))
-
-    def clear(self, name: str) -> None:
-        """Empty a table, keeping its columns; an absent table stays absent."""
-        if self.exists(name):
-            schema = self.read(name).schema
-            self.spark.createDataFrame([], schema).write.mode("overwrite").parquet(self.path(name))
-
-    def _publish(self, name: str, staged_path: str) -> None:
-        """Replace one table with its staged content.
-
-        A table that does not exist yet simply receives the staged folder;
-        an existing one is overwritten with a copy of it.
-        """
-        if not move_own_folder(self.spark, staged_path, self.path(name)):
-            self.spark.read.parquet(staged_path).write.mode("overwrite").parquet(self.path(name))
+        """Replace a table's rows, which ``df`` may itself read."""
+        self._replace([Load(table, df)])
+
+    def _switch(self, folders: Mapping[str, str]) -> None:
+        """Make ``folders`` current, all at once: the file that names them is
+        complete before it gets its number."""
+        done = self._switches()
+        number = int(done[-1]) + 1 if done else 1
+        draft = f"{self.root}/_current/draft-{uuid.uuid4().hex}"
+        write_text(self.spark, draft, json.dumps(dict(folders)))
+        if not move_own_folder(self.spark, draft, f"{self.root}/_current/{number:012d}"):
+            raise RuntimeError(f"another run refreshed {self.root} at the same time")
+
+    def _replace(self, loads: Sequence[Load], clear: Sequence[str] = ()) -> None:
+        version = f"refresh-{uuid.uuid4().hex}"
+        new = {}
+        try:
+            for load in loads:
+                new[load.table.name] = f"{version}/{load.table.name}"
+                out = with_generated_keys(load.table, load.frame, 1)
+                out.write.parquet(f"{self.root}/{new[load.table.name]}")
+            for name in clear:
+                if name not in new and self.exists(name):
+                    new[name] = f"{version}/{name}"
+                    empty = self.spark.createDataFrame([], self.read(name).schema)
+                    empty.write.parquet(f"{self.root}/{new[name]}")
+        except BaseException:
+            remove_own_folder(self.spark, f"{self.root}/{version}")
+            raise
+        # From here on the new folders may be current, so they stay if this stops.
+        before = self._folders()
+        self._switch({**before, **new})
+        for name in new:
+            if before.get(name) in self._own:
+                remove_own_folder(self.spark, f"{self.root}/{before[name]}")
+        self._own.update(new.values())
 
     def refresh(self, loads: Sequence[Load], clear_first: Sequence[str] = ()) -> dict[str, int]:
-        """Replace the tables of ``loads`` (given parents first) as one refresh.
+        """Replace the tables of ``loads`` as one unit: all of them or none.
 
-        Every job runs and is written to staging before the target is
-        touched. ``clear_first`` names extra tables to empty without
-        reloading. Returns the row count of each loaded table, read back.
+        ``clear_first`` names extra tables to empty without reloading; absent
+        ones stay absent. Each table is written once. Replaced folders are
+        removed if this object wrote them; those of earlier runs stay for
+        their owner to remove. Returns the row count of each loaded table,
+        read back.
         """
-        staging = run_folder(self.spark, "staging")
-        try:
-            for load in loads:
-                out = with_generated_keys(load.table, load.frame, 1)
-                out.write.parquet(f"{staging}/{load.table.name}")
-            loaded = {load.table.name for load in loads}
-            for name in clear_first:
-                if name not in loaded:
-                    self.clear(name)
-            for load in loads:
-                self._publish(load.table.name, f"{staging}/{load.table.name}")
-            return self.row_counts(load.table.name for load in loads)
-        finally:
-            remove_own_folder(self.spark, staging)
+        self._replace(loads, clear_first)
+        return self.row_counts(load.table.name for load in loads)

@@ -1,6 +1,7 @@
 import os
 
 from tableshift.__main__ import main, runnable_jobs
+from tableshift.sources.targets import ParquetTarget
 from tests.support import data_dir
 
 
@@ -22,7 +23,7 @@ def test_refresh_a_domain(spark, scratch, capsys):
     assert main(["refresh", "events", "--source", data_dir(), "--target", target]) == 0
     printed = capsys.readouterr().out.strip().splitlines()[-1]
     assert '"EventCategory"' in printed and '"EventImage"' in printed
-    assert spark.read.parquet(os.path.join(target, "Event")).count() > 0
+    assert ParquetTarget(spark, target).read("Event").count() > 0
 
 
 def test_stream_once(spark, scratch):

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tableshift.plans import refresh
 from tableshift.plans.incremental import HighWaterAppend, merge_by_key
 from tableshift.sources.catalog import SourceCatalog
+from tableshift.sources.files import write_text
 from tableshift.sources.schemas import SourceSchemaError
 from tableshift.sources.targets import Load, ParquetTarget, TargetTable
 
@@ -38,30 +39,56 @@ def test_failed_job_leaves_target_unchanged(spark, scratch):
 
 
 class StopAt(ParquetTarget):
-    def __init__(self, spark, root, left):
+    """Stops before, inside or after the step that makes new folders current."""
+
+    def __init__(self, spark, root, moment):
         super().__init__(spark, root)
-        self.left = left
+        self.moment = moment
 
-    def _publish(self, name, staged):
-        if self.left == 0:
-            raise KeyboardInterrupt(name)
-        self.left -= 1
-        super()._publish(name, staged)
+    def _switch(self, folders):
+        if self.moment == "inside":
+            write_text(self.spark, f"{self.root}/_current/draft-0", '{"Parent": ')
+        if self.moment == "after":
+            super()._switch(folders)
+        raise KeyboardInterrupt(self.moment)
 
 
-@pytest.mark.parametrize("stop_after", [0, 1])
-def test_rerun_after_a_stop_equals_one_run(spark, scratch, stop_after):
+@pytest.mark.parametrize("moment", ["before", "inside", "after"])
+def test_a_stopped_refresh_leaves_all_old_or_all_new_rows(spark, scratch, moment):
     new = spark.createDataFrame([(i, f"n{i}") for i in range(20)], "id bigint, name string")
-    loads = [Load(PARENT, new), Load(CHILD, new.select("name"))]
+    old = new.limit(3)
     target = ParquetTarget(spark, scratch)
-    target.refresh([Load(PARENT, new.limit(3)), Load(CHILD, new.limit(3).select("name"))])
+    target.refresh([Load(PARENT, old), Load(CHILD, old.select("name"))])
+    loads = [Load(PARENT, new), Load(CHILD, new.select("name"))]
     with pytest.raises(KeyboardInterrupt):
-        StopAt(spark, scratch, stop_after).refresh(loads)
+        StopAt(spark, scratch, moment).refresh(loads)
+    expected = new if moment == "after" else old
+    assert rows(target.read("Parent")) == rows(expected)
+    assert rows(target.read("Child").select("name")) == rows(expected.select("name"))
     assert target.refresh(loads) == {"Parent": 20, "Child": 20}
     assert target.refresh(loads) == {"Parent": 20, "Child": 20}
     assert rows(target.read("Parent")) == rows(new)
 
 
+@pytest.mark.parametrize("moment", ["before", "inside", "after"])
+def test_a_stopped_merge_loses_no_rows(spark, scratch, moment):
+    schema = "id bigint, name string"
+    target = ParquetTarget(spark, scratch)
+    merge_by_key(target, PARENT, spark.createDataFrame([(1, "a"), (2, "b")], schema))
+    change = spark.createDataFrame([(2, "B")], schema)
+    with pytest.raises(KeyboardInterrupt):
+        merge_by_key(StopAt(spark, scratch, moment), PARENT, change, delete_missing=False)
+    assert rows(target.read("Parent")) == Counter([(1, "a"), (2, "B" if moment == "after" else "b")])
+
+
+def test_a_table_can_be_replaced_by_its_own_rows(spark, scratch):
+    target = ParquetTarget(spark, scratch)
+    target.append(PARENT, spark.createDataFrame([(1, "a"), (2, "b")], "id bigint, name string"))
+    target.overwrite(PARENT, target.read("Parent").where("id = 2"))
+    target.append(PARENT, spark.createDataFrame([(3, "c")], "id bigint, name string"))
+    assert rows(target.read("Parent")) == Counter([(2, "b"), (3, "c")])
+
+
 def test_schema_check_runs_before_any_clear(spark, scratch):
     target = ParquetTarget(spark, scratch)
     src = SourceCatalog.of(spark, event_categories=spark.createDataFrame([(1, "a")], "id bigint, name string"),
