@@ -2,8 +2,9 @@
 
 Two rules guide every join here:
 
-* A side is broadcast only after a bounded count proves it small
-  (``tableshift.join.broadcastMaxRows``). Beyond that the join shuffles.
+* A side is broadcast only after a count of its rows and text bytes proves it
+  small (``tableshift.join.broadcastMaxRows`` and ``BROADCAST_MAX_TEXT_BYTES``).
+  Beyond that the join shuffles.
 * When the join shuffles, keys of the left side that hold a large share of
   its rows are found exactly with a map-side-combined count. Their rows are
   joined against a broadcast of the matching right rows, and only the
@@ -26,8 +27,7 @@ from tableshift.session import setting
 BROADCAST_MAX_ROWS_KEY = "tableshift.join.broadcastMaxRows"
 HOT_KEY_SHARE_KEY = "tableshift.join.hotKeyShare"
 DEFAULT_BROADCAST_MAX_ROWS = 2_000_000
-# Never treat more than this many values as hot, whatever the settings say.
-MIN_HOT_SHARE = 1e-4
+BROADCAST_MAX_TEXT_BYTES = 64 << 20
 
 _RIGHT_KEY = "__right_key"
 
@@ -45,18 +45,24 @@ def hot_key_share(df: DataFrame) -> float:
     spark = df.sparkSession
     configured = setting(spark, HOT_KEY_SHARE_KEY, None)
     if configured is not None:
-        return max(float(configured), MIN_HOT_SHARE)
+        return float(configured)
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-    return max(1.0 / max(partitions, 1), MIN_HOT_SHARE)
+    return 1.0 / max(partitions, 1)
 
 
-def fits_broadcast(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows.
+def fits_broadcast(df: DataFrame, max_rows: int,
+                   max_text_bytes: int = BROADCAST_MAX_TEXT_BYTES) -> bool:
+    """True when ``df`` has at most ``max_rows`` rows and its text columns hold
+    at most ``max_text_bytes``.
 
-    The count stops after ``max_rows + 1`` rows, so checking a huge table
-    costs no more than reading that many rows.
+    One aggregate, reduced inside each task, so no rows are gathered.
     """
-    return df.limit(max_rows + 1).count() <= max_rows
+    size = F.lit(0).cast("bigint")
+    for name, kind in df.dtypes:
+        if kind in ("string", "binary"):
+            size = size + F.coalesce(F.octet_length(F.col(f"`{name}`")), F.lit(0))
+    rows, text_bytes = df.agg(F.count("*"), F.sum(size)).first()
+    return rows <= max_rows and (text_bytes or 0) <= max_text_bytes
 
 
 def hot_keys(df: DataFrame, key: str, min_share: float) -> list:

@@ -63,3 +63,13 @@ def test_hot_keys_join_by_broadcast_and_the_rest_by_shuffle(spark):
     assert "BroadcastHashJoin LeftSemi" in text
     assert "SortMergeJoin LeftSemi" in text or "ShuffledHashJoin LeftSemi" in text
     assert out.count() == 2000
+
+
+def test_broadcast_needs_few_rows_and_few_bytes(spark):
+    from tableshift.operators import fits_broadcast
+
+    keys = spark.createDataFrame([("ab",), (None,), ("\u00e9",)], "key string")
+    assert fits_broadcast(keys, 3, 4)
+    assert not fits_broadcast(keys, 2, 4)
+    assert not fits_broadcast(keys, 3, 3)
+    assert fits_broadcast(keys.where("false"), 0, 0)
