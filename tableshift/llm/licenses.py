@@ -58,37 +58,40 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     """The license notices of every document of ``docs`` (doc_id, text).
 
     Words are runs of ASCII letters and digits and of all other characters
-    beyond ASCII, without case. Returns one row per doc_id: doc_id, n_words,
+    beyond ASCII, without case. Returns one row per input row: doc_id, n_words,
     n_base (places where a phrase of ``PHRASES`` stands word by word),
     first_word and last_word (the smallest and largest of these places),
     base_labels, labels (with those of ``NOTICES``; sorted, joined by commas)
     and score (the best share of a template found, 0 without a label). Null and
     empty texts have no words. Other columns are ignored.
     """
-    texts = docs.select("doc_id", F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
+    # Repeated rows are told apart, so that their matches don't add up.
+    texts = docs.select(F.struct("doc_id", F.monotonically_increasing_id().alias("row")).alias("doc"),
+                        F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
     # The number of words goes ahead of the hashes, so each text is split only once.
-    counted = _word_grams(texts).select("doc_id", F.posexplode(
+    counted = _word_grams(texts).select("doc", F.posexplode(
         F.concat(F.array(F.size("words").cast("bigint")), "grams")).alias("place", "gram"))
     templates = _template_grams(docs.sparkSession).withColumnRenamed("gram", "template_gram")
     met = (counted.join(F.broadcast(templates), (F.col("gram") == F.col("template_gram")) & (F.col("place") > 0), "left")
                   .where("place = 0 or template is not null"))
     start = F.when(F.col("place") > 0, F.col("place") - 1 - F.col("template_word"))
-    diagonals = met.groupBy("doc_id", "template", "label", "base", "n_grams", start.cast("bigint").alias("start")).agg(
+    diagonals = met.groupBy("doc", "template", "label", "base", "n_grams", start.cast("bigint").alias("start")).agg(
         F.count("*").alias("votes"), F.max(F.when(F.col("place") == 0, F.col("gram"))).alias("n_words"))
 
-    in_order = Window.partitionBy("doc_id", "template").orderBy("start")
+    in_order = Window.partitionBy("doc", "template").orderBy("start")
     apart = F.coalesce(F.col("start") - F.lag("start").over(in_order) > MAX_SHIFT, F.lit(True))
     spans = (diagonals.withColumn("span", F.sum(apart.cast("int")).over(in_order))
-                      .groupBy("doc_id", "template", "label", "base", "n_grams", "span")
+                      .groupBy("doc", "template", "label", "base", "n_grams", "span")
                       .agg(F.sum("votes").alias("votes"), F.max("n_words").alias("n_words"),
                            F.collect_list(F.when(F.col("votes") == F.col("n_grams"), F.col("start"))).alias("exact")))
     coverage = F.least(F.col("votes") / F.col("n_grams"), F.lit(1.0))
     exact = F.when(F.col("base"), F.col("exact"))
     label = F.when(F.when(F.col("base"), F.size("exact") > 0).otherwise(coverage >= MIN_COVERAGE), F.col("label"))
-    return (spans.withColumn("found", label).groupBy("doc_id").agg(
+    return (spans.withColumn("found", label).groupBy("doc").agg(
         F.max("n_words").alias("n_words"),
         F.coalesce(F.sum(F.size(exact)), F.lit(0)).cast("bigint").alias("n_base"),
         F.min(F.array_min(exact)).alias("first_word"), F.max(F.array_max(exact)).alias("last_word"),
         F.array_join(F.sort_array(F.collect_set(F.when(F.col("base"), F.col("found")))), ",").alias("base_labels"),
         F.array_join(F.sort_array(F.collect_set("found")), ",").alias("labels"),
-        F.coalesce(F.max(F.when(F.col("found").isNotNull(), coverage)), F.lit(0.0)).alias("score")))
+        F.coalesce(F.max(F.when(F.col("found").isNotNull(), coverage)), F.lit(0.0)).alias("score"))
+                 .select("doc.doc_id", "n_words", "n_base", "first_word", "last_word", "base_labels", "labels", "score"))

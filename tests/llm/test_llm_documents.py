@@ -76,8 +76,10 @@ def test_repeated_strings_equal_brute_force(spark):
         spans = sum(g and not (k and gone[k - 1]) for k, g in enumerate(gone))
         want[i] = (len(data), sum(gone), spans, hashlib.sha256(kept).hexdigest())
     df = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string").repartition(3)
-    got = {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, r.kept_sha256) for r in repeated_text.remove_repeats(df).collect()}
-    assert got == want
+    # The small limit splits all buckets.
+    for limit in (repeated_text.SETTLED_BYTES, 60):
+        found = repeated_text.remove_repeats(df, settled_bytes=limit).collect()
+        assert {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, r.kept_sha256) for r in found} == want
 
 
 def test_repeated_lines_are_deleted(spark):
@@ -115,6 +117,12 @@ def test_license_places(spark):
                    4: (2, 0, *none), 5: (6, 0, None, None, "", "gpl-3", 1.0), 6: (0, 0, *none)}
 
 
+def test_repeated_rows_are_scanned_one_by_one(spark):
+    df = spark.createDataFrame([(1, "under the MIT license")] * 3 + [(1, "x"), (None, "cc by nc")], "doc_id bigint, text string")
+    got = sorted(((r.doc_id, r.n_words, r.n_base, r.labels) for r in licenses.scan_licenses(df).collect()), key=str)
+    assert got == [(1, 1, 0, "")] + [(1, 4, 1, "mit")] * 3 + [(None, 3, 1, "cc-by-nc")]
+
+
 def test_languages_are_told_apart(spark):
     def sentence(lang, i):
         rng = random.Random(f"{lang}{i}")
