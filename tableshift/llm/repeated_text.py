@@ -19,7 +19,8 @@ groups are exactly the repeated strings.
 Copies of whole texts are settled beforehand by their digests. Hashes are sent
 in packed blocks, one row per task and bucket. Repeats inside a batch are
 settled on the spot, so a passage that a third of all texts share is sent once
-per batch.
+per batch. A digit that very many texts have in different surroundings fills
+its bucket; such buckets are split by the contents of their runs.
 """
 
 from __future__ import annotations
@@ -33,7 +34,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tableshift.llm.pair_blocks import SENT_ROWS
+from tableshift.llm.pair_blocks import SENT_ROWS, join_sized
 from tableshift.llm.words import PartHasher, mixed, slices, text_bytes
 from tableshift.session import shared_dir
 
@@ -41,11 +42,14 @@ THRESHOLD = 100
 DIGIT = 40
 # Corpus bytes whose hashes one bucket takes: about 16 MB of them.
 BUCKET_BYTES = 1 << 24
+# Packed runs that one task settles at most, about four times what a bucket expects.
+SETTLED_BYTES = 1 << 26
 # So many spans, of 16 bytes each, are sent to all tasks at most (64 MB).
 SENT_SPANS = 4_000_000
 
 _RUN = np.dtype([("key", "u8"), ("whole", "u8"), ("doc", "i8"), ("start", "i4"), ("count", "i4")])
 _PACKED = "bucket bigint, field string, packed binary"
+_PARTS = "bucket bigint, part bigint, field string, packed binary"
 _SPANS = "doc_id bigint, start int, count int, key bigint, open boolean"
 
 
@@ -101,9 +105,9 @@ def _later(runs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return runs[new], runs[later]
 
 
-def _packed(runs: np.ndarray, buckets: int) -> Iterator[tuple[int, str, bytes]]:
+def _packed(runs: np.ndarray, buckets: int, by: str = "key") -> Iterator[tuple[int, str, bytes]]:
     """Runs by bucket, one column after the other so that they compress."""
-    bucket = (runs["key"] % np.uint64(buckets)).astype(np.int64)
+    bucket = (runs[by] % np.uint64(buckets)).astype(np.int64)
     runs = runs[np.argsort(bucket, kind="stable")]
     ends = np.cumsum(np.bincount(bucket, minlength=buckets))
     for i, (a, b) in enumerate(zip(np.r_[0, ends], ends)):
@@ -133,7 +137,8 @@ def _sent(runs: list[np.ndarray], buckets: int) -> pa.RecordBatch:
     first, later = _later(np.concatenate([np.zeros(0, _RUN), *runs]))
     rows = list(_packed(first, buckets))
     if len(later):
-        rows.append((-1 - int(later["key"][0] % np.uint64(buckets)), "later", next(_packed(later, 1))[2]))
+        # Placed by document: the first key may be the same in every batch.
+        rows.append((-1 - int(later["doc"][0]) % buckets, "later", next(_packed(later, 1))[2]))
     return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(
         zip(*rows) if rows else ([], [], []), (pa.int64(), pa.string(), pa.binary()))],
         names=["bucket", "field", "packed"])
@@ -166,10 +171,33 @@ def _settled(table: pa.Table) -> pa.Table:
     if table.column("field")[0].as_py() == "later":
         return _span_table(runs, runs[:0])
     first, later = _later(runs)
+    if table.column("part")[0].as_py() is not None:
+        # Other parts may hold the same digit, so it counts as repeated.
+        return _span_table(later, first)
     _, key, count = np.unique(first["key"], return_inverse=True, return_counts=True)
     return _span_table(later, first[count[key] > 1])
 
 
+def _split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Cut the blocks of large buckets (bucket, packed, parts) by contents."""
+    for batch in batches:
+        for bucket, block, parts in zip(*(column.to_pylist() for column in batch.columns)):
+            rows = [(bucket, *row) for row in _packed(_unpacked([block]), parts, "whole")]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], names=["bucket", "part", "field", "packed"])
+
+
+def _settle(sent: DataFrame, settled_bytes: int) -> DataFrame:
+    """Settle the packed runs of all buckets, large ones in several parts."""
+    sent = sent.checkpoint()
+    large = (sent.where("field = 'runs'").groupBy("bucket").agg(F.sum(F.octet_length("packed")).alias("bytes"))
+                 .where(F.col("bytes") > settled_bytes)
+                 .select("bucket", F.ceil(F.col("bytes") / settled_bytes * 2).alias("parts")).checkpoint())
+    whole = join_sized(sent, large, "bucket", "left_anti").select(
+        "bucket", F.lit(None).cast("bigint").alias("part"), "field", "packed")
+    cut = join_sized(sent, large, "bucket").select("bucket", "packed", "parts").mapInArrow(_split, _PARTS)
+    return whole.union(cut).groupBy("bucket", "part").applyInArrow(_settled, _SPANS)
+
+
 def _with_text(texts: DataFrame, spans: DataFrame) -> DataFrame:
     """The texts that have spans, with lists of their starts, counts and keys. Spans
     are broadcast only while there are few of them."""
@@ -195,7 +223,7 @@ def _cut(data: bytes, starts: np.ndarray, counts: np.ndarray, threshold: int) ->
 
 
 def remove_repeats(docs: DataFrame, threshold: int = THRESHOLD, digit: int = DIGIT,
-                   bucket_bytes: int = BUCKET_BYTES) -> DataFrame:
+                   bucket_bytes: int = BUCKET_BYTES, settled_bytes: int = SETTLED_BYTES) -> DataFrame:
     """What is left of each text of ``docs`` (doc_id, text) without repeats.
 
     A byte goes if it lies in a string of ``threshold`` bytes that also starts
@@ -251,9 +279,9 @@ def remove_repeats(docs: DataFrame, threshold: int = THRESHOLD, digit: int = DIG
                      pa.array([hashlib.sha256(kept).hexdigest() for kept, _ in rows])],
                     names=["doc_id", "kept", "n_spans", "kept_sha256"])
 
-    settled = unique.mapInArrow(find_runs, _PACKED).groupBy("bucket").applyInArrow(_settled, _SPANS).checkpoint()
+    settled = _settle(unique.mapInArrow(find_runs, _PACKED), settled_bytes).checkpoint()
     undecided = _with_text(unique, settled.where("open").drop("open"))
-    last = undecided.mapInArrow(find_strings, _PACKED).groupBy("bucket").applyInArrow(_settled, _SPANS)
+    last = _settle(undecided.mapInArrow(find_strings, _PACKED), settled_bytes)
     repeats = settled.where("not open").union(last.where("not open")).drop("open")
     left = _with_text(unique, repeats).mapInArrow(
         cut, "doc_id bigint, kept binary, n_spans bigint, kept_sha256 string").dropDuplicates(["doc_id"])
