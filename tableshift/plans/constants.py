@@ -94,6 +94,10 @@ CONSTRUCTION_TYPE = TargetTable("ConstructionType", keep_ids=True)
 CONSTRUCTION = TargetTable("Construction", keep_ids=True)
 CONSTRUCTION_IMAGE = TargetTable("ConstructionImage")
 CONSTRUCTION_COMMENT = TargetTable("ConstructionComment")
+# The newest logged version of every changed ticket, and the status of each
+# ticket over the migration runs.
+TICKET_VERSION = TargetTable("TicketVersion", key="ticket_id", keep_ids=True)
+TICKET_STATUS_HISTORY = TargetTable("TicketStatusHistory", key=None)
 # Source tickets that the migration leaves out, with the rule each fails.
 TICKET_REJECTION = TargetTable("TicketRejection", key=None)
 AGENT = TargetTable("Agent")

@@ -67,74 +67,63 @@ class Domain:
     optional_clear: tuple[TargetTable, ...] = ()
 
 
-def _ticket_loads(src: Mapping[str, DataFrame], as_of=None) -> list[Load]:
-    tickets = src["tickets"]
-    return [
-        Load(C.TICKET_CATEGORY, migrate_ticket_categories(src["report_types"], as_of)),
-        Load(C.TICKET, migrate_tickets(tickets)),
-        Load(C.TICKET_COMMENT, migrate_ticket_comments(src["ticket_comments"], tickets)),
-        Load(C.DEPARTMENT, migrate_departments(src["departments"])),
-        Load(C.TICKET_IMAGE, migrate_ticket_images(src["ticket_images"], tickets)),
-    ]
-
-
-def _ticket_loads_fk_clean(src: Mapping[str, DataFrame], as_of=None) -> list[Load]:
-    tickets = src["tickets"]
-    return [
-        Load(C.TICKET_CATEGORY, migrate_ticket_categories(src["report_types"], as_of)),
-        Load(C.TICKET, migrate_tickets(tickets)),
-        Load(C.TICKET_COMMENT, comments_of_migrated_tickets(src["ticket_comments"], tickets)),
-        Load(C.DEPARTMENT, migrate_departments(src["departments"])),
-        Load(C.TICKET_IMAGE, images_of_migrated_tickets(src["ticket_images"], tickets)),
-    ]
-
-
-def _news_loads(src: Mapping[str, DataFrame], as_of=None) -> list[Load]:
-    return [
-        Load(C.NEWS_CATEGORY, migrate_news_categories(src["news_categories"])),
-        Load(C.NEWS, migrate_news(src["news"])),
-        Load(C.NEWS_IMAGE, migrate_news_images(src["news_media"])),
-        Load(C.NEWS_CATEGORY_LINK,
-             migrate_news_category_links(src["news"], src["news_categories"])),
-    ]
-
-
-def _event_loads(src: Mapping[str, DataFrame], as_of=None) -> list[Load]:
-    return [
-        Load(C.EVENT_CATEGORY, migrate_event_categories(src["event_categories"])),
-        Load(C.EVENT, migrate_events(src["agenda_events"])),
-        Load(C.EVENT_IMAGE, migrate_event_images(src["agenda_events"])),
-    ]
-
-
-def _construction_loads(src: Mapping[str, DataFrame], as_of=None) -> list[Load]:
-    return [
-        Load(C.CONSTRUCTION_TYPE, migrate_construction_types(src["work_types"])),
-        Load(C.CONSTRUCTION, migrate_constructions(src["public_works"])),
-        Load(C.CONSTRUCTION_IMAGE, migrate_construction_images(src["work_images"])),
-    ]
-
+# What each target table is loaded with, from the source tables.
+JOBS: dict[TargetTable, Callable[..., DataFrame]] = {
+    C.TICKET_CATEGORY: lambda src, as_of=None: migrate_ticket_categories(src["report_types"], as_of),
+    C.TICKET: lambda src, as_of=None: migrate_tickets(src["tickets"]),
+    C.TICKET_COMMENT: lambda src, as_of=None: migrate_ticket_comments(src["ticket_comments"], src["tickets"]),
+    C.DEPARTMENT: lambda src, as_of=None: migrate_departments(src["departments"]),
+    C.TICKET_IMAGE: lambda src, as_of=None: migrate_ticket_images(src["ticket_images"], src["tickets"]),
+    C.NEWS_CATEGORY: lambda src, as_of=None: migrate_news_categories(src["news_categories"]),
+    C.NEWS: lambda src, as_of=None: migrate_news(src["news"]),
+    C.NEWS_IMAGE: lambda src, as_of=None: migrate_news_images(src["news_media"]),
+    C.NEWS_CATEGORY_LINK: lambda src, as_of=None: migrate_news_category_links(src["news"], src["news_categories"]),
+    C.EVENT_CATEGORY: lambda src, as_of=None: migrate_event_categories(src["event_categories"]),
+    C.EVENT: lambda src, as_of=None: migrate_events(src["agenda_events"]),
+    C.EVENT_IMAGE: lambda src, as_of=None: migrate_event_images(src["agenda_events"]),
+    C.CONSTRUCTION_TYPE: lambda src, as_of=None: migrate_construction_types(src["work_types"]),
+    C.CONSTRUCTION: lambda src, as_of=None: migrate_constructions(src["public_works"]),
+    C.CONSTRUCTION_IMAGE: lambda src, as_of=None: migrate_construction_images(src["work_images"]),
+    C.AGENT: lambda src, as_of=None: migrate_agents(src["agents"]),
+    C.ROLE: lambda src, as_of=None: migrate_roles(src["roles"]),
+    C.USER: lambda src, as_of=None: migrate_users(src["users"]),
+}
+# Account tables also hold rows of the target's own, so they are never cleared.
+APPENDED = (C.AGENT, C.ROLE, C.USER)
+
+
+def _loads(*tables: TargetTable, **other_jobs: Callable[..., DataFrame]) -> Callable[..., list[Load]]:
+    """The loads of ``tables``; ``other_jobs`` replace those of tables by name."""
+    def build(src: Mapping[str, DataFrame], as_of=None) -> list[Load]:
+        return [Load(t, other_jobs.get(t.name, JOBS[t])(src, as_of)) for t in tables]
+    return build
+
+
+_TICKET_TABLES = (C.TICKET_CATEGORY, C.TICKET, C.TICKET_COMMENT, C.DEPARTMENT, C.TICKET_IMAGE)
 
 TICKETS = Domain(
     "tickets", ("report_types", "tickets", "ticket_comments", "departments", "ticket_images"),
     (C.DEPARTMENT, C.TICKET_IMAGE, C.TICKET_COMMENT, C.TICKET, C.TICKET_CATEGORY),
-    _ticket_loads)
+    _loads(*_TICKET_TABLES))
 # The ticket domain for targets that enforce foreign keys: comments and
 # images of tickets that are not migrated are left out instead of orphaned.
 TICKETS_FK_CLEAN = Domain(
-    "tickets_fk_clean", TICKETS.sources, TICKETS.clear_order, _ticket_loads_fk_clean)
+    "tickets_fk_clean", TICKETS.sources, TICKETS.clear_order, _loads(
+        *_TICKET_TABLES,
+        TicketComment=lambda src, _: comments_of_migrated_tickets(src["ticket_comments"], src["tickets"]),
+        TicketImage=lambda src, _: images_of_migrated_tickets(src["ticket_images"], src["tickets"])))
 NEWS = Domain(
     "news", ("news_categories", "news", "news_media"),
     (C.NEWS_CATEGORY_LINK, C.NEWS_IMAGE, C.NEWS, C.NEWS_CATEGORY),
-    _news_loads)
+    _loads(C.NEWS_CATEGORY, C.NEWS, C.NEWS_IMAGE, C.NEWS_CATEGORY_LINK))
 EVENTS = Domain(
     "events", ("event_categories", "agenda_events"),
     (C.EVENT_IMAGE, C.EVENT, C.EVENT_CATEGORY),
-    _event_loads, optional_clear=(C.EVENT_COMMENT,))
+    _loads(C.EVENT_CATEGORY, C.EVENT, C.EVENT_IMAGE), optional_clear=(C.EVENT_COMMENT,))
 CONSTRUCTIONS = Domain(
     "constructions", ("work_types", "public_works", "work_images"),
     (C.CONSTRUCTION_IMAGE, C.CONSTRUCTION, C.CONSTRUCTION_TYPE),
-    _construction_loads, optional_clear=(C.CONSTRUCTION_COMMENT,))
+    _loads(C.CONSTRUCTION_TYPE, C.CONSTRUCTION, C.CONSTRUCTION_IMAGE), optional_clear=(C.CONSTRUCTION_COMMENT,))
 
 DOMAINS = (TICKETS, NEWS, EVENTS, CONSTRUCTIONS)
 ACCOUNT_SOURCES = ("agents", "roles", "users")
@@ -166,6 +155,27 @@ def refresh_domain(domain: Domain, sources: Mapping[str, DataFrame], target,
         raise MigrationError(f"refresh_{domain.name}", exc) from exc
 
 
+def load_table(name: str, sources: Mapping[str, DataFrame], target, as_of=None) -> int:
+    """Run the job of one target table alone and return the table's row count.
+
+    The table's rows are replaced, those of account tables are added to. No
+    other table changes.
+    """
+    tables = {table.name: table for table in JOBS}
+    if name not in tables:
+        raise ValueError(f"no job loads {name!r}; there are {sorted(tables)}")
+    table = tables[name]
+    try:
+        rows = JOBS[table](sources, as_of)
+        if table in APPENDED:
+            target.append(table, rows)
+        else:
+            target.overwrite(table, rows)
+    except Exception as exc:
+        raise MigrationError(f"load of {name}", exc) from exc
+    return target.row_count(name)
+
+
 def full_refresh(tables: Sequence[Load], sink, also_clear: Sequence[str] = ()) -> dict[str, int]:
     """Replace the rows of related tables (given parents first) as one unit,
     keeping their definitions, so a rerun adds no duplicates."""

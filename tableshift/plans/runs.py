@@ -10,11 +10,13 @@ back from it.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tableshift import streaming
 from tableshift.operators import dedupe_copies, preview_rows, sequence_number
 from tableshift.plans import constants as C
 from tableshift.plans import (
+    changes,
     classifier,
     constructions,
     duplicates,
@@ -423,3 +425,55 @@ def image_rejection_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Ticket image rows the migration leaves out, with the first rule each fails."""
     src = sources(spark, source_dir)
     return tickets.image_rejections(src["ticket_images"], src["tickets"])
+
+
+# The log of ticket changes ------------------------------------------------
+
+def _ticket_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+    return SourceCatalog.parquet(spark, source_dir, ["ticket_changes"])["ticket_changes"]
+
+
+def target_drift_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Tickets on which the loaded table differs from what the log of changes
+    would give now, with the columns that differ."""
+    src = sources(spark, source_dir)["tickets"]
+    current = changes.current_tickets(src, _ticket_changes(spark, source_dir))
+    return changes.table_drift(tickets.migrate_tickets(src), tickets.migrate_tickets(current))
+
+
+def sync_ticket_domain(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load tickets, comments and images, then update all three from the log of
+    changes; the rows each ticket has in the target."""
+    target, src = scratch_target(spark), sources(spark, source_dir)
+    target.refresh([refresh.Load(t, refresh.JOBS[t](src)) for t in (C.TICKET, C.TICKET_COMMENT, C.TICKET_IMAGE)])
+    changes.sync_tickets(target, _ticket_changes(spark, source_dir), src["ticket_comments"], src["ticket_images"])
+    return changes.loaded_rows_per_ticket(target)
+
+
+def stream_ticket_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load the tickets, then merge the log of changes as a stream; the ticket
+    table read back."""
+    target = scratch_target(spark)
+    refresh.load_table(C.TICKET.name, sources(spark, source_dir), target)
+    _, checkpoint = _stream_folders(spark, "ticket_changes")
+    streaming.stream_ticket_changes(spark, _table_path(spark, source_dir, "ticket_changes"),
+                                    _ticket_changes(spark, source_dir).schema, target, checkpoint)
+    return target.read(C.TICKET.name)
+
+
+def ticket_status_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The status every ticket had from one nightly run to another, recorded
+    year half by year half."""
+    target, log = scratch_target(spark), _ticket_changes(spark, source_dir)
+    changes.record_first_load(target, sources(spark, source_dir)["tickets"])
+    half = F.expr("struct(year(changed_at) as year, quarter(changed_at) > 2 as second)")
+    for row in log.select(half.alias("half")).distinct().orderBy("half").collect():
+        changes.record_runs(target, log.where((F.year("changed_at") == row.half.year)
+                                              & ((F.quarter("changed_at") > 2) == row.half.second)))
+    return target.read(C.TICKET_STATUS_HISTORY.name)
+
+
+def ticket_sla_compliance(spark: SparkSession, source_dir: str) -> DataFrame:
+    """When tickets were closed after the first load, and whether in time."""
+    src = sources(spark, source_dir)
+    return changes.service_times(src["tickets"], _ticket_changes(spark, source_dir), src["report_types"])

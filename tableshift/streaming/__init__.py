@@ -6,6 +6,7 @@ from tableshift.streaming.jobs import (
     stream_comment_counts,
     stream_dedupe,
     stream_news_images,
+    stream_ticket_changes,
     stream_ticket_comments,
     stream_ticket_images,
     stream_tickets,
@@ -19,6 +20,7 @@ __all__ = [
     "stream_comment_counts",
     "stream_dedupe",
     "stream_news_images",
+    "stream_ticket_changes",
     "stream_ticket_comments",
     "stream_ticket_images",
     "stream_tickets",

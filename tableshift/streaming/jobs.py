@@ -24,8 +24,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from tableshift.plans.changes import merge_changes
 from tableshift.plans.news import migrate_news_images
 from tableshift.plans.tickets import migrate_ticket_comments, migrate_ticket_images, migrate_tickets
+from tableshift.sources.targets import ParquetTarget
 
 
 BATCH_COLUMN = "batch_id"
@@ -104,6 +106,21 @@ def stream_dedupe(spark, source_path, schema, target_path, checkpoint, key: str
                             lambda s: s.dropDuplicates([key]), target_path, checkpoint, **kw)
 
 
+def stream_ticket_changes(spark, source_path, schema, target: ParquetTarget, checkpoint, once: bool = True,
+                          files_per_batch: int | None = None) -> StreamingQuery:
+    """Merge ticket changes into the loaded tickets as they arrive.
+
+    Every batch replaces the ticket table as one unit, and a batch that is
+    replayed after a stop changes nothing, so few large batches work best.
+    """
+    stream = read_stream(spark, source_path, schema, files_per_batch)
+    writer = stream.writeStream.foreachBatch(lambda batch, _: merge_changes(target, batch))
+    query = _run(writer, checkpoint, once)
+    if once:
+        query.awaitTermination()
+    return query
+
+
 def stream_comment_counts(spark, source_path, schema, tickets: DataFrame, target_path,
                           checkpoint, once: bool = True,
                           files_per_batch: int | None = None) -> StreamingQuery:

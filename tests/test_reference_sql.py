@@ -3,6 +3,7 @@
 import pytest
 
 from tableshift.plans import (
+    changes,
     constructions,
     duplicates,
     events,
@@ -16,6 +17,10 @@ from tableshift.plans import (
 from tests.support import compare, data_dir, duck_for
 
 CASES = {
+    "sync_ticket_domain": changes.SYNCED_TICKETS_SQL,
+    "stream_ticket_upsert": changes.CURRENT_MIGRATED_TICKETS_SQL,
+    "ticket_status_history": changes.STATUS_HISTORY_SQL,
+    "ticket_sla_compliance": changes.SERVICE_TIMES_SQL,
     "migrate_tickets": tickets.MIGRATED_TICKETS_SQL,
     "migrate_ticket_categories": tickets.MIGRATED_TICKET_CATEGORIES_SQL,
     "migrate_ticket_comments": tickets.MIGRATED_TICKET_COMMENTS_SQL,
