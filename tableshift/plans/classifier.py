@@ -9,14 +9,14 @@ expressed as DataFrame aggregations and joins:
   row per distinct word, and no ticket's text is ever concatenated. A word
   counts once per ticket (presence), which keeps long comment threads from
   drowning the signal.
-* Only the ``k`` words whose use differs most across categories (largest
-  chi-square statistic over the training tickets) are kept, a set of proven
-  size that is broadcast to the tasks.
+* Every word takes part, by its evidence. A word's share of tickets in a
+  category is drawn towards the category's share of all tickets, as if
+  ``EVIDENCE`` more tickets had used it. Its weights then shrink the closer its
+  spread over the categories (chi-square) is to what chance gives, so the many
+  words that tell nothing don't add up to a verdict.
 * The model is a sparse table of (word, category, weight) rows for the pairs
-  seen in training, plus one prior and one unseen-word weight per category.
-  Scoring a ticket adds its words' weights per category (a join on the word,
-  broadcast only when the model is proven small) and the per-category terms
-  for the ticket's length, over the fixed set of target categories.
+  seen in training, plus one prior per category. Scoring a ticket adds up its
+  words' weights per category, over the fixed set of target categories.
 """
 
 from __future__ import annotations
@@ -30,25 +30,24 @@ from tableshift.functions.expressions import recode
 from tableshift.operators import keyed_join
 from tableshift.plans.constants import TICKET_CATEGORIES
 from tableshift.plans.tickets import migrate_tickets
+from tableshift.session import shared_dir
 
 # Letters, combining marks and digits make words; anything else separates them.
 WORD_SPLIT = r"[^\p{L}\p{M}\p{N}]+"
-MIN_WORD_LENGTH = 2
+EVIDENCE = 50.0
 CATEGORY_IDS = tuple(sorted(set(TICKET_CATEGORIES.values())))
 
 
-def ticket_words(tickets: DataFrame, comments: DataFrame | None = None) -> DataFrame:
-    """(``ticket_id``, ``word``, ``n``): the lower-cased words of each ticket,
-    each with ``n`` = 1."""
+def ticket_words(tickets: DataFrame, comments: DataFrame) -> DataFrame:
+    """(``ticket_id``, ``word``): the lower-cased words of each ticket and its
+    comments, once each. The texts are read and split only once."""
     def words(df: DataFrame, key: str, text: str) -> DataFrame:
-        return (df.select(F.col(key).alias("ticket_id"),
+        return (df.where(F.col(key).isNotNull())
+                  .select(F.col(key).alias("ticket_id"),
                           F.explode(F.split(F.lower(F.col(text)), WORD_SPLIT)).alias("word"))
-                  .where(F.length("word") >= MIN_WORD_LENGTH))
-    parts = words(tickets, "id", "name")
-    if comments is not None:
-        parts = parts.unionByName(words(comments.where(F.col("ticket_id").isNotNull()),
-                                        "ticket_id", "note"))
-    return parts.distinct().withColumn("n", F.lit(1))
+                  .where("word <> ''"))
+    shared_dir(tickets.sparkSession)
+    return words(tickets, "id", "name").unionByName(words(comments, "ticket_id", "note")).distinct().checkpoint()
 
 
 def labelled_tickets(tickets: DataFrame) -> DataFrame:
@@ -59,94 +58,51 @@ def labelled_tickets(tickets: DataFrame) -> DataFrame:
                    .where(F.col("category_id").isin(list(CATEGORY_IDS))))
 
 
-def informative_words(words: DataFrame, labels: DataFrame, k: int = 200,
-                      min_tickets: int = 20) -> DataFrame:
-    """The ``k`` words (used by at least ``min_tickets`` training tickets)
-    whose spread over categories departs most from the category shares,
-    by the chi-square statistic of word presence against category."""
-    labelled = words.join(labels, "ticket_id")
-    n_docs = labels.count()
-    docs = {r["category_id"]: r["count"] for r in labels.groupBy("category_id").count().collect()}
-    per_pair = labelled.groupBy("word", "category_id").agg(F.count(F.lit(1)).alias("observed"))
-    per_word = labelled.groupBy("word").agg(F.count(F.lit(1)).alias("uses"))
-    share = _literal_map({c: n / max(n_docs, 1) for c, n in docs.items()})
-    expected = F.col("uses") * F.element_at(share, F.col("category_id"))
-    # Categories where the word never occurs contribute their expected count.
-    chi = (per_pair.join(per_word, "word")
-           .groupBy("word", "uses")
-           .agg(F.sum((F.col("observed") - expected) ** 2 / expected
-                      - expected).alias("_partial")))
-    chi = chi.withColumn("chi", F.col("_partial") + F.col("uses"))
-    return (chi.where(F.col("uses") >= min_tickets)
-               .orderBy(F.desc("chi"), "word").limit(k).select("word"))
-
-
-def train(words: DataFrame, labels: DataFrame, smoothing: float = 1.0) -> dict:
-    """Fit the model; returns the sparse word weights and per-category terms.
-
-    The returned weights DataFrame has ``word``, ``category_id`` and
-    ``weight`` = log((count + a) / a), the gain of a seen word over an unseen
-    one. The per-category terms are small dicts (one entry per category).
+def train(words: DataFrame, labels: DataFrame, evidence: float = EVIDENCE) -> tuple[DataFrame, dict[int, float]]:
+    """The weights (``word``, ``category_id``, ``weight``) of the pairs seen in
+    training, and each category's share of the tickets.
+
+    A weight is the gain over a category that the word was never seen in; what
+    a word adds to all categories alike is left out.
     """
-    labelled = words.join(labels, "ticket_id")
-    per_pair = labelled.groupBy("word", "category_id").agg(F.sum("n").alias("count"))
-    totals = {r["category_id"]: r["total"] for r in
-              per_pair.groupBy("category_id").agg(F.sum("count").alias("total")).collect()}
-    vocabulary = per_pair.select("word").distinct().count()
-    docs = {r["category_id"]: r["docs"] for r in
-            labels.groupBy("category_id").agg(F.count(F.lit(1)).alias("docs")).collect()}
-    n_docs = sum(docs.values())
-    prior, unseen = {}, {}
-    for c in CATEGORY_IDS:
-        prior[c] = math.log((docs.get(c, 0) + smoothing) / (n_docs + smoothing * len(CATEGORY_IDS)))
-        unseen[c] = math.log(smoothing / (totals.get(c, 0) + smoothing * max(vocabulary, 1)))
-    weights = per_pair.select("word", "category_id",
-                              F.log((F.col("count") + smoothing) / F.lit(smoothing)).alias("weight"))
-    return {"weights": weights, "prior": prior, "unseen": unseen}
+    counts = {r["category_id"]: r["count"] for r in labels.groupBy("category_id").count().collect()}
+    total = sum(counts.values()) + len(CATEGORY_IDS)
+    shares = {c: (counts.get(c, 0) + 1) / total for c in CATEGORY_IDS}
+    share = F.element_at(_literal_map(shares), F.col("category_id"))
+    seen = words.join(labels, "ticket_id").groupBy("word", "category_id").agg(F.count("*").alias("tickets"))
+    # At most one row per category and word.
+    of_word = Window.partitionBy("word")
+    uses = F.sum("tickets").over(of_word)
+    spread = F.greatest(F.sum(F.col("tickets") ** 2 / share).over(of_word) / uses - uses, F.lit(0.0))
+    trust = (spread / (spread + max(1, len(counts) - 1))) ** 4
+    weight = trust * F.log1p(F.col("tickets") / (share * evidence))
+    return seen.select("word", "category_id", weight.alias("weight")), shares
 
 
 def _literal_map(values: dict) -> F.Column:
-    pairs = []
-    for k, v in values.items():
-        pairs += [F.lit(k), F.lit(float(v))]
-    return F.create_map(*pairs)
+    return F.create_map(*[F.lit(x) for pair in values.items() for x in pair])
 
 
-def predict(model: dict, words: DataFrame, ticket_ids: DataFrame) -> DataFrame:
+def predict(model: tuple[DataFrame, dict[int, float]], words: DataFrame, ticket_ids: DataFrame) -> DataFrame:
     """Best category and its probability for each ticket of ``ticket_ids``."""
-    wanted = words.join(ticket_ids.select("ticket_id"), "ticket_id", "left_semi")
-    seen = (keyed_join(wanted, model["weights"], "word", "word", "inner")
-            .groupBy("ticket_id", "category_id")
-            .agg(F.sum(F.col("n") * F.col("weight")).alias("gain")))
-    lengths = wanted.groupBy("ticket_id").agg(F.sum("n").alias("length"))
-    base = (ticket_ids.select("ticket_id").join(lengths, "ticket_id", "left")
-            .select("ticket_id", F.coalesce("length", F.lit(0)).alias("length"),
-                    F.explode(F.array(*[F.lit(c) for c in CATEGORY_IDS])).alias("category_id")))
-    scored = (base.join(seen, ["ticket_id", "category_id"], "left")
-              .select("ticket_id", "category_id",
-                      (F.element_at(_literal_map(model["prior"]), F.col("category_id"))
-                       + F.col("length") * F.element_at(_literal_map(model["unseen"]), F.col("category_id"))
-                       + F.coalesce("gain", F.lit(0.0))).alias("score")))
-    per_ticket = Window.partitionBy("ticket_id")
-    return (scored
-            .withColumn("top", F.max("score").over(per_ticket))
-            .withColumn("mass", F.sum(F.exp(F.col("score") - F.col("top"))).over(per_ticket))
-            .where(F.col("score") == F.col("top"))
-            .groupBy("ticket_id")
-            .agg(F.min("category_id").alias("category_id"),
-                 F.first(1.0 / F.col("mass")).alias("probability")))
-
-
-def _selected(words: DataFrame, labels: DataFrame, k: int) -> DataFrame:
-    keep = informative_words(words, labels, k)
-    return words.join(F.broadcast(keep), "word")
-
-
-def propose_categories(tickets: DataFrame, comments: DataFrame, k: int = 200) -> DataFrame:
+    weights, shares = model
+    ids = ticket_ids.select("ticket_id")
+    priors = F.explode(_literal_map({c: math.log(p) for c, p in shares.items()})).alias("category_id", "weight")
+    told = keyed_join(words.join(ids, "ticket_id", "left_semi"), weights, "word", "word", "inner")
+    scores = (told.select("ticket_id", "category_id", "weight").unionByName(ids.select("ticket_id", priors))
+                  .groupBy("ticket_id", "category_id").agg(F.sum("weight").alias("score")))
+    # One entry per category.
+    ranked = scores.groupBy("ticket_id").agg(F.collect_list("score").alias("all"), F.max(
+        F.struct("score", (-F.col("category_id")).alias("category"))).alias("best"))
+    mass = F.aggregate("all", F.lit(0.0), lambda total, x: total + F.exp(x - F.col("best.score")))
+    return ranked.select("ticket_id", (-F.col("best.category")).alias("category_id"), (1 / mass).alias("probability"))
+
+
+def propose_categories(tickets: DataFrame, comments: DataFrame) -> DataFrame:
     """For migrated tickets with no category id: ``id``, the raw label, the
     proposed ``category_id`` and its ``probability``."""
     labels = labelled_tickets(tickets)
-    words = _selected(ticket_words(tickets, comments), labels, k)
+    words = ticket_words(tickets, comments)
     model = train(words, labels)
     unmapped = (migrate_tickets(tickets).where(F.col("category_id").isNull())
                 .select(F.col("id").alias("ticket_id")))
@@ -157,14 +113,13 @@ def propose_categories(tickets: DataFrame, comments: DataFrame, k: int = 200) ->
                     F.col("category_id").alias("proposed_category_id"), "probability"))
 
 
-def held_out_accuracy(tickets: DataFrame, comments: DataFrame | None, folds: int = 5,
-                      k: int = 200) -> dict:
+def held_out_accuracy(tickets: DataFrame, comments: DataFrame, folds: int = 5) -> dict:
     """Accuracy on labelled tickets left out of training (one fold of
     ``folds``, chosen by a hash of the id), next to always guessing the most
     frequent category."""
     labels = labelled_tickets(tickets)
     held = F.pmod(F.xxhash64("ticket_id"), F.lit(folds)) == 0
-    words = _selected(ticket_words(tickets, comments), labels.where(~held), k)
+    words = ticket_words(tickets, comments)
     model = train(words, labels.where(~held))
     test = labels.where(held)
     guessed = predict(model, words, test).withColumnRenamed("category_id", "guess")

@@ -31,14 +31,14 @@ def _tickets(spark, n=600, seed=3):
 
 def test_held_out_accuracy_on_text_with_signal(spark):
     tickets, notes = _tickets(spark)
-    result = classifier.held_out_accuracy(tickets, notes, k=20)
+    result = classifier.held_out_accuracy(tickets, notes)
     assert result["tested"] > 80
     assert result["accuracy"] > 0.85 > result["majority_accuracy"]
 
 
 def test_proposals_for_unmapped_labels(spark):
     tickets, notes = _tickets(spark)
-    got = {r.id: r for r in classifier.propose_categories(tickets, notes, k=20).collect()}
+    got = {r.id: r for r in classifier.propose_categories(tickets, notes).collect()}
     assert set(got) == {600, 601}
     assert got[600].proposed_category_id == 10 and got[600].label == "Otro"
     assert got[601].proposed_category_id == 13 and 0 < got[601].probability <= 1
