@@ -348,7 +348,7 @@ def stream_ticket_comments(spark: SparkSession, source_dir: str) -> DataFrame:
     target, checkpoint = _stream_folders(spark, "ticket_comments")
     streaming.stream_ticket_comments(spark, path, schema, sources(spark, source_dir)["tickets"],
                                      target, checkpoint)
-    return spark.read.parquet(target)
+    return streaming.read_batches(spark, target)
 
 
 def stream_ticket_images(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -357,7 +357,7 @@ def stream_ticket_images(spark: SparkSession, source_dir: str) -> DataFrame:
     target, checkpoint = _stream_folders(spark, "ticket_images")
     streaming.stream_ticket_images(spark, path, schema, sources(spark, source_dir)["tickets"],
                                    target, checkpoint)
-    return spark.read.parquet(target)
+    return streaming.read_batches(spark, target)
 
 
 def stream_news_images(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -98,12 +98,16 @@ def read_open_tickets(spark, conn, table: str = "tickets", parts: int = 64) -> D
     return jdbc_query_scan(spark, conn, open_tickets_sql(conn.quote, table), Split("id", parts))
 
 
+def comment_parents(tickets: DataFrame, cutoff=CUTOFF) -> DataFrame:
+    """Source tickets whose comments are migrated: open and newer than ``cutoff``."""
+    return since_cutoff(open_tickets(tickets), "created_at", cutoff, inclusive=False)
+
+
 def migrate_ticket_comments(comments: DataFrame, tickets: DataFrame, cutoff=CUTOFF) -> DataFrame:
     """Comments since ``cutoff`` of source tickets that are open and newer
     than ``cutoff`` (strictly). Repeated rows stay repeated; the target
     assigns new keys, so ``id`` is dropped."""
-    parents = since_cutoff(open_tickets(tickets), "created_at", cutoff, inclusive=False)
-    kept = filter_by_parent(since_cutoff(comments, "created_at", cutoff), parents, "ticket_id")
+    kept = filter_by_parent(since_cutoff(comments, "created_at", cutoff), comment_parents(tickets, cutoff), "ticket_id")
     out = rename_columns(drop_columns(kept, "id"), {"note": "comment"})
     return set_constants(out, AUDIT)
 

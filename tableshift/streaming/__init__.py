@@ -1,6 +1,7 @@
 """Continuous variants of the migration jobs, on Structured Streaming."""
 
 from tableshift.streaming.jobs import (
+    read_batches,
     read_latest_counts,
     read_stream,
     stream_comment_counts,
@@ -15,6 +16,7 @@ from tableshift.streaming.jobs import (
 )
 
 __all__ = [
+    "read_batches",
     "read_latest_counts",
     "read_stream",
     "stream_comment_counts",

@@ -7,6 +7,9 @@ kept in a checkpoint folder, so a stopped job restarts where it left off:
 * Row-by-row jobs write through Spark's Parquet file sink, whose commit log
   makes each micro-batch visible exactly once, even when a batch is replayed
   after a failure.
+* Jobs that check rows against a ticket table join batch by batch, so that a
+  ticket with very many rows is split up as in the batch job. Each batch is its
+  own partition of the target, replaced if the batch is replayed.
 * The per-ticket counts keep their running totals in the stream's state
   store. Each batch writes only the tickets whose totals changed, as its own
   partition of the target (replaced, not appended, if the batch is
@@ -24,9 +27,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from tableshift.operators import filter_by_parent, since_cutoff
 from tableshift.plans.changes import merge_changes
+from tableshift.plans.constants import CUTOFF
 from tableshift.plans.news import migrate_news_images
-from tableshift.plans.tickets import migrate_ticket_comments, migrate_ticket_images, migrate_tickets
+from tableshift.plans.tickets import (
+    comment_parents,
+    migrate_ticket_comments,
+    migrate_ticket_images,
+    migrate_tickets,
+)
 from tableshift.sources.targets import ParquetTarget
 
 
@@ -67,6 +77,33 @@ def stream_transform(spark: SparkSession, source_path: str, schema: StructType,
     return write_rows(transform(stream), target_path, checkpoint, once)
 
 
+def stream_batches(spark: SparkSession, source_path: str, schema: StructType,
+                   transform: Callable[[DataFrame], DataFrame], target_path: str,
+                   checkpoint: str, once: bool = True,
+                   files_per_batch: int | None = None) -> StreamingQuery:
+    """Run ``transform`` over each batch of a file stream; read the target with
+    :func:`read_batches`."""
+    stream = read_stream(spark, source_path, schema, files_per_batch)
+    return _write_each(stream, transform, target_path, checkpoint, once)
+
+
+def _write_each(stream: DataFrame, transform: Callable[[DataFrame], DataFrame], target_path: str,
+                checkpoint: str, once: bool, output_mode: str = "append") -> StreamingQuery:
+    def write(batch: DataFrame, batch_id: int) -> None:
+        # A batch without rows still leaves a file that names the columns.
+        transform(batch).write.mode("overwrite").parquet(f"{target_path}/{BATCH_COLUMN}={batch_id}")
+
+    query = _run(stream.writeStream.outputMode(output_mode).foreachBatch(write), checkpoint, once)
+    if once:
+        query.awaitTermination()
+    return query
+
+
+def read_batches(spark: SparkSession, target_path: str) -> DataFrame:
+    """All rows that a stream wrote batch by batch."""
+    return spark.read.parquet(target_path).drop(BATCH_COLUMN)
+
+
 def stream_tickets(spark, source_path, schema, target_path, checkpoint, **kw) -> StreamingQuery:
     """Tickets as they arrive, with the batch ticket rules; source ids kept."""
     return stream_transform(spark, source_path, schema, migrate_tickets, target_path,
@@ -76,17 +113,15 @@ def stream_tickets(spark, source_path, schema, target_path, checkpoint, **kw) ->
 def stream_ticket_comments(spark, source_path, schema, tickets: DataFrame, target_path,
                            checkpoint, **kw) -> StreamingQuery:
     """Comments as they arrive, checked against a static ticket table."""
-    return stream_transform(spark, source_path, schema,
-                            lambda s: migrate_ticket_comments(s, tickets), target_path,
-                            checkpoint, **kw)
+    return stream_batches(spark, source_path, schema, lambda b: migrate_ticket_comments(b, tickets),
+                          target_path, checkpoint, **kw)
 
 
 def stream_ticket_images(spark, source_path, schema, tickets: DataFrame, target_path,
                          checkpoint, **kw) -> StreamingQuery:
     """Ticket image records as they arrive, checked against a static ticket table."""
-    return stream_transform(spark, source_path, schema,
-                            lambda s: migrate_ticket_images(s, tickets), target_path,
-                            checkpoint, **kw)
+    return stream_batches(spark, source_path, schema, lambda b: migrate_ticket_images(b, tickets),
+                          target_path, checkpoint, **kw)
 
 
 def stream_news_images(spark, source_path, schema, target_path, checkpoint, **kw) -> StreamingQuery:
@@ -132,20 +167,11 @@ def stream_comment_counts(spark, source_path, schema, tickets: DataFrame, target
     current totals with :func:`read_latest_counts`.
     """
     stream = read_stream(spark, source_path, schema, files_per_batch)
-    counts = (migrate_ticket_comments(stream, tickets)
-              .groupBy("ticket_id")
-              .agg(F.count(F.lit(1)).alias("comments"),
-                   F.max("created_at").alias("last_comment_at")))
-
-    def write_changes(batch: DataFrame, batch_id: int) -> None:
-        # A batch without rows still leaves a file that names the columns.
-        batch.write.mode("overwrite").parquet(f"{target_path}/{BATCH_COLUMN}={batch_id}")
-
-    writer = counts.writeStream.outputMode("update").foreachBatch(write_changes)
-    query = _run(writer, checkpoint, once)
-    if once:
-        query.awaitTermination()
-    return query
+    counts = (since_cutoff(stream, "created_at", CUTOFF).where("ticket_id is not null").groupBy("ticket_id")
+              .agg(F.count(F.lit(1)).alias("comments"), F.max("created_at").alias("last_comment_at")))
+    # Tickets are checked after counting, when each has a single row.
+    return _write_each(counts, lambda batch: filter_by_parent(batch, comment_parents(tickets), "ticket_id"),
+                       target_path, checkpoint, once, "update")
 
 
 def read_latest_counts(spark: SparkSession, target_path: str, key: str = "ticket_id") -> DataFrame:

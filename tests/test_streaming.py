@@ -42,7 +42,20 @@ def test_stream_equals_batch_and_restarts_without_doubling(spark, scratch):
     _write_batches(comments.where("id < 50"), src, 2)
     streaming.stream_ticket_comments(spark, src, comments.schema, tickets, out, chk, files_per_batch=1)
     expected = rows(migrate_ticket_comments(comments.unionByName(comments.where("id < 50")), tickets))
-    assert rows(spark.read.parquet(out)) == expected
+    assert rows(streaming.read_batches(spark, out)) == expected
+
+
+def test_a_busy_ticket_is_split_off_in_every_batch(spark, scratch, monkeypatch):
+    from tableshift.operators import joins
+    tickets, comments = _sources(spark)
+    busy, found = comments.withColumn("ticket_id", F.when(F.col("id") % 3 > 0, 1).otherwise(F.col("ticket_id"))), []
+    monkeypatch.setattr(joins, "DEFAULT_BROADCAST_MAX_ROWS", 0)
+    monkeypatch.setattr(joins, "hot_keys", lambda *args, real=joins.hot_keys: found.append(real(*args)) or found[-1])
+    src, out, chk = (os.path.join(scratch, p) for p in ("src", "out", "chk"))
+    _write_batches(busy, src, 2)
+    streaming.stream_ticket_comments(spark, src, busy.schema, tickets, out, chk, files_per_batch=1)
+    assert len(found) == 2 and all(1 in keys for keys in found)
+    assert rows(streaming.read_batches(spark, out)) == rows(migrate_ticket_comments(busy, tickets))
 
 
 def test_stream_dedupe_drops_late_repeats(spark, scratch):
