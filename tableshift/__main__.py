@@ -91,6 +91,8 @@ def main(argv: list[str] | None = None) -> int:
     p_refresh = sub.add_parser("refresh", help="clear and reload one domain")
     p_refresh.add_argument("domain", choices=sorted(DOMAINS))
     p_refresh.add_argument("--also-clear", nargs="*", default=[])
+    p_load = sub.add_parser("load", help="run the job of one target table alone")
+    p_load.add_argument("table", choices=sorted(t.name for t in refresh.JOBS))
     p_all = sub.add_parser("migrate-all", help="refresh every domain, then append accounts")
     p_run = sub.add_parser("run", help="run one job and write its result")
     p_run.add_argument("name")
@@ -103,10 +105,10 @@ def main(argv: list[str] | None = None) -> int:
     p_stream.add_argument("--checkpoint", required=True)
     p_stream.add_argument("--once", action="store_true", help="stop when the present files are done")
     p_stream.add_argument("--master")
-    for p in (p_refresh, p_all, p_run):
+    for p in (p_refresh, p_load, p_all, p_run):
         p.add_argument("--source", required=True)
         p.add_argument("--master")
-    for p in (p_refresh, p_all):
+    for p in (p_refresh, p_load, p_all):
         p.add_argument("--target", required=True)
     args = parser.parse_args(argv)
 
@@ -118,6 +120,9 @@ def main(argv: list[str] | None = None) -> int:
         counts = refresh.refresh_domain(DOMAINS[args.domain], _catalog(spark, args.source),
                                         ParquetTarget(spark, args.target), args.also_clear)
         print(json.dumps(counts))
+    elif args.command == "load":
+        count = refresh.load_table(args.table, _catalog(spark, args.source), ParquetTarget(spark, args.target))
+        print(json.dumps({args.table: count}))
     elif args.command == "migrate-all":
         catalog = _catalog(spark, args.source)
         domains = [d for d in refresh.DOMAINS if all(s in catalog for s in d.sources)]

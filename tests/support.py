@@ -28,6 +28,8 @@ def duck_for(folder: str) -> duckdb.DuckDBPyConnection:
 
 
 def _norm(value):
+    if isinstance(value, list):
+        return tuple(map(_norm, value))
     if isinstance(value, float):
         if math.isnan(value):
             return "nan"

@@ -26,6 +26,14 @@ def test_refresh_a_domain(spark, scratch, capsys):
     assert ParquetTarget(spark, target).read("Event").count() > 0
 
 
+def test_load_one_table(spark, scratch, capsys):
+    target = os.path.join(scratch, "single")
+    assert main(["load", "Event", "--source", data_dir(), "--target", target]) == 0
+    loaded = ParquetTarget(spark, target)
+    assert f'"Event": {loaded.row_count("Event")}' in capsys.readouterr().out
+    assert loaded.row_count("Event") > 0 and not loaded.exists("EventImage")
+
+
 def test_stream_once(spark, scratch):
     files, tickets = os.path.join(scratch, "files"), os.path.join(scratch, "tickets")
     spark.read.parquet(os.path.join(data_dir(), "ticket_comments.parquet")).write.parquet(files)
