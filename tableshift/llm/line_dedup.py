@@ -1,51 +1,70 @@
 """Line deduplication by winnowing over line hashes.
 
-Of every ``MIN_LINES`` consecutive lines, the one with the lowest hash is
-selected as a fingerprint. Texts that share so many lines in a row therefore
-share a fingerprint for certain. Positions with the same fingerprint are
-joined, the match is extended to the lines before and after it, and every run
-of ``MIN_LINES`` lines that also stands earlier is deleted. Longer repeats are
-deleted whole, as every run inside them is found.
+A run of lines counts as repeated if it has ``MIN_LINES`` lines, or fewer with
+``MIN_WORDS`` words together: long passages go however few lines they take,
+and short common lines stay. Of every such run, the line with the lowest hash
+is selected as a fingerprint, so equal runs share a fingerprint for certain.
+Positions with the same fingerprint are joined, the match is extended to the
+lines before and after it, and every run that also stands earlier is deleted.
+Longer repeats are deleted whole, as every run inside them is found.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+from functools import reduce
+from operator import add
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MIN_LINES = 3
+MIN_WORDS = 50
 
 
-def repeated_lines(docs: DataFrame, min_lines: int = MIN_LINES) -> DataFrame:
+def repeated_lines(docs: DataFrame, min_lines: int = MIN_LINES, min_words: int = MIN_WORDS) -> DataFrame:
     """(doc_id, line_numbers): the lines of each document that repeat earlier
     ones, counted from 0. Documents without any give no row.
 
     Earlier means a smaller doc_id, or a place further up in the same document.
     Lines are compared without outer blanks; blank lines are passed over, and
-    runs may extend across them.
+    runs may extend across them. Words are what stands between blanks.
     """
     numbered = F.transform(F.split("text", "\n"), lambda x, i: F.struct(
-        i.alias("number"), F.when(F.trim(x) != "", F.xxhash64(F.trim(x))).alias("hash")))
+        i.alias("number"), F.when(F.trim(x) != "", F.xxhash64(F.trim(x))).alias("hash"),
+        F.regexp_count(x, F.lit(r"\S+")).alias("words")))
     lines = (docs.select(F.col("doc_id").alias("doc"), F.filter(numbered, lambda x: x["hash"].isNotNull()).alias("lines"))
-                 .where(F.size("lines") >= min_lines)
-                 .select("doc", F.col("lines.number").alias("numbers"), F.col("lines.hash").alias("hashes")))
+                 .select("doc", F.col("lines.number").alias("numbers"), F.col("lines.hash").alias("hashes"),
+                         F.col("lines.words").alias("words")))
+
+    def counts(start: Column, n: int) -> Column:
+        """Whether the ``n`` lines from ``start`` on are enough for a run."""
+        inside = start + n <= F.size("hashes")
+        if n == min_lines:
+            return inside
+        return inside & (reduce(add, [F.get("words", start + i) for i in range(n)]) >= min_words)
+
+    def selected(start: Column, n: int) -> Column:
+        return F.array_min(F.transform(F.slice("hashes", start + 1, n), lambda x, i: F.struct(
+            x.alias("hash"), (start + i).alias("at"))))["at"]
+
+    def every_run(what: Callable[[Column, int], Column]) -> Column:
+        """``what`` for each start and number of lines that make a run, without nulls."""
+        def of_length(n: int) -> Column:
+            return F.transform("hashes", lambda _, i: F.when(counts(i, n), what(i, n)))
 
-    def selected(i):
-        return F.array_min(F.transform(F.slice("hashes", i + 1, min_lines), lambda x, j: F.struct(
-            x.alias("hash"), (i + j).alias("at"))))
+        return F.array_compact(F.concat(*map(of_length, range(1, min_lines + 1))))
 
-    chosen = F.array_distinct(F.transform(F.sequence(F.lit(0), F.size("hashes") - min_lines), selected))
+    chosen = F.array_distinct(every_run(selected))
     # The lines around a fingerprint are all that the extension needs.
-    first = F.greatest(F.col("print.at") - (min_lines - 1), F.lit(0))
-    prints = (lines.select("doc", "numbers", "hashes", F.explode(chosen).alias("print"))
-                   .select("doc", F.col("print.hash").alias("hash"),
-                           F.slice("numbers", first + 1, F.col("print.at") - first + min_lines).alias("numbers"),
-                           F.slice("hashes", first + 1, F.col("print.at") - first + min_lines).alias("hashes")))
+    first = F.greatest(F.col("at") - (min_lines - 1), F.lit(0))
+    around = [F.slice(c, first + 1, F.col("at") - first + min_lines).alias(c) for c in ("numbers", "hashes", "words")]
+    prints = (lines.withColumn("at", F.explode(chosen))
+                   .select("doc", F.get("hashes", F.col("at")).alias("hash"), (F.col("at") - first).alias("at"), *around))
     met = prints.groupBy("hash").agg(F.count("*").alias("places")).where("places > 1").drop("places")
-    starts = F.explode(F.sequence(F.lit(1), F.size("hashes") - min_lines + 1))
-    runs = (prints.join(met, "hash").withColumn("start", starts)
-                  .select("doc", F.slice("numbers", F.col("start"), min_lines).alias("numbers"),
-                          F.slice("hashes", F.col("start"), min_lines).alias("run")))
+    around_print = every_run(lambda i, n: F.when(F.col("at").between(i, i + n - 1), F.struct(
+        F.slice("numbers", i + 1, n).alias("numbers"), F.slice("hashes", i + 1, n).alias("run"))))
+    runs = prints.join(met, "hash").select("doc", F.inline(around_print))
     place = F.struct("doc", "numbers")
     earliest = runs.groupBy("run").agg(F.min(place).alias("earliest"), F.max(place).alias("latest"))
     later = runs.join(earliest.where("earliest < latest"), "run").where(place > F.col("earliest"))
@@ -53,14 +72,13 @@ def repeated_lines(docs: DataFrame, min_lines: int = MIN_LINES) -> DataFrame:
         F.array_distinct(F.flatten(F.collect_set("numbers"))).alias("line_numbers"))
 
 
-def remove_repeated_lines(docs: DataFrame, min_lines: int = MIN_LINES) -> DataFrame:
+def remove_repeated_lines(docs: DataFrame, min_lines: int = MIN_LINES, min_words: int = MIN_WORDS) -> DataFrame:
     """``docs`` with later repeats of runs of lines deleted from ``text``.
 
     Keeps all rows and columns and sets ``removed_lines``, the number of lines
-    deleted. Null texts stay null and texts of fewer than ``min_lines`` lines
-    stay as they are. Rows with the same doc_id and text don't repeat each other.
+    deleted. Null texts stay null. Rows with the same doc_id and text don't repeat each other.
     """
-    found = repeated_lines(docs, min_lines).select(F.col("doc_id").alias("_repeating"), "line_numbers")
+    found = repeated_lines(docs, min_lines, min_words).select(F.col("doc_id").alias("_repeating"), "line_numbers")
     gone = found["line_numbers"]
     kept = F.array_join(F.filter(F.split("text", "\n"), lambda _, i: ~F.array_contains(gone, i)), "\n")
     columns = [c for c in docs.columns if c != "removed_lines"]

@@ -90,6 +90,15 @@ def test_repeated_lines_are_deleted(spark):
                    6: ("q", 3), 7: ("", 0)}
 
 
+def test_long_passages_of_few_lines_are_deleted(spark):
+    long, half, other, short = text(20, 50), text(21, 30), text(22, 30), text(23, 49)
+    rows = [(1, long), (2, f"a\n {long}\nb"), (3, long), (4, f"{half}\n\n{other}\nc"), (5, f"d\n{half}\n{other}"),
+            (6, half), (7, short), (8, short), (9, f"{long}\na"), (10, f"e\n{long}\na")]
+    df = spark.createDataFrame(rows, "doc_id bigint, text string")
+    got = {r.doc_id: (r.text, r.removed_lines) for r in line_dedup.remove_repeated_lines(df).collect()}
+    assert got == {**{i: (t, 0) for i, t in rows}, 2: ("a\nb", 1), 3: ("", 1), 5: ("d", 2), 9: ("a", 1), 10: ("e", 2)}
+
+
 def test_mix_meets_its_targets(spark):
     sizes = {"a": 40, "b": 300, "c": 300, None: 100}
     rows = [(i * 10 + k, "w " * (1 + i % 7), s) for k, (s, n) in enumerate(sizes.items()) for i in range(n)]
