@@ -29,8 +29,8 @@ from pyspark.sql import functions as F
 from tableshift.llm.words import SHINGLE_WORDS, hash_words, shingles, slices
 
 MIN_SIMILARITY = 0.8
-RADIUS = 11
-ITEMS_PER_PASS = 20_000
+RADIUS = 15
+ITEMS_PER_PASS = 4_000
 POSITIONS_AT_ONCE = 1 << 13
 
 _BLOCKS, _BLOCK_BITS = 4, 16

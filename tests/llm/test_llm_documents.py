@@ -61,6 +61,20 @@ def test_benchmark_items_are_found(spark, docs):
     assert left.columns == docs.columns and left.count() == docs.count() - 3
 
 
+def test_edited_benchmark_items_are_found(spark):
+    # Made-up items with one word replaced: 0.8 similar or more from 49 words on.
+    items = [(i, text(1000 + i, 49 + i % 11)) for i in range(440)]
+    edited = []
+    for i, item in items:
+        own = item.split()
+        own[random.Random(i).randrange(4, len(own) - 4)] = "edited"
+        edited.append((i, f"{text(3000 + i, 20)} {' '.join(own)} {text(5000 + i, 20)}"))
+    found = decontamination.find_benchmark_items(spark.createDataFrame(edited, "doc_id bigint, text string"),
+                                                 spark.createDataFrame(items, "item_id bigint, text string")).collect()
+    assert all(r.doc_id == r.item_id and r.similarity >= 0.8 for r in found)
+    assert len(found) >= 0.95 * len(items)
+
+
 def test_repeated_strings_equal_brute_force(spark):
     a = text(5, 80)
     texts = [a, None, "", "é" * 120, "ab" * 150, a[:150] + "!" + a[150:], a, "x" * 99, "x" * 99, "é" * 70 + a[:120]]
