@@ -1,7 +1,9 @@
 """Benchmark decontamination: find documents that contain a benchmark item.
 
-Every document is read with sliding windows of the items' lengths (an item is
-looked up by its first words at the next shorter of a few lengths). A window's
+Every document is read with sliding windows of a few lengths. An item is looked
+up by its first words at the longest of these that it fills, and by its first
+and last words at one so short that a copy without some words at an end, but
+still similar enough, fills it as well. A window's
 SimHash (64 bits over its word shingles) is compared with the items' through
 four 16-bit blocks: two fingerprints within ``RADIUS`` bits differ by at most
 ``RADIUS // 4`` bits in one block at least, so looking each block up among the
@@ -80,9 +82,9 @@ def _flips(most: int) -> np.ndarray:
 
 @dataclass
 class _Length:
-    """The items looked up with windows of one length: their fingerprints, and
-    for each block the items by every block value near theirs."""
-    items: np.ndarray
+    """The parts of items looked up with windows of one length: item and place
+    in it, fingerprints, and for each block the parts by every value near theirs."""
+    parts: np.ndarray
     prints: np.ndarray
     known: list[np.ndarray]
     starts: list[np.ndarray]
@@ -92,20 +94,23 @@ class _Length:
 class ItemIndex:
     """Benchmark items ready to be searched for."""
 
-    def __init__(self, items: list[tuple[int, str | None]]):
+    def __init__(self, items: list[tuple[int, str | None]], min_similarity: float = MIN_SIMILARITY):
         words = hash_words(pa.array([text for _, text in items], pa.string()))
         self.ids = [item_id for item_id, _ in items]
         self.grams = [shingles(words.hashes[a:b]) for a, b in zip(words.first, words.first[1:])]
         self.weights = [Counter(g.tolist()) for g in self.grams]
         lengths = np.array(window_lengths(max(map(len, self.grams), default=0)))
-        by_length = defaultdict(list)
+        by_length = defaultdict(set)
         for i, grams in enumerate(self.grams):
             if len(grams):
-                by_length[int(lengths[lengths <= len(grams)].max())].append(i)
-        self.lengths = {n: self._indexed(n, np.array(rows)) for n, rows in sorted(by_length.items())}
-
-    def _indexed(self, length: int, rows: np.ndarray) -> _Length:
-        prints = np.array([next(simhashes(self.grams[i][:length], [length]))[1][0] for i in rows], np.uint64)
+                longest, short = (int(lengths[lengths <= most].max())
+                                  for most in (len(grams), max(1, int(min_similarity * len(grams)))))
+                by_length[longest].add((i, 0))
+                by_length[short] |= {(i, 0), (i, len(grams) - short)}
+        self.lengths = {n: self._indexed(n, np.array(sorted(parts))) for n, parts in sorted(by_length.items())}
+
+    def _indexed(self, length: int, parts: np.ndarray) -> _Length:
+        prints = np.array([next(simhashes(self.grams[i][at:at + length], [length]))[1][0] for i, at in parts], np.uint64)
         flips, known, starts, members = _flips(RADIUS // _BLOCKS), [], [], []
         for block in prints.view(np.uint16).reshape(-1, _BLOCKS).T:
             near = (block[:, None] ^ flips[None, :]).ravel()
@@ -113,10 +118,10 @@ class ItemIndex:
             starts.append(np.searchsorted(near[order], np.arange((1 << _BLOCK_BITS) + 1)))
             known.append(np.diff(starts[-1]) > 0)
             members.append((order // len(flips)).astype(np.int32))
-        return _Length(rows, prints, known, starts, members)
+        return _Length(parts, prints, known, starts, members)
 
-    def near(self, prints: np.ndarray, length: int) -> Iterator[tuple[int, int]]:
-        """(window, item) for all fingerprints within the radius of an item's."""
+    def near(self, prints: np.ndarray, length: int) -> Iterator[tuple[int, int, int]]:
+        """(window, item, place in it) for all fingerprints within the radius of a part's."""
         index, found = self.lengths[length], []
         for b, block in enumerate(prints.view(np.uint16).reshape(-1, _BLOCKS).T):
             at = np.flatnonzero(index.known[b].take(block))
@@ -126,7 +131,7 @@ class ItemIndex:
             turn = np.arange(len(window)) - np.repeat(np.cumsum(count) - count, count)
             member = index.members[b][np.repeat(low, count) + turn]
             close = np.bitwise_count(prints[window] ^ index.prints[member]) <= RADIUS
-            found.append(np.stack([window[close], index.items[member[close]]], axis=1))
+            found.append(np.column_stack([window[close], index.parts[member[close]]]))
         return map(tuple, np.unique(np.concatenate(found), axis=0).tolist())
 
     def similarity(self, grams: np.ndarray, item: int) -> float:
@@ -144,16 +149,18 @@ def _matches(words, index: ItemIndex, min_similarity: float) -> dict[tuple[int,
     for start in range(0, len(grams), POSITIONS_AT_ONCE):
         part = grams[start:start + POSITIONS_AT_ONCE + longest - 1]
         for length, prints in simhashes(part, list(index.lengths)):
-            for window, item in index.near(prints[:POSITIONS_AT_ONCE], length):
+            for window, item, place in index.near(prints[:POSITIONS_AT_ONCE], length):
                 at = start + window
                 text = int(np.searchsorted(words.first, at, side="right")) - 1
-                end = min(at + len(index.grams[item]), int(words.first[text + 1]) - SHINGLE_WORDS + 1)
-                if end - at < length:
+                last = int(words.first[text + 1]) - SHINGLE_WORDS + 1
+                if at + length > last:
                     continue
-                similarity = index.similarity(grams[at:end], item)
+                begin = max(at - place, int(words.first[text]))
+                end = min(at - place + len(index.grams[item]), last)
+                similarity = index.similarity(grams[begin:end], item)
                 if similarity >= min_similarity and similarity > best.get((text, item), (0,))[0]:
-                    first = int(at - words.first[text])
-                    best[text, item] = similarity, first, int(end - at) + SHINGLE_WORDS - 1
+                    first = int(begin - words.first[text])
+                    best[text, item] = similarity, first, int(end - begin) + SHINGLE_WORDS - 1
     return best
 
 
@@ -178,7 +185,7 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame,
         sent = spark.sparkContext.broadcast([tuple(r) for r in part.collect()])
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            index = ItemIndex(sent.value)
+            index = ItemIndex(sent.value, min_similarity)
             for batch in batches:
                 rows = []
                 for start, column in slices(batch.column(1)):

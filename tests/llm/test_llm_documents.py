@@ -75,6 +75,17 @@ def test_edited_benchmark_items_are_found(spark):
     assert len(found) >= 0.95 * len(items)
 
 
+def test_items_short_of_some_words_are_found(spark):
+    items = [(n, text(n, n)) for n in range(10, 60)]
+    docs = [(n * 10 + k, " ".join(part)) for n, item in items for own in [item.split()] for less in [(n - 4) // 5]
+            for k, part in enumerate([own[:-1], own[1:], own[:n - less], own[less:]])]
+    found = decontamination.find_benchmark_items(spark.createDataFrame(docs, "doc_id bigint, text string"),
+                                                 spark.createDataFrame(items, "item_id bigint, text string")).collect()
+    want = {i: len(t.split()) for i, t in docs if len(t.split()) - 4 >= 0.8 * (i // 10 - 4)}
+    assert {r.doc_id: r.n_words for r in found} == want
+    assert all(r.item_id == r.doc_id // 10 and r.first_word == 0 for r in found)
+
+
 def test_repeated_strings_equal_brute_force(spark):
     a = text(5, 80)
     texts = [a, None, "", "é" * 120, "ab" * 150, a[:150] + "!" + a[150:], a, "x" * 99, "x" * 99, "é" * 70 + a[:120]]
