@@ -4,7 +4,8 @@ All rolling word three-grams of the texts are joined with those of the license
 templates. A match at word p of a text and word q of a template votes for the
 diagonal p - q, the place where the template would start. Diagonals next to
 each other, as inserted or missing words leave them, are merged; a span is
-verified if enough of the template's three-grams stand there.
+verified if enough of the template's three-grams stand there: a differing word
+breaks three of them, and long templates allow for more such words.
 """
 
 from __future__ import annotations
@@ -14,7 +15,8 @@ from pyspark.sql import functions as F
 
 GRAM_WORDS = 3
 MAX_SHIFT = 2
-MIN_COVERAGE = 0.8
+# One word may differ for so many words of a template.
+WORDS_PER_CHANGE = 7
 
 # Phrases that count as a license notice wherever all their words stand in a row.
 PHRASES = [
@@ -22,19 +24,34 @@ PHRASES = [
     ("apache-2", "apache license version 2"),
     ("cc-by-nc", "cc by nc"),
 ]
-# Further notices, found even if a few of their words differ.
+# Further notices. Long ones are found even if a few of their words differ; short
+# ones are names, which mean another license with any other word.
 NOTICES = [
     ("apache-2", "you may not use this file except in compliance with the license"),
     ("bsd", "redistribution and use in source and binary forms with or without modification are permitted"),
     ("cc-by-sa", "cc by sa"),
+    ("cc-by-sa", "creative commons attribution sharealike"),
+    ("cc-by-sa", "this work is licensed under a creative commons attribution sharealike 4 0 international license"),
     ("cc0", "cc0 1 0 universal"),
+    ("cc0", "has waived all copyright and related or neighboring rights to this work"),
     ("gpl-2", "gnu general public license version 2"),
+    ("gpl-2", "gnu general public license as published by the free software foundation version 2"),
+    ("gpl-2", "gnu general public license as published by the free software foundation either version 2"),
     ("gpl-3", "gnu general public license version 3"),
+    ("gpl-3", "gnu general public license as published by the free software foundation version 3"),
+    ("gpl-3", "gnu general public license as published by the free software foundation either version 3"),
     ("lgpl", "gnu lesser general public license"),
+    ("lgpl", "gnu lesser general public license as published by the free software foundation"),
     ("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software"),
+    ("mit", "the above copyright notice and this permission notice shall be included in all copies or substantial portions"),
     ("mpl-2", "mozilla public license version 2"),
+    ("mpl-2", "this source code form is subject to the terms of the mozilla public license v 2 0"),
 ]
+# What tells licenses with otherwise equal notices apart; these words may not differ.
+DECIDING = {"gnu general public", "gnu lesser general", "foundation version 2", "foundation version 3", "either version 2",
+            "either version 3", "commons attribution sharealike", "mozilla public license", "license v 2"}
 
+_TEMPLATE = ["template", "label", "base", "n_grams", "least"]
 _BETWEEN = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
 
@@ -47,11 +64,19 @@ def _word_grams(df: DataFrame) -> DataFrame:
 
 
 def _template_grams(spark: SparkSession) -> DataFrame:
-    rows = [(i, label, text, i < len(PHRASES)) for i, (label, text) in enumerate(PHRASES + NOTICES)]
-    templates = spark.createDataFrame(rows, "template int, label string, text string, base boolean")
-    last = F.size("words") - GRAM_WORDS + 1
-    return _word_grams(templates).select("template", "label", "base", last.alias("n_grams"),
-                                         F.posexplode(F.slice("grams", F.lit(1), last)).alias("template_word", "gram"))
+    rows = []
+    for i, (label, text) in enumerate(PHRASES + NOTICES):
+        words = text.split()
+        n_grams = len(words) - GRAM_WORDS + 1
+        deciding = [k for k in range(n_grams) if " ".join(words[k:k + GRAM_WORDS]) in DECIDING]
+        least = n_grams - GRAM_WORDS * (len(words) // WORDS_PER_CHANGE)
+        rows.append((i, label, text, i < len(PHRASES), n_grams, least, deciding))
+    templates = spark.createDataFrame(rows, "template int, label string, text string, base boolean, n_grams int, "
+                                            "least int, deciding array<int>")
+    grams = _word_grams(templates).select(
+        *_TEMPLATE, "deciding", F.posexplode(F.slice("grams", F.lit(1), F.col("n_grams"))).alias("template_word", "gram"))
+    return grams.withColumn("decides", F.array_contains("deciding", F.col("template_word")).cast("int")).withColumn(
+        "n_deciding", F.size("deciding")).drop("deciding")
 
 
 def scan_licenses(docs: DataFrame) -> DataFrame:
@@ -75,18 +100,19 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     met = (counted.join(F.broadcast(templates), (F.col("gram") == F.col("template_gram")) & (F.col("place") > 0), "left")
                   .where("place = 0 or template is not null"))
     start = F.when(F.col("place") > 0, F.col("place") - 1 - F.col("template_word"))
-    diagonals = met.groupBy("doc", "template", "label", "base", "n_grams", start.cast("bigint").alias("start")).agg(
-        F.count("*").alias("votes"), F.max(F.when(F.col("place") == 0, F.col("gram"))).alias("n_words"))
+    diagonals = met.groupBy("doc", *_TEMPLATE, "n_deciding", start.cast("bigint").alias("start")).agg(
+        F.count("*").alias("votes"), F.sum("decides").alias("decided"), F.max(F.when(F.col("place") == 0, F.col("gram"))).alias("n_words"))
 
     in_order = Window.partitionBy("doc", "template").orderBy("start")
     apart = F.coalesce(F.col("start") - F.lag("start").over(in_order) > MAX_SHIFT, F.lit(True))
     spans = (diagonals.withColumn("span", F.sum(apart.cast("int")).over(in_order))
-                      .groupBy("doc", "template", "label", "base", "n_grams", "span")
-                      .agg(F.sum("votes").alias("votes"), F.max("n_words").alias("n_words"),
+                      .groupBy("doc", *_TEMPLATE, "n_deciding", "span")
+                      .agg(F.sum("votes").alias("votes"), F.sum("decided").alias("decided"), F.max("n_words").alias("n_words"),
                            F.collect_list(F.when(F.col("votes") == F.col("n_grams"), F.col("start"))).alias("exact")))
     coverage = F.least(F.col("votes") / F.col("n_grams"), F.lit(1.0))
     exact = F.when(F.col("base"), F.col("exact"))
-    label = F.when(F.when(F.col("base"), F.size("exact") > 0).otherwise(coverage >= MIN_COVERAGE), F.col("label"))
+    enough = (F.col("votes") >= F.col("least")) & (F.col("decided") >= F.col("n_deciding"))
+    label = F.when(F.when(F.col("base"), F.size("exact") > 0).otherwise(enough), F.col("label"))
     return (spans.withColumn("found", label).groupBy("doc").agg(
         F.max("n_words").alias("n_words"),
         F.coalesce(F.sum(F.size(exact)), F.lit(0)).cast("bigint").alias("n_base"),

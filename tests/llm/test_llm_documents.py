@@ -151,6 +151,25 @@ def test_license_places(spark):
                    4: (2, 0, *none), 5: (6, 0, None, None, "", "gpl-3", 1.0), 6: (0, 0, *none)}
 
 
+def test_license_notices_with_differing_words(spark):
+    gpl = "GNU General Public License as published by the Free Software Foundation, either version 3"
+    rows = [(gpl, "gpl-3"), (gpl.replace("3", "2 of the License"), "gpl-2"), (gpl.replace(" either", ""), "gpl-3"),
+            (gpl.replace("License", "Licence"), "gpl-3"), (gpl.replace("General", "Lesser General"), "lgpl"),
+            (gpl.replace("General", "Affero General"), ""), (gpl.replace("3", "4"), ""),
+            ("GNU General Public License version 4", "")]
+    for label, notice in licenses.NOTICES:
+        own = notice.split()
+        if len(own) < licenses.WORDS_PER_CHANGE:
+            continue
+        fixed = {k + i for k in range(len(own)) if " ".join(own[k:k + 3]) in licenses.DECIDING for i in range(3)}
+        for i in set(range(1, len(own) - 1)) - fixed:
+            rows += [(" ".join(["a", *own[:i], "other", *own[i + 1:], "b"]), label),
+                     (" ".join(["a", *own[:i], "other", *own[i:], "b"]), label)]
+    df = spark.createDataFrame([(i, t) for i, (t, _) in enumerate(rows)], "doc_id bigint, text string")
+    got = {r.doc_id: r.labels for r in licenses.scan_licenses(df).collect()}
+    assert [(t, got[i]) for i, (t, _) in enumerate(rows)] == rows
+
+
 def test_repeated_rows_are_scanned_one_by_one(spark):
     df = spark.createDataFrame([(1, "under the MIT license")] * 3 + [(1, "x"), (None, "cc by nc")], "doc_id bigint, text string")
     got = sorted(((r.doc_id, r.n_words, r.n_base, r.labels) for r in licenses.scan_licenses(df).collect()), key=str)
