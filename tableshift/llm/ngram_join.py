@@ -183,6 +183,8 @@ def near_duplicates(docs: DataFrame, min_similarity: float = MIN_SIMILARITY) ->
 
 
 def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
-    """One document of each near-duplicate class, with all its columns."""
+    """One document of each near-duplicate class, with all its columns. Of rows
+    with the same doc_id and text, one is kept."""
     repeats = near_duplicates(docs, **options).where("not kept").select(F.col("doc_id").alias("repeat_doc"))
-    return docs.join(repeats.distinct(), docs["doc_id"] == repeats["repeat_doc"], "left_anti")
+    kept = docs.join(repeats.distinct(), docs["doc_id"] == repeats["repeat_doc"], "left_anti")
+    return kept.dropDuplicates(["doc_id", "text"])

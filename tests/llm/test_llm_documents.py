@@ -49,6 +49,14 @@ def test_near_duplicates_equal_brute_force(docs):
         i for i, r in got.items() if r.kept)
 
 
+def test_one_of_repeated_rows_is_kept(spark):
+    rows = [(1, text(1, 40)), (1, text(1, 40)), (2, text(1, 40)), (2, text(1, 40)), (3, text(2, 40)), (3, text(2, 40)),
+            (4, None), (None, text(3, 40)), (None, text(4, 40))]
+    df = spark.createDataFrame(rows, "doc_id bigint, text string").repartition(3)
+    got = sorted(map(tuple, ngram_join.drop_near_duplicates(df).collect()), key=str)
+    assert got == sorted([rows[0], rows[4], *rows[6:]], key=str)
+
+
 def test_benchmark_items_are_found(spark, docs):
     items = [(1, " ".join(text(2, 20_000).split()[15_000:15_040])), (2, text(3, 60)), (3, text(99, 50)),
              (4, None), (5, "one two"), (6, " ".join(text(3, 60).split()[:59] + ["other"]))]
