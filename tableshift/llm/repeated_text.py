@@ -1,20 +1,19 @@
 """Exact removal of repeated text: every string of ``THRESHOLD`` bytes that
 starts earlier in the corpus is cut out, wherever it stands.
 
-This is the search a suffix array is built for, limited to the depth it needs:
-suffixes are grouped by their leading bytes only, most significant digit first,
-and a suffix alone in its group is dropped at once. After the last digit, equal
-groups are exactly the repeated strings.
+This finds the repeats that a suffix array would show, but orders no suffixes:
+strings are grouped by the hash of a short part of them, the digit, and those
+that share it by the hash of the whole string.
 
-1. The first digit is ``DIGIT`` bytes long. Of the digits inside a string, the
+1. A digit is ``DIGIT`` bytes long. Of the digits inside a string, the
    one with the lowest hash (the leftmost of equals) stands for it. Equal
-   strings choose equally, so only these digits are sorted, about one in 30
+   strings choose equally, so only these digits are sent, about one in 30
    positions. Neighbouring strings mostly share their digit and travel together
    as one run.
 2. Runs with the same surroundings are settled by the first of them. Runs that
-   share their digit but not their surroundings go on to the last digit.
-3. The last digit is the whole string: all strings of the runs that are left
-   are grouped, and all but the first of each group are repeated.
+   share their digit but not their surroundings go on to the last step.
+3. All strings of the runs that are left are grouped by their whole contents,
+   and all but the first of each group are repeated.
 
 Copies of whole texts are settled beforehand by their digests. Hashes are sent
 in packed blocks, one row per task and bucket. Repeats inside a batch are
