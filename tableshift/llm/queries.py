@@ -14,8 +14,11 @@ from tableshift.llm import (
     line_dedup,
     mixing,
     ngram_join,
+    packing,
     repeated_text,
+    vector_codes,
     warc,
+    whitening,
 )
 from tableshift.session import run_folder
 from tableshift.sources.files import remove_own_folder
@@ -81,3 +84,18 @@ def page_archives(spark: SparkSession, folder: str) -> DataFrame:
         return warc.read_archives(spark, target, payloads=False).drop("payload").checkpoint()
     finally:
         remove_own_folder(spark, target)
+
+
+def vector_codes_of_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding as eight codebook indexes, with its error."""
+    return vector_codes.compress_vectors(table(spark, folder, "embeddings"))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The 16 strongest whitened components of every embedding."""
+    return whitening.whiten_vectors(table(spark, folder, "embeddings"))
+
+
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The place of every piece of every document in training sequences."""
+    return packing.pack_documents(table(spark, folder, "documents"))
