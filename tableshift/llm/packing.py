@@ -20,6 +20,8 @@ import os
 import zlib
 from collections import defaultdict
 from collections.abc import Iterator
+from functools import lru_cache
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -27,48 +29,115 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tableshift.llm.words import slices
+from tableshift.llm.words import slices, text_bytes
 from tableshift.operators.numbering import sequence_number
+from tableshift.session import shared_dir
 
 SEQUENCE_TOKENS = 4096
 END_TOKEN = 1
 TOKENIZER = "word_bpe_49k.json"
 
-# Words whose ids a task remembers, and the longest of them.
-_KNOWN_WORDS, _KNOWN_LENGTH = 500_000, 40
+# Words whose ids a worker remembers at most.
+_KNOWN_WORDS = 1 << 20
+# A character between words when many are encoded at once.
+_MARK = "\x01"
+_LETTER = np.array([chr(c).isalpha() and c < 128 for c in range(256)])
+_PUNCTUATION = np.array([32 < c < 127 and not chr(c).isalnum() for c in range(256)])
 _PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint"
 
 
+def _spaced(texts: pa.Array) -> pa.Array:
+    """Texts with ASCII letters in lower case and a blank between a letter and
+    punctuation, so that fewer words differ. Special tokens would be broken
+    by this, so texts are left alone where there may be any."""
+    data, offsets = text_bytes(texts)
+    if b"<|" in data.tobytes():
+        return texts
+    letter = _LETTER[data]
+    at = np.flatnonzero(letter[:-1] & _PUNCTUATION[data[1:]]) + 1
+    data = np.insert(np.where(letter, data | 0x20, data), at, 32)
+    offsets = offsets + np.searchsorted(at, offsets)
+    return pa.LargeStringArray.from_buffers(len(texts), pa.py_buffer(offsets), pa.py_buffer(data))
+
+
+def _with_room(values: np.ndarray, size: int) -> np.ndarray:
+    """The same values with at least ``size`` places, doubled when too few."""
+    if size <= len(values):
+        return values
+    return np.concatenate([values, np.zeros(max(size, 2 * len(values)) - len(values), values.dtype)])
+
+
 class WordTokenizer:
-    """Ids of texts, by a tokenizer for which white space only separates words.
+    """Ids of texts, by a tokenizer that drops white space, ignores case and
+    keeps letters and punctuation apart.
 
-    Each word is looked up once; a word is what stands between ASCII blanks.
+    A word is what stands between ASCII blanks. Its ids are remembered, so that
+    frequent words are encoded once.
     """
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
-        self.tokenizer = Tokenizer.from_file(path)
-        self.known: dict[str, np.ndarray] = {}
+        from tokenizers import Tokenizer, pre_tokenizers
+        self.any_word, self.letters = Tokenizer.from_file(path), Tokenizer.from_file(path)
+        # Small ASCII letters alone need no preparation.
+        self.letters.normalizer, self.letters.pre_tokenizer = None, pre_tokenizers.WhitespaceSplit()
+        tokens = self.letters.get_vocab()
+        self.last = np.zeros(max(tokens.values()) + 1, bool)
+        self.last[[i for token, i in tokens.items() if token.endswith("</w>")]] = True
+        self.mark, = self._ids(self.any_word, [_MARK])
+        self._forget()
+
+    def _forget(self) -> None:
+        self.known: dict[str, int] = {}
+        # Word i has ids[begins[i]:begins[i + 1]]; both arrays have room for more.
+        self.begins, self.ids = np.zeros(1 << 16, np.int32), np.zeros(1 << 18, np.uint32)
+
+    @staticmethod
+    def _ids(tokenizer, words: list[str]) -> np.ndarray:
+        return np.array(tokenizer.encode_batch_fast([" ".join(words)], add_special_tokens=False)[0].ids, np.uint32)
+
+    def _learn(self, words: list[str]) -> None:
+        """Encode new words, many at once."""
+        letters = [w for w in words if w.isascii() and w.isalpha() and w.islower()]
+        others = [w for w in words if not (w.isascii() and w.isalpha() and w.islower()) and _MARK not in w]
+        marked = [w for w in words if _MARK in w]
+        plain = self._ids(self.letters, letters)
+        mixed = self._ids(self.any_word, [x for w in others for x in (w, _MARK)])
+        ends = np.flatnonzero(mixed == self.mark)
+        alone = [self._ids(self.any_word, [w]) for w in marked]
+        counts = [np.diff(np.flatnonzero(self.last[plain]), prepend=-1), np.diff(ends, prepend=-1) - 1,
+                  np.array([len(ids) for ids in alone], np.int64)]
+        ids, first = np.concatenate([plain, mixed[mixed != self.mark], *alone]), len(self.known)
+        self.known.update(zip(letters + others + marked, range(first, first + len(words))))
+        begin = int(self.begins[first])
+        self.begins = _with_room(self.begins, len(self.known) + 1)
+        self.ids = _with_room(self.ids, begin + len(ids))
+        self.begins[first + 1:len(self.known) + 1] = begin + np.cumsum(np.concatenate(counts))
+        self.ids[begin:begin + len(ids)] = ids
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts (without nulls) end to end, and where each text's begin and end."""
-        words = pc.ascii_split_whitespace(texts)
+        words = pc.ascii_split_whitespace(_spaced(texts))
         coded = words.flatten().dictionary_encode()
-        if len(self.known) > _KNOWN_WORDS:
-            self.known.clear()
         different = coded.dictionary.to_pylist()
-        new = [w for w in different if w not in self.known]
-        fresh = {w: np.array(e.ids, np.uint32) for w, e in zip(new, self.tokenizer.encode_batch(new, add_special_tokens=False))}
-        ids = [fresh[w] if w in fresh else self.known[w] for w in different]
-        self.known.update((w, i) for w, i in fresh.items() if len(w) <= _KNOWN_LENGTH)
-        counts = np.array([len(i) for i in ids], np.int64)
-        begins = np.cumsum(counts) - counts
-        which = coded.indices.to_numpy()
-        ends = np.r_[0, np.cumsum(counts[which])] if len(which) else np.zeros(1, np.int64)
-        at = np.repeat(begins[which] - ends[:-1], counts[which]) + np.arange(ends[-1]) if len(which) else which
-        flat = np.concatenate([np.zeros(0, np.uint32), *ids])[at]
-        return flat, ends[words.offsets.to_numpy() - words.offsets[0].as_py()]
+        if len(self.known) > _KNOWN_WORDS:
+            self._forget()
+        word = np.fromiter(map(self.known.get, different, repeat(-1)), np.int32, len(different))
+        if len(new := np.flatnonzero(word < 0)):
+            self._learn([different[i] for i in new])
+            word[new] = [self.known[different[i]] for i in new]
+        begins, which = self.begins[word], coded.indices.to_numpy()
+        counts = (self.begins[word + 1] - begins)[which]
+        ends = np.concatenate([[0], np.cumsum(counts)])
+        at = np.repeat(begins[which] - ends[:-1].astype(np.int32), counts)
+        at += np.arange(len(at), dtype=np.int32)
+        return self.ids[at], ends[words.offsets.to_numpy() - words.offsets[0].as_py()]
+
+
+@lru_cache(maxsize=1)
+def _word_tokenizer(path: str) -> WordTokenizer:
+    """The tokenizer of this worker, which keeps its words from task to task."""
+    return WordTokenizer(path)
 
 
 def document_pieces(docs: DataFrame, tokenizer: str, tokens: int = SEQUENCE_TOKENS) -> DataFrame:
@@ -77,7 +146,7 @@ def document_pieces(docs: DataFrame, tokenizer: str, tokens: int = SEQUENCE_TOKE
     Returns doc_id, piece (from 0), start, length and the CRC-32 of its ids.
     """
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordTokenizer(tokenizer)
+        encoder = _word_tokenizer(tokenizer)
         for batch in batches:
             for row, column in slices(batch.column(1)):
                 ids, ends = encoder.encode(column)
@@ -199,7 +268,8 @@ def pack_documents(docs: DataFrame, tokenizer: str | None = None, tokens: int =
     packed one by one. Other columns are ignored.
     """
     path = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
-    pieces = sequence_number(document_pieces(docs, path, tokens), "number", "length")
+    shared_dir(docs.sparkSession)
+    pieces = sequence_number(document_pieces(docs, path, tokens).checkpoint(), "number", "length")
     counts = dict(pieces.groupBy("length").count().collect())
     packing = LengthPacking(counts, tokens)
     packing.reduce()
