@@ -11,6 +11,10 @@ items' blocks with that many flipped bits misses none of them. The windows
 found this way are verified: shingles are weighted by how often they occur,
 and the weights in common, divided by those of both, must reach the threshold.
 
+Only stretches of text near a shingle of some item are read with windows, since
+no other window can pass verification. Items of fewer words than a shingle
+have one shingle of all their words, and are found where those stand.
+
 One pass over the documents does all of this without a shuffle. The items are
 sent to the tasks in blocks of bounded size; more items take more passes.
 """
@@ -28,7 +32,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tableshift.llm.pair_blocks import join_sized
 from tableshift.llm.words import SHINGLE_WORDS, hash_words, shingles, slices
+from tableshift.session import shared_dir
 
 MIN_SIMILARITY = 0.8
 RADIUS = 15
@@ -36,6 +42,8 @@ ITEMS_PER_PASS = 4_000
 POSITIONS_AT_ONCE = 1 << 13
 
 _BLOCKS, _BLOCK_BITS = 4, 16
+_LOOK_BITS = 20
+_LOOK = np.uint64((1 << _LOOK_BITS) - 1)
 MATCH_SCHEMA = "doc_id bigint, item_id bigint, first_word bigint, n_words bigint, similarity double"
 
 
@@ -108,6 +116,14 @@ class ItemIndex:
                 by_length[longest].add((i, 0))
                 by_length[short] |= {(i, 0), (i, len(grams) - short)}
         self.lengths = {n: self._indexed(n, np.array(sorted(parts))) for n, parts in sorted(by_length.items())}
+        self.known = np.unique(np.concatenate([np.zeros(0, np.uint64), *self.grams]))
+        # A first look by the low bits of a shingle settles most of them.
+        self.maybe_known = np.zeros(1 << _LOOK_BITS, bool)
+        self.maybe_known[self.known & _LOOK] = True
+        self.short = defaultdict(lambda: defaultdict(list))
+        for i, (a, b) in enumerate(zip(words.first, words.first[1:])):
+            if 0 < b - a < SHINGLE_WORDS:
+                self.short[int(b - a)][int(shingles(words.hashes[a:b], int(b - a))[0])].append(i)
 
     def _indexed(self, length: int, parts: np.ndarray) -> _Length:
         prints = np.array([next(simhashes(self.grams[i][at:at + length], [length]))[1][0] for i, at in parts], np.uint64)
@@ -120,6 +136,17 @@ class ItemIndex:
             members.append((order // len(flips)).astype(np.int32))
         return _Length(parts, prints, known, starts, members)
 
+    def stretches(self, grams: np.ndarray) -> list[tuple[int, int]]:
+        """The parts of a list of shingles that windows with an item's shingle lie in."""
+        at = np.flatnonzero(self.maybe_known[grams & _LOOK])
+        at = at[np.isin(grams[at], self.known)]
+        if not len(at):
+            return []
+        reach = max(self.lengths) - 1
+        cuts = np.flatnonzero(np.diff(at) > 2 * reach + 1)
+        return list(zip(np.maximum(at[np.r_[0, cuts + 1]] - reach, 0).tolist(),
+                        np.minimum(at[np.r_[cuts, len(at) - 1]] + reach + 1, len(grams)).tolist()))
+
     def near(self, prints: np.ndarray, length: int) -> Iterator[tuple[int, int, int]]:
         """(window, item, place in it) for all fingerprints within the radius of a part's."""
         index, found = self.lengths[length], []
@@ -145,22 +172,30 @@ def _matches(words, index: ItemIndex, min_similarity: float) -> dict[tuple[int,
     """The best window for each (text, item) of a slice of texts."""
     # Windows may run over the end of a text; those are not looked at further.
     grams, best = shingles(words.hashes), {}
-    longest = max(index.lengths, default=0)
-    for start in range(0, len(grams), POSITIONS_AT_ONCE):
-        part = grams[start:start + POSITIONS_AT_ONCE + longest - 1]
-        for length, prints in simhashes(part, list(index.lengths)):
-            for window, item, place in index.near(prints[:POSITIONS_AT_ONCE], length):
+    reach = max(index.lengths, default=1) - 1
+    blocks = [(at, min(at + POSITIONS_AT_ONCE, end), end) for start, end in index.stretches(grams)
+              for at in range(start, end, POSITIONS_AT_ONCE)]
+    for start, stop, end in blocks:
+        for length, prints in simhashes(grams[start:min(stop + reach, end)], list(index.lengths)):
+            for window, item, place in index.near(prints[:stop - start], length):
                 at = start + window
                 text = int(np.searchsorted(words.first, at, side="right")) - 1
                 last = int(words.first[text + 1]) - SHINGLE_WORDS + 1
                 if at + length > last:
                     continue
                 begin = max(at - place, int(words.first[text]))
-                end = min(at - place + len(index.grams[item]), last)
-                similarity = index.similarity(grams[begin:end], item)
+                until = min(at - place + len(index.grams[item]), last)
+                similarity = index.similarity(grams[begin:until], item)
                 if similarity >= min_similarity and similarity > best.get((text, item), (0,))[0]:
                     first = int(begin - words.first[text])
-                    best[text, item] = similarity, first, int(end - begin) + SHINGLE_WORDS - 1
+                    best[text, item] = similarity, first, int(until - begin) + SHINGLE_WORDS - 1
+    for length, items in index.short.items():
+        whole = shingles(words.hashes, length)
+        for at in np.flatnonzero(np.isin(whole, np.array(list(items), np.uint64))).tolist():
+            text = int(np.searchsorted(words.first, at, side="right")) - 1
+            if at + length <= words.first[text + 1]:
+                for item in items[int(whole[at])]:
+                    best.setdefault((text, item), (1.0, int(at - words.first[text]), length))
     return best
 
 
@@ -172,8 +207,9 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame,
     ``docs`` has doc_id and text, ``benchmark`` item_id and text; other columns
     are ignored. Each match gives the word the best window starts at, its
     length and its similarity. Documents without a match give no row, nor do
-    null texts. Items of fewer than five words are too common to be evidence
-    and are never found. Repeated rows of either table give repeated matches.
+    null texts. Items of fewer than five words are found where the same words
+    stand; items without words are never found. Of windows that tie, the first
+    counts. Repeated rows of either table give repeated matches.
     """
     spark = docs.sparkSession
     items = benchmark.select(F.col("item_id").cast("bigint"), "text").where("text is not null")
@@ -204,7 +240,8 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame,
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
-    """The documents that contain no benchmark item, with all their columns."""
-    leaks = find_benchmark_items(docs, benchmark, **options).select(
-        F.col("doc_id").alias("leaking_doc")).distinct()
-    return docs.join(leaks, docs["doc_id"] == leaks["leaking_doc"], "left_anti")
+    """The documents that contain no benchmark item, with all their columns.
+    Rows that share a doc_id go together if one of them has an item."""
+    shared_dir(docs.sparkSession)
+    leaks = find_benchmark_items(docs, benchmark, **options).select("doc_id").distinct().checkpoint()
+    return join_sized(docs, leaks, "doc_id", "left_anti").select(docs.columns)

@@ -4,6 +4,7 @@ import hashlib
 import random
 import re
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -63,10 +64,27 @@ def test_benchmark_items_are_found(spark, docs):
     benchmark = spark.createDataFrame(items, "item_id bigint, text string")
     for items_per_pass in (2, 1000):
         found = decontamination.find_benchmark_items(docs, benchmark, items_per_pass=items_per_pass).collect()
-        assert {(r.doc_id, r.item_id) for r in found} == {(14, 1), (15, 2), (17, 2), (15, 6), (17, 6)}
+        assert {(r.doc_id, r.item_id) for r in found} == {
+            (14, 1), (15, 2), (17, 2), (15, 6), (17, 6), (12, 5), (13, 5)}
     assert {(r.doc_id, r.first_word) for r in found if r.item_id in (1, 2)} == {(14, 15_000), (15, 0), (17, 30)}
     left = decontamination.drop_contaminated(docs, benchmark)
-    assert left.columns == docs.columns and left.count() == docs.count() - 3
+    assert left.columns == docs.columns and left.count() == docs.count() - 5
+
+
+def test_only_stretches_near_items_matter():
+    # Every fourth text holds an edited part of an item; the last two are repeated rows.
+    items = [(i, text(i, 8 + i)) for i in range(60)] + [(60, text(7, 15))]
+    texts = []
+    for i in range(240):
+        own = items[i % 60][1].split()
+        own[i % len(own)] = "edited" if i % 8 else own[i % len(own)]
+        texts.append(" ".join([text(500 + i, 90), *(own[i % 3:] if i % 4 == 0 else []), text(900 + i, 40)]))
+    words = decontamination.hash_words(pa.array([*texts, texts[0], texts[0]]))
+    index = decontamination.ItemIndex(items)
+    found = decontamination._matches(words, index, 0.8)
+    index.stretches = lambda grams: [(0, len(grams))]
+    assert len(found) > 30 and found == decontamination._matches(words, index, 0.8)
+    assert {i for t, i in found if t == 0} == {i for t, i in found if t == 240} == {i for t, i in found if t == 241}
 
 
 def test_edited_benchmark_items_are_found(spark):
