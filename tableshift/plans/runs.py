@@ -22,6 +22,7 @@ from tableshift.plans import (
     duplicates,
     events,
     news,
+    places,
     quality,
     refresh,
     tickets,
@@ -477,3 +478,21 @@ def ticket_sla_compliance(spark: SparkSession, source_dir: str) -> DataFrame:
     """When tickets were closed after the first load, and whether in time."""
     src = sources(spark, source_dir)
     return changes.service_times(src["tickets"], _ticket_changes(spark, source_dir), src["report_types"])
+
+
+# Places -------------------------------------------------------------------
+
+def ticket_district_proposals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """A district for each migrated ticket without a known one, from the nearest that has one."""
+    return places.propose_districts(sources(spark, source_dir)["tickets"])
+
+
+def ticket_hot_spots(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Connected areas in which reports concentrate."""
+    return places.ticket_hot_spots(sources(spark, source_dir)["tickets"])
+
+
+def events_near_public_works(spark: SparkSession, source_dir: str) -> DataFrame:
+    """For each event near public works under way at the time, the nearest of them."""
+    src = sources(spark, source_dir)
+    return places.events_near_works(src["agenda_events"], src["public_works"])

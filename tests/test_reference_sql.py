@@ -9,6 +9,7 @@ from tableshift.plans import (
     events,
     news,
     operator_runs,
+    places,
     quality,
     refresh,
     runs,
@@ -17,6 +18,9 @@ from tableshift.plans import (
 from tests.support import compare, data_dir, duck_for
 
 CASES = {
+    "ticket_district_proposals": places.DISTRICT_PROPOSALS_SQL,
+    "ticket_hot_spots": places.HOT_SPOTS_SQL,
+    "events_near_public_works": places.EVENTS_NEAR_WORKS_SQL,
     "target_drift_report": changes.TICKET_DRIFT_SQL,
     "sync_ticket_domain": changes.SYNCED_TICKETS_SQL,
     "stream_ticket_upsert": changes.CURRENT_MIGRATED_TICKETS_SQL,
