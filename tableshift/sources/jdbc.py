@@ -1,8 +1,12 @@
 """JDBC sources and targets.
 
 Reads are split over many tasks by a numeric column's range (each task runs
-its own ``WHERE`` slice). Writes go from every task in parallel. A refresh
-first writes each table's new rows into a staging table, in parallel, and
+its own ``WHERE`` slice). Writes go from every task in parallel into a staging
+table. A task commits its own rows, so one that runs again after its executor
+was lost delivers them twice; every row therefore carries a number that stays the
+same when a task is repeated, and one row of each number moves on to the target.
+
+A refresh first writes each table's new rows into a staging table, in parallel, and
 then, on one connection and in one transaction, deletes the old rows
 (children first) and inserts the staged rows (parents first), so readers see
 either the old or the new content and a failed job changes nothing.
@@ -20,10 +24,15 @@ from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tableshift.session import shared_dir
 from tableshift.sources.catalog import SourceCatalog
 from tableshift.sources.targets import Load, TargetTable
 
+# The column of a staging table that tells its rows apart.
+ROW_NUMBER = "load_row"
+
 
 @dataclass(frozen=True)
 class JdbcConnection:
@@ -98,32 +107,18 @@ def jdbc_query_scan(spark: SparkSession, conn: JdbcConnection, sql: str,
 
 def jdbc_append(df: DataFrame, conn: JdbcConnection, table: str, batch_size: int = 10_000,
                 tasks: int | None = None) -> None:
-    """Append ``df`` by column name from every task; the target fills any
-    column that is not sent (such as a generated key). ``tasks`` caps how
-    many connections write at once."""
-    (df.write.format("jdbc").mode("append")
-       .options(**conn.options(dbtable=conn.quote(table), batchsize=batch_size,
-                               numPartitions=tasks)).save())
+    """Append ``df`` by column name; the target fills any column that is not
+    sent (such as a generated key). Every row arrives once, even if tasks are
+    repeated. ``tasks`` caps how many connections write at once."""
+    JdbcTarget(df.sparkSession, conn, batch_size, tasks).move_in(TargetTable(table, key=None), df)
 
 
 def append_keep_ids(df: DataFrame, conn: JdbcConnection, table: TargetTable,
                     batch_size: int = 10_000) -> None:
     """Append rows with their source ids into a table whose key is an
-    identity column, without clearing it.
-
-    The rows are written in parallel to a staging table, then copied with one
-    ``INSERT ... SELECT`` on a single connection (inside ``SET
-    IDENTITY_INSERT`` on SQL Server), and the staging table is dropped.
-    """
-    target = JdbcTarget(df.sparkSession, conn, batch_size)
-    staging = f"{table.name}__staging_{uuid.uuid4().hex[:12]}"
-    (df.write.format("jdbc").mode("overwrite")
-       .options(**conn.options(dbtable=conn.quote(staging), batchsize=batch_size)).save())
-    try:
-        statements = refresh_statements(conn, [(table, staging, df.columns)])
-        target._execute([s for s in statements if not s.startswith("DELETE")])
-    finally:
-        target._execute([f"DROP TABLE {conn.quote(staging)}"])
+    identity column, without clearing it (inside ``SET IDENTITY_INSERT`` on SQL
+    Server). Every row arrives once, even if tasks are repeated."""
+    JdbcTarget(df.sparkSession, conn, batch_size).move_in(table, df)
 
 
 def jdbc_catalog(spark: SparkSession, conn: JdbcConnection, tables: Mapping[str, str],
@@ -137,6 +132,19 @@ def jdbc_catalog(spark: SparkSession, conn: JdbcConnection, tables: Mapping[str,
     return SourceCatalog(spark, {name: loader(name) for name in tables})
 
 
+def insert_statements(conn: JdbcConnection, table: TargetTable, staging: str, columns: Sequence[str]) -> list[str]:
+    """The statements that move staged rows into their table, each row once
+    however often it was delivered."""
+    q = conn.quote
+    cols, number = ", ".join(q(c) for c in columns), q(ROW_NUMBER)
+    insert = (f"INSERT INTO {q(table.name)} ({cols}) SELECT {cols} FROM (SELECT {cols}, "
+              f"ROW_NUMBER() OVER (PARTITION BY {number} ORDER BY {number}) AS delivery FROM {q(staging)}) staged "
+              "WHERE delivery = 1")
+    if table.keep_ids and table.key in columns and conn.dialect == "sqlserver":
+        return [f"SET IDENTITY_INSERT {q(table.name)} ON", insert, f"SET IDENTITY_INSERT {q(table.name)} OFF"]
+    return [insert]
+
+
 def refresh_statements(conn: JdbcConnection, loads: Sequence[tuple[TargetTable, str, list[str]]],
                        clear_first: Iterable[str] = ()) -> list[str]:
     """The statements that swap staged rows into the target in one transaction.
@@ -145,29 +153,30 @@ def refresh_statements(conn: JdbcConnection, loads: Sequence[tuple[TargetTable,
     are deleted children first (the reverse order, after any extra tables in
     ``clear_first``), then staged rows are inserted parents first.
     """
-    q = conn.quote
-    statements = [f"DELETE FROM {q(name)}" for name in clear_first]
-    statements += [f"DELETE FROM {q(table.name)}" for table, _, _ in reversed(loads)]
+    statements = [f"DELETE FROM {conn.quote(name)}" for name in clear_first]
+    statements += [f"DELETE FROM {conn.quote(table.name)}" for table, _, _ in reversed(loads)]
     for table, staging, columns in loads:
-        cols = ", ".join(q(c) for c in columns)
-        insert = f"INSERT INTO {q(table.name)} ({cols}) SELECT {cols} FROM {q(staging)}"
-        explicit_ids = table.keep_ids and table.key in columns
-        if explicit_ids and conn.dialect == "sqlserver":
-            statements += [f"SET IDENTITY_INSERT {q(table.name)} ON", insert,
-                           f"SET IDENTITY_INSERT {q(table.name)} OFF"]
-        else:
-            statements.append(insert)
+        statements += insert_statements(conn, table, staging, columns)
     return statements
 
 
+def numbered_rows(df: DataFrame) -> DataFrame:
+    """``df`` with ``ROW_NUMBER``, different for every row. The rows are fixed
+    first, so a repeated task sends the same rows with the same numbers."""
+    shared_dir(df.sparkSession)
+    return df.checkpoint().withColumn(ROW_NUMBER, F.monotonically_increasing_id())
+
+
 class JdbcTarget:
     """A target database reached over JDBC, with the same interface as
     :class:`tableshift.sources.targets.ParquetTarget`."""
 
-    def __init__(self, spark: SparkSession, conn: JdbcConnection, batch_size: int = 10_000):
+    def __init__(self, spark: SparkSession, conn: JdbcConnection, batch_size: int = 10_000,
+                 tasks: int | None = None):
         self.spark = spark
         self.conn = conn
         self.batch_size = batch_size
+        self.tasks = tasks
 
     def read(self, name: str) -> DataFrame:
         return jdbc_table_scan(self.spark, self.conn, name)
@@ -181,14 +190,22 @@ class JdbcTarget:
 
     def append(self, table: TargetTable, df: DataFrame) -> None:
         """Append without clearing; a generated key is left to the database."""
-        out = df.drop(table.key) if table.generates_keys and table.key in df.columns else df
-        jdbc_append(out, self.conn, table.name, self.batch_size)
+        self.move_in(table, df.drop(table.key) if table.generates_keys else df)
+
+    def move_in(self, table: TargetTable, df: DataFrame) -> None:
+        """Stage ``df`` in parallel, then add its rows in one transaction."""
+        staging = f"{table.name}__staging_{uuid.uuid4().hex[:12]}"
+        try:
+            self._write_staging(df, staging)
+            self._execute(insert_statements(self.conn, table, staging, df.columns))
+        finally:
+            self._execute([f"DROP TABLE IF EXISTS {self.conn.quote(staging)}"])
 
     def _write_staging(self, frame: DataFrame, staging: str) -> None:
         """Write a staging table from every task in parallel."""
-        (frame.write.format("jdbc").mode("overwrite")
-              .options(**self.conn.options(dbtable=self.conn.quote(staging),
-                                           batchsize=self.batch_size)).save())
+        (numbered_rows(frame).write.format("jdbc").mode("overwrite")
+              .options(**self.conn.options(dbtable=self.conn.quote(staging), batchsize=self.batch_size,
+                                           numPartitions=self.tasks)).save())
 
     def _execute(self, statements: Sequence[str]) -> None:
         jvm = self.spark.sparkContext._jvm
