@@ -11,10 +11,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tableshift.functions.expressions import recode
 from tableshift.operators import keyed_join
 from tableshift.plans import constants as C
 from tableshift.plans.constants import CLOSED_STATUS
 from tableshift.plans.tickets import (
+    CATEGORY_ID_SQL,
     MIGRATED_TICKET_COMMENTS_SQL,
     MIGRATED_TICKET_IMAGES_SQL,
     MIGRATED_TICKETS_SQL,
@@ -203,6 +205,49 @@ def service_times(tickets: DataFrame, changes: DataFrame, report_types: DataFram
     return rows.select("id", "closed_at", due.alias("due_at"), (F.col("closed_at") > due).alias("late"))
 
 
+def backlog_by_day(tickets: DataFrame, changes: DataFrame) -> DataFrame:
+    """How many tickets of each category are open at the end of each day.
+
+    Covers all days from the first to the last change, and all categories (NULL
+    is one) with an open ticket at the end of any of them or before the first.
+    ``entered`` and ``left_tickets`` count tickets open in the category at the end
+    of the day but not a day earlier, and the other way round. A ticket counts by
+    its newest version so far, open if its status is known and not closed.
+
+    A ticket is reduced to one version a day before anything is sorted, so a
+    ticket that changes all the time costs no more than one row a day.
+    """
+    first, last = changes.agg(F.min(F.to_date("changed_at")), F.max(F.to_date("changed_at"))).first()
+    shape = "day date, category_id int, open_tickets bigint, entered bigint, left_tickets bigint"
+    if first is None:
+        return changes.sparkSession.createDataFrame([], shape)
+    # The category of an open ticket, in a struct that is NULL for any other.
+    category = F.when(F.col("status") != CLOSED_STATUS, F.struct(recode("report_id", C.TICKET_CATEGORIES).alias("category_id")))
+    daily = (changes.select(F.col("ticket_id").alias("ticket"), F.to_date("changed_at").alias("day"), category.alias("open"), _version().alias("version"))
+                    .groupBy("ticket", "day").agg(F.max_by(F.struct("open"), "version")["open"].alias("open")))
+    loaded = tickets.select(F.col("id").alias("ticket"), F.lit(None).cast("date").alias("day"), category.alias("open"))
+    changed = keyed_join(loaded, changes.select(F.col("ticket_id").alias("changed")).distinct(), "ticket", "changed", "left_semi")
+    before = F.lag("open").over(Window.partitionBy("ticket").orderBy(F.col("day").asc_nulls_first()))
+    moves = (daily.unionByName(changed).withColumn("before", before)
+                  .where(F.col("day").isNotNull() & ~F.col("open").eqNullSafe(F.col("before"))))
+
+    def counted(rows: DataFrame, state: str, *counts: int) -> DataFrame:
+        names = ("loaded", "entered", "left_tickets")
+        return rows.where(F.col(state).isNotNull()).groupBy("day", F.col(f"{state}.category_id").alias("category_id")).agg(
+            *[(F.count("*") * n).alias(name) for name, n in zip(names, counts)])
+
+    steps = (counted(loaded, "open", 1, 0, 0).unionByName(counted(moves, "open", 0, 1, 0))
+             .unionByName(counted(moves, "before", 0, 0, 1)).checkpoint())
+    every_day = steps.select("category_id").distinct().select(
+        F.explode(F.sequence(F.lit(first), F.lit(last))).alias("day"), "category_id", *[F.lit(0).alias(c) for c in steps.columns[2:]])
+    # One row per category and day from here on.
+    total = steps.unionByName(every_day).groupBy("day", "category_id").agg(*[F.sum(c).alias(c) for c in steps.columns[2:]])
+    so_far = Window.partitionBy("category_id").orderBy(F.col("day").asc_nulls_first())
+    change = F.col("loaded") + F.col("entered") - F.col("left_tickets")
+    return total.withColumn("open_tickets", F.sum(change).over(so_far)).where("day is not null").select(
+        "day", "category_id", *[F.col(c).cast("bigint").alias(c) for c in ("open_tickets", "entered", "left_tickets")])
+
+
 # Reference SQL -----------------------------------------------------------
 
 _TICKET_COLUMNS = "name, status, district, report_id, lat, lng, created_at"
@@ -265,3 +310,25 @@ LEFT JOIN (SELECT * FROM report_types QUALIFY row_number() OVER (PARTITION BY na
   ON t.name = l.report_id
 WHERE l.closed AND f.changed_at IS NOT NULL
 """
+
+BACKLOG_BY_DAY_SQL = f"""
+WITH span AS (SELECT CAST(min(changed_at) AS DATE) AS first, CAST(max(changed_at) AS DATE) AS last FROM ticket_changes),
+days AS (SELECT CAST(unnest(generate_series(first - INTERVAL 1 DAY, last, INTERVAL 1 DAY)) AS DATE) AS day FROM span),
+versions AS (
+  SELECT id, status, {CATEGORY_ID_SQL} AS category_id, coalesce(CAST(changed_at AS DATE), DATE '1000-01-01') AS since,
+         lead(coalesce(CAST(changed_at AS DATE), DATE '1000-01-01'), 1, DATE '9000-01-01')
+           OVER (PARTITION BY id ORDER BY changed_at NULLS FIRST, change_id) AS until
+  FROM ({TICKET_VERSIONS_SQL})),
+opened AS (SELECT day, id, category_id FROM versions JOIN days ON since <= day AND day < until
+         WHERE status <> '{CLOSED_STATUS}'),
+steps AS (
+  SELECT coalesce(n.day, o.day + 1) AS day, CASE WHEN n.id IS NULL THEN o.category_id ELSE n.category_id END AS category_id,
+         n.id IS NOT NULL AS now, o.id IS NOT NULL AS earlier
+  FROM opened n FULL JOIN opened o
+    ON n.id = o.id AND n.day = o.day + 1 AND n.category_id IS NOT DISTINCT FROM o.category_id)
+SELECT CAST(d.day AS DATE) AS day, c.category_id, count(*) FILTER (WHERE now) AS open_tickets,
+       count(*) FILTER (WHERE now AND NOT earlier) AS entered, count(*) FILTER (WHERE earlier AND NOT now) AS left_tickets
+FROM days d CROSS JOIN (SELECT DISTINCT category_id FROM opened) c
+LEFT JOIN steps s ON s.day = d.day AND s.category_id IS NOT DISTINCT FROM c.category_id
+WHERE d.day >= (SELECT first FROM span) GROUP BY ALL
+"""

@@ -352,9 +352,9 @@ _JOB_SQL = {
     "migrate_constructions": ("public_works", MIGRATED_CONSTRUCTIONS_SQL),
     "migrate_construction_images": ("work_images", MIGRATED_CONSTRUCTION_IMAGES_SQL),
 }
-_JOBS_CTE = "WITH " + ",\n".join(f"{job} AS ({sql})" for job, (_, sql) in _JOB_SQL.items())
+JOB_OUTPUTS_SQL = "WITH " + ",\n".join(f"{job} AS ({sql})" for job, (_, sql) in _JOB_SQL.items())
 
-ROW_RECONCILIATION_SQL = _JOBS_CTE + "\n" + "\nUNION ALL\n".join(
+ROW_RECONCILIATION_SQL = JOB_OUTPUTS_SQL + "\n" + "\nUNION ALL\n".join(
     f"SELECT '{job}' AS job, '{table}' AS source_table, "
     f"(SELECT count(*) FROM {table}) AS source_rows, (SELECT count(*) FROM {job}) AS target_rows, "
     f"(SELECT count(*) FROM {table}) - (SELECT count(*) FROM {job}) AS dropped_rows"
@@ -376,7 +376,7 @@ _TARGET_REFERENCES = (
      "migrate_constructions"),
 )
 
-TARGET_ORPHANS_SQL = _JOBS_CTE + "\n" + "\nUNION ALL\n".join(
+TARGET_ORPHANS_SQL = JOB_OUTPUTS_SQL + "\n" + "\nUNION ALL\n".join(
     f"SELECT '{table}' AS target_table, '{column}' AS fk_column, '{parent}' AS parent_table, "
     f"count(*) AS rows, count(*) FILTER (WHERE c.{column} IS NULL) AS null_rows, "
     f"count(*) FILTER (WHERE c.{column} IS NOT NULL "

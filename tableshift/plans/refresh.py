@@ -176,6 +176,24 @@ def load_table(name: str, sources: Mapping[str, DataFrame], target, as_of=None)
     return target.row_count(name)
 
 
+def load_tables(loads: Sequence[Load], target, tries: int = 4) -> dict[str, int]:
+    """Load tables one by one and return their row counts, read back.
+
+    Spark repeats a writing task that fails, and takes the rows of the attempt
+    that succeeded. If the whole load of a table fails, the table stays as it was
+    and the load runs again, ``tries`` times at most.
+    """
+    for load in loads:
+        for left in reversed(range(tries)):
+            try:
+                target.refresh([load])
+                break
+            except Exception as exc:
+                if not left:
+                    raise MigrationError(f"load of {load.table.name}", exc) from exc
+    return target.row_counts(load.table.name for load in loads)
+
+
 def full_refresh(tables: Sequence[Load], sink, also_clear: Sequence[str] = ()) -> dict[str, int]:
     """Replace the rows of related tables (given parents first) as one unit,
     keeping their definitions, so a rerun adds no duplicates."""

@@ -9,6 +9,8 @@ back from it.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,6 +28,7 @@ from tableshift.plans import (
     quality,
     refresh,
     tickets,
+    trial,
 )
 from tableshift.session import run_folder
 from tableshift.sources.catalog import DOMAIN_SOURCES, SourceCatalog
@@ -480,6 +483,22 @@ def ticket_sla_compliance(spark: SparkSession, source_dir: str) -> DataFrame:
     return changes.service_times(src["tickets"], _ticket_changes(spark, source_dir), src["report_types"])
 
 
+def ticket_backlog_by_day(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Open tickets of each category day by day, with those that came and went."""
+    return changes.backlog_by_day(sources(spark, source_dir)["tickets"], _ticket_changes(spark, source_dir))
+
+
+def trial_source_copy(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Copy a small part of all source tables, a folder each, and count what the
+    copies hold of each id."""
+    folder = run_folder(spark, "trial-sources")
+    stage_tables(trial.trial_tables(sources(spark, source_dir)), folder)
+    copies = SourceCatalog.parquet(spark, folder)
+    return reduce(DataFrame.unionByName, [
+        copies[name].groupBy("id").agg(F.count("*").alias("rows")).select(F.lit(name).alias("table_name"), "id", "rows")
+        for name in copies])
+
+
 # Places -------------------------------------------------------------------
 
 def ticket_district_proposals(spark: SparkSession, source_dir: str) -> DataFrame:

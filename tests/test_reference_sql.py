@@ -14,10 +14,13 @@ from tableshift.plans import (
     refresh,
     runs,
     tickets,
+    trial,
 )
 from tests.support import compare, data_dir, duck_for
 
 CASES = {
+    "ticket_backlog_by_day": changes.BACKLOG_BY_DAY_SQL,
+    "trial_source_copy": trial.TRIAL_ROWS_SQL,
     "ticket_district_proposals": places.DISTRICT_PROPOSALS_SQL,
     "ticket_hot_spots": places.HOT_SPOTS_SQL,
     "events_near_public_works": places.EVENTS_NEAR_WORKS_SQL,
