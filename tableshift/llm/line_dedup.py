@@ -18,8 +18,13 @@ from operator import add
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tableshift.llm.pair_blocks import SENT_ROWS, join_counted
+from tableshift.session import shared_dir
+
 MIN_LINES = 3
 MIN_WORDS = 50
+# What may stand around a line without making it another.
+BLANKS = " \t\r\x0b\x0c"
 
 
 def repeated_lines(docs: DataFrame, min_lines: int = MIN_LINES, min_words: int = MIN_WORDS) -> DataFrame:
@@ -27,11 +32,13 @@ def repeated_lines(docs: DataFrame, min_lines: int = MIN_LINES, min_words: int =
     ones, counted from 0. Documents without any give no row.
 
     Earlier means a smaller doc_id, or a place further up in the same document.
-    Lines are compared without outer blanks; blank lines are passed over, and
-    runs may extend across them. Words are what stands between blanks.
+    Lines end with a line feed and are compared without outer spaces, tabs and
+    carriage returns, so other line ends don't matter. Blank lines are passed over,
+    and runs may extend across them. Words are what stands between blanks.
     """
+    shared_dir(docs.sparkSession)
     numbered = F.transform(F.split("text", "\n"), lambda x, i: F.struct(
-        i.alias("number"), F.when(F.trim(x) != "", F.xxhash64(F.trim(x))).alias("hash"),
+        i.alias("number"), F.when(F.trim(x, F.lit(BLANKS)) != "", F.xxhash64(F.trim(x, F.lit(BLANKS)))).alias("hash"),
         F.regexp_count(x, F.lit(r"\S+")).alias("words")))
     lines = (docs.select(F.col("doc_id").alias("doc"), F.filter(numbered, lambda x: x["hash"].isNotNull()).alias("lines"))
                  .select("doc", F.col("lines.number").alias("numbers"), F.col("lines.hash").alias("hashes"),
@@ -60,16 +67,17 @@ def repeated_lines(docs: DataFrame, min_lines: int = MIN_LINES, min_words: int =
     first = F.greatest(F.col("at") - (min_lines - 1), F.lit(0))
     around = [F.slice(c, first + 1, F.col("at") - first + min_lines).alias(c) for c in ("numbers", "hashes", "words")]
     prints = (lines.withColumn("at", F.explode(chosen))
-                   .select("doc", F.get("hashes", F.col("at")).alias("hash"), (F.col("at") - first).alias("at"), *around))
-    met = prints.groupBy("hash").agg(F.count("*").alias("places")).where("places > 1").drop("places")
+                   .select("doc", F.get("hashes", F.col("at")).alias("hash"), (F.col("at") - first).alias("at"), *around).checkpoint())
+    met = prints.groupBy("hash").agg(F.count("*").alias("places")).where("places > 1")
     around_print = every_run(lambda i, n: F.when(F.col("at").between(i, i + n - 1), F.struct(
         F.slice("numbers", i + 1, n).alias("numbers"), F.slice("hashes", i + 1, n).alias("run"))))
-    runs = prints.join(met, "hash").select("doc", F.inline(around_print))
+    runs = join_counted(prints, met, ["hash"], "places").select("doc", F.inline(around_print)).checkpoint()
     place = F.struct("doc", "numbers")
-    earliest = runs.groupBy("run").agg(F.min(place).alias("earliest"), F.max(place).alias("latest"))
-    later = runs.join(earliest.where("earliest < latest"), "run").where(place > F.col("earliest"))
+    earliest = runs.groupBy("run").agg(F.min(place).alias("earliest"), F.max(place).alias("latest"),
+                                           F.count("*").alias("places"))
+    later = join_counted(runs, earliest.where("earliest < latest"), ["run"], "places").where(place > F.col("earliest"))
     return later.groupBy(F.col("doc").alias("doc_id")).agg(
-        F.array_distinct(F.flatten(F.collect_set("numbers"))).alias("line_numbers"))
+        F.array_sort(F.array_distinct(F.flatten(F.collect_set("numbers")))).alias("line_numbers"))
 
 
 def remove_repeated_lines(docs: DataFrame, min_lines: int = MIN_LINES, min_words: int = MIN_WORDS) -> DataFrame:
@@ -78,10 +86,16 @@ def remove_repeated_lines(docs: DataFrame, min_lines: int = MIN_LINES, min_words
     Keeps all rows and columns and sets ``removed_lines``, the number of lines
     deleted. Null texts stay null. Rows with the same doc_id and text don't repeat each other.
     """
-    found = repeated_lines(docs, min_lines, min_words).select(F.col("doc_id").alias("_repeating"), "line_numbers")
-    gone = found["line_numbers"]
-    kept = F.array_join(F.filter(F.split("text", "\n"), lambda _, i: ~F.array_contains(gone, i)), "\n")
+    # For each line up to the last repeated one, whether it goes: looking one up takes no search.
+    found = repeated_lines(docs, min_lines, min_words).checkpoint()
+    marks = F.transform("line_numbers", lambda number, i: F.concat(
+        F.array_repeat(F.lit(False), number - F.coalesce(F.get("line_numbers", i - 1), F.lit(-1)) - 1), F.array(F.lit(True))))
+    found = found.select(F.col("doc_id").alias("_repeating"), F.flatten(marks).alias("_gone"), F.size("line_numbers").alias("_removed"))
+    size = found.agg(F.sum(F.size("_gone"))).first()[0] or 0
+    gone = F.col("_gone")
+    kept = F.array_join(F.filter(F.split("text", "\n"), lambda _, i: ~F.coalesce(F.get(gone, i), F.lit(False))), "\n")
     columns = [c for c in docs.columns if c != "removed_lines"]
-    return docs.join(found, docs["doc_id"] == found["_repeating"], "left").select(
+    joined = docs.join(F.broadcast(found) if size <= SENT_ROWS else found, docs["doc_id"] == F.col("_repeating"), "left")
+    return joined.select(
         *[F.when(gone.isNull(), F.col("text")).otherwise(kept).alias("text") if c == "text" else docs[c] for c in columns],
-        F.coalesce(F.size(gone), F.lit(0)).alias("removed_lines"))
+        F.coalesce("_removed", F.lit(0)).alias("removed_lines"))

@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tableshift.llm import decontamination, language_id, licenses, line_dedup, mixing, ngram_join, repeated_text
+from tableshift.llm import decontamination, language_id, licenses, line_dedup, mixing, ngram_join, pair_blocks, repeated_text
 
 SCHEMA = "doc_id bigint, text string, source string, node string, size int"
 EMPTY = "doc_id bigint, text string, source string, lang string, item_id bigint"
@@ -141,6 +141,26 @@ def test_repeated_lines_are_deleted(spark):
                    6: ("q", 3), 7: ("", 0)}
 
 
+def test_lines_are_compared_without_line_ends(spark):
+    rows = [(1, "a\nb\nc\nd"), (2, "a\r\nb\r\nc\r\n"), (3, "\ta\n  b\t\nc\x0b\nz"), (4, "a b\nb c\nc d"), (2, "a\r\nb\r\nc\r\n")]
+    df = spark.createDataFrame(rows, "doc_id bigint, text string")
+    got = [tuple(r) for r in line_dedup.remove_repeated_lines(df).collect()]
+    assert sorted(got) == [(1, "a\nb\nc\nd", 0), (2, "", 3), (2, "", 3), (3, "z", 3), (4, "a b\nb c\nc d", 0)]
+
+
+@pytest.mark.parametrize("broadcast", [True, False])
+def test_texts_of_very_many_repeated_lines(spark, monkeypatch, broadcast):
+    if not broadcast:
+        monkeypatch.setattr(pair_blocks, "SENT_ROWS", 0)
+        monkeypatch.setattr(line_dedup, "SENT_ROWS", 0)
+        monkeypatch.setattr(pair_blocks, "LARGE_GROUPS", 20)
+    n = 100_000 if broadcast else 2_000
+    lines = [f"line {i % (n // 2)}" for i in range(n)]
+    df = spark.createDataFrame([(1, "\n".join(lines)), (2, "x\n" * n + "y"), (3, "\n".join(lines[:50]) + "\nend")], "doc_id bigint, text string")
+    got = {r.doc_id: (r.text, r.removed_lines) for r in line_dedup.remove_repeated_lines(df).collect()}
+    assert got == {1: ("\n".join(lines[:n // 2]), n // 2), 2: ("x\ny", n - 1), 3: ("end", 50)}
+
+
 def test_long_passages_of_few_lines_are_deleted(spark):
     long, half, other, short = text(20, 50), text(21, 30), text(22, 30), text(23, 49)
     rows = [(1, long), (2, f"a\n {long}\nb"), (3, long), (4, f"{half}\n\n{other}\nc"), (5, f"d\n{half}\n{other}"),
