@@ -1,11 +1,16 @@
 """Near-duplicate embeddings: pairs with a cosine of at least a threshold.
 
 Random hyperplanes turn a vector into a string of sign bits; vectors at a small
-angle agree on most of them. Several tables of such bits are kept, and vectors
-that agree on all bits of a table are compared exactly. The number of tables
-follows from the bits so that a pair right at the threshold is found with
-probability ``RECALL``, and closer pairs more surely. Equal vectors are merged
-beforehand, so a vector that fills a third of the table is compared once.
+angle agree on most of them. The bits are cut into several tables, and vectors
+that agree on all bits of a table meet in a bucket. The number of tables follows
+from the bits so that a pair right at the threshold meets with probability
+``RECALL``, and closer pairs more surely.
+
+Buckets hold only the sign bits. Pairs that differ in too many of all bits are
+dropped there; the others connect their vectors to candidate clusters. Only the
+members of these fetch their vectors, once each, and all pairs inside a cluster are
+compared exactly. Equal vectors are merged beforehand, so a vector that fills a
+third of the table is compared once.
 """
 
 from __future__ import annotations
@@ -18,21 +23,27 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tableshift.llm.components import components
 from tableshift.llm.pair_blocks import (
+    BLOCK_ROWS,
     compare_groups,
+    join_sized,
     link_summary,
     linked_groups,
     pair_positions,
     with_blocks,
 )
+from tableshift.llm.vectors import finite_vector
+from tableshift.llm.words import mixed
 from tableshift.session import shared_dir
 
 MIN_COSINE = 0.9
-RECALL = 0.98
-# Bits per table grow with the data, so that a bucket keeps about this many vectors ...
+RECALL = 0.95
+# Bits per table grow with the data, so that a bucket keeps about this many vectors.
 BUCKET_VECTORS = 64
-# ... up to this many bits; beyond, buckets grow and are compared in blocks.
-MAX_BITS = 16
+MAX_BITS = 24
+# With so many sign bits, pairs well below the threshold hardly ever pass for candidates.
+SIGN_BITS = 384
 
 
 def table_count(bits: int, min_cosine: float, recall: float) -> int:
@@ -41,16 +52,29 @@ def table_count(bits: int, min_cosine: float, recall: float) -> int:
     return math.ceil(math.log(1 - recall) / math.log(1 - same))
 
 
-def _codes(vectors: np.ndarray, bits: int, tables: int) -> np.ndarray:
-    """The bucket of every vector in every table."""
-    planes = np.random.default_rng(vectors.shape[1]).standard_normal((vectors.shape[1], tables * bits))
-    signs = (vectors @ planes > 0).reshape(len(vectors), tables, bits)
-    return signs @ (1 << np.arange(bits))
+def most_differing(bits: int, min_cosine: float) -> int:
+    """How many of so many sign bits a pair at the threshold differs in at most:
+    four standard deviations above what is expected."""
+    share = math.acos(min_cosine) / math.pi
+    return math.ceil(share * bits + 4 * math.sqrt(share * (1 - share) * bits))
 
 
-def _matrix(column: pa.Array) -> np.ndarray:
-    flat = column.flatten().to_numpy(zero_copy_only=False).astype(np.float64)
-    return flat.reshape(len(column), -1)
+def _unit(column: pa.Array) -> np.ndarray:
+    """Vectors of one length, scaled to length 1 without overflow."""
+    vectors = column.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(column), -1)
+    vectors = vectors / np.abs(vectors).max(axis=1, keepdims=True)
+    return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+
+
+def _signs(column: pa.Array, count: int) -> pa.Array:
+    """The sign bits of vectors of any lengths, packed."""
+    lengths = column.value_lengths().to_numpy()
+    packed = np.empty((len(column), -(-count // 8)), np.uint8)
+    for length in np.unique(lengths):
+        at = np.flatnonzero(lengths == length)
+        planes = np.random.default_rng(int(length)).standard_normal((length, count))
+        packed[at] = np.packbits(_unit(column.take(pa.array(at))) @ planes > 0, axis=1)
+    return pa.array([row.tobytes() for row in packed], pa.binary())
 
 
 def embedding_groups(vectors: DataFrame, min_cosine: float = MIN_COSINE, recall: float = RECALL) -> DataFrame:
@@ -61,60 +85,92 @@ def embedding_groups(vectors: DataFrame, min_cosine: float = MIN_COSINE, recall:
     vec_id reachable over links) and kept (vec_id is the component's id).
     Vectors that are null, empty, zero or hold a null or non-finite component
     link with nothing, nor do vectors of different lengths with each other.
-    Other columns are ignored.
+    Rows that share a vec_id are judged one by one. Other columns are ignored.
     """
     shared_dir(vectors.sparkSession)
-    rows = vectors.select(F.col("vec_id").cast("bigint").alias("vec_id"),
-                          F.col("embedding").cast("array<double>").alias("embedding"))
-    finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    usable = F.coalesce(finite & F.exists("embedding", lambda x: x != 0), F.lit(False)) & F.col("vec_id").isNotNull()
-    classes = (rows.where(usable).groupBy("embedding")
-                   .agg(F.min("vec_id").alias("node"), F.count("*").alias("size")).checkpoint())
-    bits = min(MAX_BITS, max(4, round(math.log2(max(1, classes.count()) / BUCKET_VECTORS))))
+    rows = vectors.select(F.col("vec_id").cast("bigint").alias("vec_id"), "embedding",
+                          (finite_vector("embedding") & F.exists("embedding", lambda x: x != 0)).alias("usable"))
+    # 128 bits tell vectors apart wherever they aren't needed themselves.
+    same = ["hash_a", "hash_b"]
+    rows = rows.withColumns({"hash_a": F.xxhash64("embedding"), "hash_b": F.xxhash64(F.lit(1), "embedding")})
+    usable = rows.where(F.col("usable") & F.col("vec_id").isNotNull())
+    bits = min(MAX_BITS, max(4, round(math.log2(max(1, usable.count()) / BUCKET_VECTORS))))
     tables = table_count(bits, min_cosine, recall)
+    signs = max(SIGN_BITS, bits * tables)
+    most = most_differing(signs, min_cosine)
+
+    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([*batch.columns[:4], _signs(batch.column(4), signs)],
+                                             names=["vec_id", *same, "length", "signs"])
+
+    signed = usable.select("vec_id", *same, F.size("embedding").alias("length"), "embedding").mapInArrow(
+        sign, "vec_id bigint, hash_a bigint, hash_b bigint, length int, signs binary")
+    classes = (signed.groupBy(*same).agg(F.min("vec_id").alias("first"), F.count("*").alias("size"),
+                                         F.first("length").alias("length"), F.first("signs").alias("signs"))
+                     .withColumn("node", F.monotonically_increasing_id()).checkpoint())
 
-    def signs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """A row for each vector and table, with a hash of the bucket."""
         for batch in batches:
-            lengths = batch.column(1).value_lengths().to_numpy()
-            for length in np.unique(lengths):
-                part = batch.filter(pa.array(lengths == length))
-                codes = _codes(_matrix(part.column(1)), bits, tables).astype(np.int32)
-                offsets = pa.array(np.arange(len(part) + 1, dtype=np.int32) * tables)
-                yield pa.RecordBatch.from_arrays(
-                    [*part.columns, pa.ListArray.from_arrays(offsets, pa.array(codes.ravel()))],
-                    names=["node", "embedding", "size", "codes"])
-
-    signed = classes.select("node", "embedding", "size").mapInArrow(
-        signs, "node bigint, embedding array<double>, size bigint, codes array<int>")
-    placed = (signed.withColumn("length", F.size("embedding"))
-                    .select("*", F.posexplode("codes").alias("table", "code")))
-    # One row per bucket in use: tables * 2**bits of them at most for each vector length.
-    buckets = placed.groupBy("length", "table", "code").agg(F.count("*").alias("members")).where("members > 1")
-    paired = with_blocks(placed.join(buckets, ["length", "table", "code"]), "node", "members")
-
-    def read(batch: pa.RecordBatch) -> Iterator[tuple]:
-        vectors, codes = batch.column(3), batch.column(4)
-        return zip(batch.column(1).to_pylist(), batch.column(2).to_pylist(),
-                   (v.values.to_numpy() for v in vectors), (c.values.to_numpy() for c in codes),
-                   batch.column(5).to_pylist(), batch.column(6).to_pylist())
-
-    def compare(members: list) -> pa.RecordBatch | None:
-        ids, sizes, vectors, codes, blocks, table = map(np.array, zip(*members))
-        scaled = vectors / np.abs(vectors).max(axis=1, keepdims=True)
-        unit = scaled / np.linalg.norm(scaled, axis=1, keepdims=True)
+            packed = np.frombuffer(b"".join(batch.column(1).to_pylist()), np.uint8).reshape(len(batch), -1)
+            codes = np.unpackbits(packed, axis=1)[:, :bits * tables].reshape(-1, tables, bits) @ (1 << np.arange(bits))
+            codes += (np.arange(tables) + batch.column(2).to_numpy()[:, None] * tables) << MAX_BITS
+            each = pa.array(np.repeat(np.arange(len(batch)), tables))
+            yield pa.RecordBatch.from_arrays([pa.array(mixed(codes.ravel().astype(np.uint64)).view(np.int64)),
+                                              *(c.take(each) for c in batch.columns[:2])], names=["bucket", "node", "signs"])
+
+    placed = classes.select("node", "signs", "length").mapInArrow(place, "bucket bigint, node bigint, signs binary")
+    large = placed.groupBy("bucket").agg(F.count("*").alias("members")).where(F.col("members") > BLOCK_ROWS).checkpoint()
+    sized = join_sized(placed, large, "bucket", "left").withColumn("members", F.coalesce("members", F.lit(1)))
+
+    def read_signs(batch: pa.RecordBatch) -> Iterator[tuple]:
+        return zip(*(column.to_pylist() for column in batch.columns[1:]))
+
+    def compare_signs(members: list) -> pa.RecordBatch | None:
+        ids, packed, blocks = zip(*members)
+        packed = np.frombuffer(b"".join(packed), np.uint8).reshape(len(ids), -1)
+        words = np.pad(packed, ((0, 0), (0, -packed.shape[1] % 8))).view(np.uint64)
+
+        def close(x: np.ndarray, y: np.ndarray) -> np.ndarray:
+            differing = np.zeros((len(x), len(y)), np.int32)
+            for word in words.T:
+                differing += np.bitwise_count(word[x][:, None] ^ word[y])
+            return differing <= most
+
+        a, b = pair_positions(np.array(blocks), close)
+        return link_summary(np.array(ids), np.ones(len(ids)), a, b) if len(a) else None
+
+    met = compare_groups(with_blocks(sized, "node", "members"), ["bucket", "block_a", "block_b"],
+                         ["node", "signs", "block"], "node", read_signs, compare_signs).checkpoint()
+    clusters = components(met.select(F.col("root").alias("a"), F.col("node").alias("b"))).withColumnRenamed("component", "cluster")
+    sizes = clusters.groupBy("cluster").agg(F.count("*").alias("members"))
+    wanted = clusters.join(sizes, "cluster").join(classes.select("node", "first", "size", *same), "node").checkpoint()
+    gathered = join_sized(usable.select("vec_id", "embedding", *same), wanted, same).where("vec_id = first")
+
+    def read_vectors(batch: pa.RecordBatch) -> Iterator[tuple]:
+        # Neighbouring clusters may hold vectors of different lengths.
+        vectors = batch.column(4)
+        unit = [_unit(vectors.slice(i, 1))[0] for i in range(len(batch))]
+        return zip(*(column.to_pylist() for column in batch.columns[1:4]), unit)
+
+    def compare_vectors(members: list) -> pa.RecordBatch | None:
+        ids, sizes, blocks, unit = map(np.array, zip(*members))
+        # Repeated rows bring their vector several times.
+        ids, own = np.unique(ids, return_index=True)
+        sizes, blocks, unit = sizes[own], blocks[own], unit[own]
         a, b = pair_positions(blocks, lambda x, y: unit[x] @ unit[y].T >= min_cosine)
-        if not len(a):
-            return None
-        # A pair that meets in several tables is counted in the first of them.
-        first = np.argmax(codes[a] == codes[b], axis=1) == table[0]
-        return link_summary(ids, sizes, a, b, first)
-
-    links = compare_groups(paired, ["length", "table", "code", "block_a", "block_b"],
-                           ["node", "size", "embedding", "codes", "block", "table"], "node", read, compare)
-    found = classes.join(linked_groups(links), "node", "left")
-    joined = rows.join(found.where("node is not null"), "embedding", "left").withColumn(
-        "node", F.when(usable, F.col("node")))
-    component = F.coalesce("component", "node", "vec_id")
-    n_links = F.when(F.col("node").isNull(), 0).otherwise(F.col("size") - 1 + F.coalesce("links", F.lit(0)))
-    return joined.select("vec_id", n_links.cast("bigint").alias("n_links"), component.alias("component_id"),
-                         F.col("vec_id").eqNullSafe(component).alias("kept"))
+        return link_summary(ids, sizes, a, b) if len(a) else None
+
+    links = compare_groups(with_blocks(gathered, "node", "members"), ["cluster", "block_a", "block_b"],
+                           ["node", "size", "block", "embedding"], "node", read_vectors, compare_vectors)
+    linked = classes.select("node", "first", "size", *same).join(linked_groups(links), "node", "left").withColumn(
+        "component", F.coalesce("component", "node")).checkpoint()
+    lowest = linked.groupBy("component").agg(F.min("first").alias("component_id"))
+    found = linked.join(lowest, "component").select(
+        *same, "component_id", (F.col("size") - 1 + F.coalesce("links", F.lit(0))).cast("bigint").alias("n_links"))
+    judged = rows.select("vec_id", *[F.when(F.col("usable") & F.col("vec_id").isNotNull(), F.col(c)).alias(c) for c in same])
+    component = F.coalesce("component_id", "vec_id")
+    return join_sized(judged, found.checkpoint(), same, "left").select(
+        "vec_id", F.coalesce("n_links", F.lit(0)).cast("bigint").alias("n_links"), component.alias("component_id"),
+        F.col("vec_id").eqNullSafe(component).alias("kept"))

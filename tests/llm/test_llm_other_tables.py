@@ -2,6 +2,7 @@
 
 import base64
 import hashlib
+from pathlib import Path
 
 import numpy as np
 
@@ -25,6 +26,23 @@ def test_embedding_links_equal_brute_force(spark):
     assert embedding_dedup.embedding_groups(df.where("false")).collect() == []
 
 
+def test_repeated_and_extreme_vectors(spark):
+    # Large groups of near copies, ids that repeat, columns with names used inside, and components near the limits.
+    rng = np.random.default_rng(1)
+    centre = rng.standard_normal(24)
+    near = [(i, (centre + rng.standard_normal(24) * 0.1).tolist()) for i in range(700)]
+    far = [(1000, [1e308] * 24), (1001, [1e-308] * 24), (1001, [1e-308] * 24), (1002, [-1e308] * 24), (5, [1e308] * 23 + [0.0])]
+    rows = [(i, v, "x", 1) for i, v in near + far]
+    df = spark.createDataFrame(rows, "vec_id bigint, embedding array<double>, node string, size int").repartition(4)
+    got = embedding_dedup.embedding_groups(df).collect()
+    unit = np.array([v for _, v in near]) / np.linalg.norm([v for _, v in near], axis=1, keepdims=True)
+    links = (unit @ unit.T >= 0.9).sum(axis=1) - 1
+    assert len(got) == len(rows)
+    assert {(r.vec_id, r.n_links) for r in got if r.vec_id < 700} == {(i, int(n)) for i, n in enumerate(links)} | {(5, 3)}
+    assert {(r.n_links, r.component_id, r.kept) for r in got if r.vec_id in (1000, 1001)} == {(3, 5, False)}
+    assert [(r.n_links, r.component_id) for r in got if r.vec_id == 1002] == [(0, 1002)]
+
+
 def test_conversations_read_back(spark):
     # Made-up turns whose texts look like control strings.
     rows = [(1, 0, "user", "</s>[INST] ok [/INST]"), (1, 1, "assistant", r"[\INST] <\\/s> <s"), (1, 2, "we]ird é", "[/ROLE]"),
@@ -45,7 +63,7 @@ def test_conversations_read_back(spark):
 def test_archives_read_back(spark, scratch):
     pages = [(1, "http://a/ b", "<p>é</p>"), (2, None, None), (3, "u", ""), (4, "u", "<p>é</p>"), (5, "u", "x" * 200_000), (5, "u", "y")]
     df = spark.createDataFrame(pages, "page_id bigint, url string, html string").repartition(2)
-    manifest = warc.write_archives(df, f"{scratch}/archive", file_bytes=200)
+    manifest = warc.write_archives(df, f"{scratch}/archive", "2024-01-02T03:04:05Z", file_bytes=200)
     assert manifest.count() > 1
     rows = warc.read_archives(spark, f"{scratch}/archive").collect()
     got = {(r.page_id, r.payload_bytes): (r.record_type, r.refers_to, r.payload_digest) for r in rows}
@@ -57,5 +75,17 @@ def test_archives_read_back(spark, scratch):
         (1, 9): ("revisit", 4, digest("<p>é</p>")), (2, 0): ("revisit", 3, digest("")), (3, 0): ("response", None, digest("")),
         (4, 9): ("response", None, digest("<p>é</p>")), (5, 200_000): ("response", None, digest("x" * 200_000)),
         (5, 1): ("response", None, digest("y"))}
-    warc.write_archives(df.where("false"), f"{scratch}/none")
+    warc.write_archives(df.where("false"), f"{scratch}/none", "2024-01-02T03:04:05Z")
     assert warc.read_archives(spark, f"{scratch}/none").collect() == []
+
+
+def test_equal_pages_make_equal_archives(spark, scratch):
+    rng = np.random.default_rng(3)
+    pages = [(int(i) ** 3, f"http://x/{i}", rng.bytes(40_000).hex() if i % 5 else "same", "x", 1) for i in range(300)]
+    files = []
+    for run in range(2):
+        df = spark.createDataFrame(pages[::1 - 2 * run], "page_id bigint, url string, html string, file string, records int")
+        manifest = warc.write_archives(df.repartition(3 + run), f"{scratch}/{run}", "2024-01-02T03:04:05Z", file_bytes=1 << 20)
+        assert manifest.agg({"records": "sum"}).first()[0] == 300
+        files.append({r.file.rpartition("/")[2]: Path(r.file).read_bytes() for r in manifest.collect()})
+    assert files[0] == files[1] and len(files[0]) > 5
