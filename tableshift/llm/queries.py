@@ -24,6 +24,10 @@ from tableshift.session import run_folder
 from tableshift.sources.files import remove_own_folder
 
 
+# The pages carry no date of their own.
+CAPTURED = "2025-01-01T00:00:00Z"
+
+
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
@@ -80,7 +84,7 @@ def page_archives(spark: SparkSession, folder: str) -> DataFrame:
     """Archive all pages, read the archives back, and return what they hold."""
     target = run_folder(spark, "archives")
     try:
-        warc.write_archives(table(spark, folder, "pages"), target)
+        warc.write_archives(table(spark, folder, "pages"), target, CAPTURED)
         return warc.read_archives(spark, target, payloads=False).drop("payload").checkpoint()
     finally:
         remove_own_folder(spark, target)

@@ -1,7 +1,7 @@
 """Writing web pages as WARC archives, and reading them back.
 
-Pages are range-sorted by id, so archives hold consecutive pages and a rerun
-makes the same ones. Each task writes records under temporary names and starts
+Pages are sorted by id in ranges that are cut by the pages' own sizes, so archives
+hold consecutive pages, and equal pages always make equal files. Each task writes records under temporary names and starts
 a new file once the current one has reached ``FILE_BYTES`` compressed. Only the
 files of successful tasks are listed, moved to their final names and entered in
 the manifest, which is written last: an archive that isn't listed there doesn't
@@ -17,17 +17,19 @@ import re
 import uuid
 import zlib
 from collections.abc import Iterator
-from datetime import datetime, timezone
 
 import pyarrow as pa
 from pyarrow import fs
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tableshift.session import shared_dir
 
 FILE_BYTES = 256 << 20
+# Payload of a range of pages: no more than the first number on average, and no
+# less than the second unless there are MANY_RANGES anyway.
+RANGE_BYTES, SMALL_RANGE_BYTES, MANY_RANGES = 1 << 28, 4 << 20, 64
 # Pages with equal payloads of at least so many bytes are stored once.
 MIN_SHARED_BYTES = 0
 
@@ -100,17 +102,37 @@ def _revisits(pages: DataFrame, min_shared_bytes: int) -> DataFrame:
     return digests.join(holders, "digest").where("page_id < refers_to").distinct()
 
 
-def write_archives(pages: DataFrame, folder: str, file_bytes: int = FILE_BYTES,
+def _in_ranges(records: DataFrame, rows: DataFrame) -> DataFrame:
+    """``records`` with the number of the range of ``rows`` each belongs to.
+
+    Ids are dealt into cells of equal width, whose payload is summed; a new range
+    starts whenever enough has come together. Nothing is sampled.
+    """
+    low, high, total = rows.agg(F.min("page_id"), F.max("page_id"), F.sum(F.octet_length("payload"))).first()
+    if low is None:
+        return records.withColumn("part", F.lit(0))
+    ranges = max(-(-total // RANGE_BYTES), min(MANY_RANGES, -(-total // SMALL_RANGE_BYTES)), 1)
+    cells = 32 * ranges
+    width = (high - low) // cells + 1
+    cell = F.coalesce(F.floor((F.col("page_id").cast("decimal(20,0)") - low) / width), F.lit(0)).cast("int")
+    # One row per cell, of which there are few.
+    before = F.sum("bytes").over(Window.orderBy("cell")) - F.col("bytes")
+    parts = rows.groupBy(cell.alias("cell")).agg(F.sum(F.octet_length("payload")).alias("bytes")).select(
+        "cell", F.floor(before * ranges / max(total, 1)).cast("int").alias("part"))
+    return records.withColumn("cell", cell).join(F.broadcast(parts), "cell").drop("cell")
+
+
+def write_archives(pages: DataFrame, folder: str, date: str, file_bytes: int = FILE_BYTES,
                    min_shared_bytes: int = MIN_SHARED_BYTES) -> DataFrame:
     """Write a record for each row of ``pages`` (page_id, url, html) to a new
-    folder that all executors reach; return its manifest.
+    folder that all executors reach; return its manifest. ``date`` is when the
+    pages were captured, such as ``2024-05-01T00:00:00Z``.
 
     Of pages with equal payloads, the one with the largest page_id is written
     as a response and the others as revisits of it. Null html is an empty
     payload and a null url is replaced by the page's id. Rows that repeat a
     page_id get a record each. Other columns are ignored.
     """
-    date = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
     run = uuid.uuid4().hex
     rows = pages.select(F.col("page_id").cast("bigint").alias("page_id"), F.col("url").cast("string").alias("url"),
                         F.coalesce(F.col("html").cast("string"), F.lit("")).cast("binary").alias("payload"))
@@ -119,17 +141,27 @@ def write_archives(pages: DataFrame, folder: str, file_bytes: int = FILE_BYTES,
     both = (revisits.select("page_id", F.lit(0).alias("kind"), F.col("digest").alias("url"),
                             F.lit(None).cast("binary").alias("payload"), "refers_to")
                     .union(rows.select("page_id", F.lit(1), "url", "payload", F.lit(None).cast("bigint"))))
-    ordered = both.repartitionByRange("page_id").sortWithinPartitions("page_id", "kind", "url", "payload")
+    order = ["part", "page_id", "kind", "url", "payload"]
+    ordered = _in_ranges(both, rows).repartition("part").sortWithinPartitions(*order).select(*order[1:], "refers_to", "part")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, root = fs.FileSystem.from_uri(folder)
         task = TaskContext.get()
-        attempt, part = task.taskAttemptId(), task.partitionId()
+        attempt, part = task.taskAttemptId(), None
         out, name, number, records, size, files = None, "", 0, 0, 0, []
+
+        def finished() -> tuple:
+            out.close()
+            return name, f"{root}/pages-{part:06d}-{number:04d}.warc.gz", records, size
+
         known: tuple = (None, {})
         for batch in batches:
             for row in range(len(batch)):
-                page_id, kind, url, payload, refers_to = (column[row].as_py() for column in batch.columns)
+                page_id, kind, url, payload, refers_to, now = (column[row].as_py() for column in batch.columns)
+                if now != part:
+                    if out is not None:
+                        files.append(finished())
+                    out, part, number, records, size = None, now, 0, 0, 0
                 if kind == 0:
                     known = (page_id, known[1] if known[0] == page_id else {})
                     known[1][url] = refers_to
@@ -143,12 +175,10 @@ def write_archives(pages: DataFrame, folder: str, file_bytes: int = FILE_BYTES,
                 out.write(record)
                 records, size = records + 1, size + len(record)
                 if size >= file_bytes:
-                    out.close()
-                    files.append((name, f"{root}/pages-{part:06d}-{number:04d}.warc.gz", records, size))
+                    files.append(finished())
                     out, number, records, size = None, number + 1, 0, 0
         if out is not None:
-            out.close()
-            files.append((name, f"{root}/pages-{part:06d}-{number:04d}.warc.gz", records, size))
+            files.append(finished())
         if files:
             yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*files)], names=["temporary", "file", "records", "bytes"])
 
