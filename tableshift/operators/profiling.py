@@ -68,24 +68,24 @@ def key_shares(child: DataFrame, foreign_key: str, min_share: float) -> DataFram
 def column_profile(df: DataFrame, lg_k: int = 14) -> DataFrame:
     """Per column: exact ``rows`` and ``null_rows``, approximate distinct count.
 
-    One aggregate over the whole table: every task reduces its rows to one
-    HyperLogLog sketch of ``2**lg_k`` buckets per column (about 0.8% relative
-    error at the default, exact for small counts) before anything is
-    shuffled. Each value enters its sketch as a 64-bit hash, so columns of any
-    type are treated alike. An empty table gives its columns with zeros.
+    Rows are grouped by column: every task reduces its own to one HyperLogLog
+    sketch of ``2**lg_k`` buckets per column (about 0.8% relative error at the
+    default, exact for small counts), and the sketches of different columns are
+    merged apart from each other. Each value enters its sketch as a 64-bit hash,
+    so columns of any type are treated alike. An empty table gives its columns
+    with zeros.
     """
-    def value(c):
-        return F.when(F.col(c).isNotNull(), F.xxhash64(F.col(c)))
-
-    measured = df.agg(F.count(F.lit(1)).alias("rows"), *[F.struct(
-        F.count_if(F.col(c).isNull()).alias("null_rows"),
-        F.hll_sketch_estimate(F.hll_sketch_agg(value(c), lg_k)).alias("distinct")).alias(f"_{i}")
-        for i, c in enumerate(df.columns)])
-    columns = [F.struct(F.lit(c).alias("column_name"), F.col("rows").cast("bigint").alias("rows"),
-                        F.col(f"_{i}.null_rows").cast("bigint").alias("null_rows"),
-                        F.coalesce(F.col(f"_{i}.distinct"), F.lit(0)).cast("double").alias("approx_distinct"))
-               for i, c in enumerate(df.columns)]
-    return measured.select(F.inline(F.array(*columns)))
+    def by_column(rows: DataFrame, present: int, value) -> DataFrame:
+        return rows.select(F.inline(F.array(*[F.struct(
+            F.lit(c).alias("column_name"), F.lit(present).alias("present"), value(c).alias("value")) for c in df.columns])))
+
+    # One more row for each column, which doesn't count.
+    listed = by_column(df.sparkSession.range(0, 1, 1, 1), 0, lambda c: F.lit(None).cast("bigint"))
+    values = by_column(df, 1, lambda c: F.when(F.col(c).isNotNull(), F.xxhash64(F.col(c))))
+    return values.unionByName(listed).groupBy("column_name").agg(
+        F.sum("present").cast("bigint").alias("rows"),
+        F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("present"))), F.lit(0)).cast("bigint").alias("null_rows"),
+        F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg("value", lg_k)), F.lit(0)).cast("double").alias("approx_distinct"))
 
 
 def duplicate_profile(df: DataFrame, key: str = "id") -> DataFrame:

@@ -240,7 +240,7 @@ def row_reconciliation(src: Mapping[str, DataFrame]) -> DataFrame:
         parts.append(src[table].select(*tag, F.lit(1).alias("_src"), F.lit(0).alias("_out")))
         parts.append(output.select(*tag, F.lit(0).alias("_src"), F.lit(1).alias("_out")))
         # A job with an empty source is reported too.
-        parts.append(output.sparkSession.range(1).select(*tag, F.lit(0).alias("_src"), F.lit(0).alias("_out")))
+        parts.append(output.sparkSession.range(0, 1, 1, 1).select(*tag, F.lit(0).alias("_src"), F.lit(0).alias("_out")))
     counted = (_union(parts).groupBy("job", "source_table")
                .agg(F.sum("_src").cast("bigint").alias("source_rows"),
                     F.sum("_out").cast("bigint").alias("target_rows")))
