@@ -72,8 +72,8 @@ def _runs(data: np.ndarray, offsets: np.ndarray, ids: np.ndarray, threshold: int
         return np.zeros(0, _RUN)
     hasher = PartHasher(data)
     keys = hasher.every(digit)
-    bits = np.uint64(max(1, int(len(data)).bit_length()))
-    low = (np.uint64(1) << bits) - np.uint64(1)
+    # Always the upper half of the hash, so equal strings choose equally in any slice.
+    low = np.uint64(0xFFFFFFFF)
     ranked = (keys & ~low) | np.arange(len(keys), dtype=np.uint64)
     chosen = (_sliding_minimum(ranked, threshold - digit + 1) & low).astype(np.int64)
     # Strings that lie inside one text, by their start.
