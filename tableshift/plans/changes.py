@@ -131,18 +131,21 @@ def merge_changes(target: ParquetTarget, changes: DataFrame) -> None:
 
     The newest version of every changed ticket is kept in a table beside them,
     also of those that left, so an older change that arrives late has no effect.
-    Both tables change together, and merging a batch again changes nothing.
+    Both tables change together, and merging a batch again changes nothing. Only
+    the buckets of the changed tickets are read and written.
     """
-    versions = target.read(C.TICKET_VERSION.name) if target.exists(C.TICKET_VERSION.name) else changes.limit(0)
     batch = latest_changes(changes).checkpoint()
     ids = batch.select("ticket_id")
-    known = keyed_join(versions, ids, "ticket_id", "ticket_id", "left_semi")
+    loaded, versions = target.part(C.TICKET, "id", ids), target.part(C.TICKET_VERSION, "ticket_id", ids)
+    if not loaded.buckets:
+        return
+    seen = changes.limit(0) if versions.rows is None else versions.rows
+    known = keyed_join(seen, ids, "ticket_id", "ticket_id", "left_semi")
     latest = latest_changes(batch.unionByName(known)).checkpoint()
-    loaded = target.read(C.TICKET.name)
-    target.refresh([
-        Load(C.TICKET, keyed_join(loaded, ids, "id", "ticket_id", "left_anti")
-             .unionByName(migrate_tickets(as_tickets(latest)))),
-        Load(C.TICKET_VERSION, keyed_join(versions, ids, "ticket_id", "ticket_id", "left_anti").unionByName(latest))])
+    target.replace_parts([
+        (loaded, keyed_join(loaded.rows, ids, "id", "ticket_id", "left_anti")
+         .unionByName(migrate_tickets(as_tickets(latest)))),
+        (versions, keyed_join(seen, ids, "ticket_id", "ticket_id", "left_anti").unionByName(latest))])
 
 
 # History -----------------------------------------------------------------
@@ -167,15 +170,18 @@ def record_runs(target: ParquetTarget, changes: DataFrame) -> None:
     """Extend the status history by the nightly runs that saw ``changes``.
 
     A run at midnight sees the changes of the days before it. Recording the
-    same changes again changes nothing.
+    same changes again changes nothing. Only the buckets of the changed tickets
+    are read and written.
     """
     run = F.date_add(F.col("changed_at").cast("date"), 1)
     seen = (changes.groupBy(F.col("ticket_id").alias("id"), run.alias("run"))
-                   .agg(F.max_by(F.struct("status"), _version())["status"].alias("status")))
-    history = target.read(C.TICKET_STATUS_HISTORY.name)
-    known = history.select("id", F.col("from_run").alias("run"), "status")
+                   .agg(F.max_by(F.struct("status"), _version())["status"].alias("status"))).checkpoint()
+    history = target.part(C.TICKET_STATUS_HISTORY, "id", seen.select("id"))
+    if not history.buckets:
+        return
+    known = history.rows.select("id", F.col("from_run").alias("run"), "status")
     earlier = known.join(seen.select("id", "run"), ["id", "run"], "left_anti")
-    target.overwrite(C.TICKET_STATUS_HISTORY, _stretches(earlier.unionByName(seen)))
+    target.replace_parts([(history, _stretches(earlier.unionByName(seen)))])
 
 
 def service_times(tickets: DataFrame, changes: DataFrame, report_types: DataFrame) -> DataFrame:

@@ -205,3 +205,39 @@ def test_shared_sources_are_kept_for_the_run_and_released(spark):
     assert src["tickets"].count() == src["tickets"].count()
     src.release()
     assert not src["tickets"].is_cached
+
+
+def test_only_changed_buckets_are_written(spark, scratch):
+    table = TargetTable("Item", keep_ids=True)
+    target = ParquetTarget(spark, f"{scratch}/buckets", ids_per_bucket=10)
+
+    def frame(*rows):
+        return spark.createDataFrame(rows, "id bigint, name string")
+
+    def held(column="name"):
+        return sorted((r[0], r[1]) for r in target.read("Item").select("id", column).collect())
+
+    def replace(ids, rows):
+        part = target.part(table, "id", spark.createDataFrame([(i,) for i in ids], "item bigint"))
+        before = {r.id for r in part.rows.collect()}
+        target.replace_parts([(part, rows)])
+        return before
+
+    target.overwrite(table, frame((-1, "a"), (5, "b"), (15, "c"), (25, "d"), (2**60, "e")))
+    assert replace([3], frame((3, "new"))) == {5}
+    files = dict(target.read("Item").selectExpr("id", "input_file_name()").collect())
+    # A later run, with another size in mind, keeps to the buckets that are there.
+    target = ParquetTarget(spark, f"{scratch}/buckets", ids_per_bucket=1000)
+    assert replace([12, 99], frame((12, "x"), (99, "y"))) == {15}
+    assert held() == [(-1, "a"), (3, "new"), (12, "x"), (25, "d"), (99, "y"), (2**60, "e")]
+    now = dict(target.read("Item").selectExpr("id", "input_file_name()").collect())
+    assert {i for i in now if now[i] == files.get(i)} == {-1, 3, 25, 2**60}
+    with pytest.raises(ValueError, match="outside"):
+        replace([12], frame((25, "z")))
+    with pytest.raises(ValueError, match="buckets of id"):
+        target.part(table, "name", frame().select("id"))
+    target.append(table, frame((7, "w")))
+    assert (7, "w") in held() and len(held()) == 7
+    every = [i for i, _ in held()]
+    assert replace(every, frame()) == set(every)
+    assert held() == [] and target.read("Item").columns == ["id", "name"]

@@ -52,7 +52,7 @@ def test_merged_batches_end_alike_in_any_order(spark, tickets, log, scratch):
     assert [r[0] for r in want] == [1, 2, 4]
     days = [log.where(f"day(changed_at) = {d}") for d in (5, 4, 1, 3, 2, 5)]
     for name, batches in (("mixed", days), ("whole", [log, log.where("false"), log])):
-        target = ParquetTarget(spark, f"{scratch}/{name}")
+        target = ParquetTarget(spark, f"{scratch}/{name}", ids_per_bucket=2)
         target.overwrite(C.TICKET, migrate_tickets(tickets))
         for batch in batches:
             changes.merge_changes(target, batch)
@@ -80,7 +80,7 @@ def test_status_history_grows_run_by_run(spark, tickets, log, scratch):
             (3, "Abierto", None, dt.date(2025, 1, 6)), (3, "Cerrado", dt.date(2025, 1, 6), None), (4, "Abierto", None, None),
             (5, None, None, None), (6, "Cerrado", dt.date(2025, 1, 2), None)]
     for name, days in (("nightly", [1, 2, 2, 3, 4, 5]), ("once", [None, None])):
-        target = ParquetTarget(spark, f"{scratch}/history-{name}")
+        target = ParquetTarget(spark, f"{scratch}/history-{name}", ids_per_bucket=3)
         changes.record_first_load(target, tickets)
         for day in days:
             changes.record_runs(target, log if day is None else log.where(f"day(changed_at) = {day}"))
