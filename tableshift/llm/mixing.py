@@ -111,9 +111,10 @@ def mix_schedule(docs: DataFrame, weights: Sequence[float] = WEIGHTS, budget_sha
 
 def mix_documents(docs: DataFrame, **options) -> DataFrame:
     """The documents of the mix in the order of their finish times, each with
-    all its columns, as many times as it is taken."""
+    all its columns, as many times as it is taken. Rows that share a doc_id all
+    follow the one with the earliest times."""
     times = mix_schedule(docs, **options).where("taken > 0").select(
-        F.col("doc_id").alias("mixed_doc"), "finish_times").dropDuplicates(["mixed_doc"])
+        F.col("doc_id").alias("mixed_doc"), "finish_times").groupBy("mixed_doc").agg(F.min("finish_times").alias("finish_times"))
     joined = docs.join(times, docs["doc_id"] == times["mixed_doc"])
     finish = F.explode(times["finish_times"]).alias("finish_time")
     ordered = joined.select(*[docs[c] for c in docs.columns if c != "finish_time"], finish)

@@ -239,6 +239,22 @@ def test_languages_are_told_apart(spark):
     assert all(0 <= r.score <= 1 for r in got.values())
 
 
+@pytest.mark.parametrize("operator", [
+    mixing.mix_schedule, licenses.scan_licenses, repeated_text.remove_repeats, ngram_join.near_duplicates,
+    lambda df: line_dedup.remove_repeated_lines(df).select("doc_id", "removed_lines", "text")],
+    ids=["mix", "licenses", "strings", "near duplicates", "lines"])
+def test_extra_columns_change_nothing(spark, operator):
+    """Over very long texts, repeated rows and nulls, with columns named like those used inside."""
+    long = text(7, 20_000)
+    rows = [(1, long, "a"), (2, long, "b"), (2, long, "b"), (3, None, None), (4, "Under the MIT license\n" + long, "a"), (5, "", "b")]
+    df = spark.createDataFrame(rows, "doc_id bigint, text string, source string").coalesce(1)
+    inside = ["size", "place", "slice", "row", "key", "part", "copy", "taken", "target", "words", "grams", "labels", "label", "start",
+              "n_bytes", "sha", "first", "kept", "n", "line", "lines", "hash", "position", "removed_lines", "class_id", "bucket"]
+    extra = df.withColumns({name: F.lit("x") for name in inside})
+    plain = sorted(map(str, operator(df).collect()))
+    assert len(plain) == len(rows) and sorted(map(str, operator(extra).collect())) == plain
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], EMPTY)
     for result in (ngram_join.near_duplicates(none), decontamination.find_benchmark_items(none, none),
