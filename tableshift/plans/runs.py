@@ -26,6 +26,7 @@ from tableshift.plans import (
     news,
     places,
     quality,
+    references,
     refresh,
     tickets,
     trial,
@@ -265,6 +266,11 @@ def source_column_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     return quality.source_profile(sources(spark, source_dir))
 
 
+def undeclared_reference_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Source columns whose values lie in another table's key column."""
+    return references.undeclared_references(sources(spark, source_dir))
+
+
 def comment_volume_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
     """Quantiles of comments per ticket."""
     return quality.comment_volume_quantiles(sources(spark, source_dir)["ticket_comments"])

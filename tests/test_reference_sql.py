@@ -11,6 +11,7 @@ from tableshift.plans import (
     operator_runs,
     places,
     quality,
+    references,
     refresh,
     runs,
     tickets,
@@ -58,6 +59,7 @@ CASES = {
     "fk_clean_construction_images": constructions.CONSTRUCTION_IMAGES_WITH_WORK_SQL,
     "dangling_reference_report": quality.DANGLING_REFERENCES_SQL,
     "skewed_key_report": quality.SKEWED_KEYS_SQL,
+    "undeclared_reference_report": references.UNDECLARED_REFERENCES_SQL,
     "source_duplicate_report": quality.SOURCE_DUPLICATES_SQL,
     "category_repoint_maps": quality.CATEGORY_REPOINT_MAPS_SQL,
     "keyed_slug_registry": quality.KEYED_SLUGS_SQL,
