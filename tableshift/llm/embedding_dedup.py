@@ -27,6 +27,7 @@ from tableshift.llm.components import components
 from tableshift.llm.pair_blocks import (
     BLOCK_ROWS,
     compare_groups,
+    join_counted,
     join_sized,
     link_summary,
     linked_groups,
@@ -146,7 +147,7 @@ def embedding_groups(vectors: DataFrame, min_cosine: float = MIN_COSINE, recall:
     clusters = components(met.select(F.col("root").alias("a"), F.col("node").alias("b"))).withColumnRenamed("component", "cluster")
     sizes = clusters.groupBy("cluster").agg(F.count("*").alias("members"))
     wanted = clusters.join(sizes, "cluster").join(classes.select("node", "first", "size", *same), "node").checkpoint()
-    gathered = join_sized(usable.select("vec_id", "embedding", *same), wanted, same).where("vec_id = first")
+    gathered = join_sized(usable.select("vec_id", "embedding", *same), wanted.withColumnRenamed("first", "vec_id"), ["vec_id", *same])
 
     def read_vectors(batch: pa.RecordBatch) -> Iterator[tuple]:
         # Neighbouring clusters may hold vectors of different lengths.
@@ -168,9 +169,9 @@ def embedding_groups(vectors: DataFrame, min_cosine: float = MIN_COSINE, recall:
         "component", F.coalesce("component", "node")).checkpoint()
     lowest = linked.groupBy("component").agg(F.min("first").alias("component_id"))
     found = linked.join(lowest, "component").select(
-        *same, "component_id", (F.col("size") - 1 + F.coalesce("links", F.lit(0))).cast("bigint").alias("n_links"))
+        *same, "size", "component_id", (F.col("size") - 1 + F.coalesce("links", F.lit(0))).cast("bigint").alias("n_links"))
     judged = rows.select("vec_id", *[F.when(F.col("usable") & F.col("vec_id").isNotNull(), F.col(c)).alias(c) for c in same])
     component = F.coalesce("component_id", "vec_id")
-    return join_sized(judged, found.checkpoint(), same, "left").select(
+    return join_counted(judged, found, same, "size", "left").select(
         "vec_id", F.coalesce("n_links", F.lit(0)).cast("bigint").alias("n_links"), component.alias("component_id"),
         F.col("vec_id").eqNullSafe(component).alias("kept"))

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from tableshift.llm.components import components
 from tableshift.llm.pair_blocks import (
     compare_groups,
+    join_counted,
     join_sized,
     link_summary,
     linked_groups,
@@ -157,13 +158,13 @@ def near_duplicates(docs: DataFrame, min_similarity: float = MIN_SIMILARITY) ->
     texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"))
     signed = texts.where("doc_id is not null").mapInArrow(_signatures, _SIGNATURES).checkpoint()
     same = ["words_a", "words_b"]
-    copies = signed.groupBy(*same).agg(F.min("doc_id").alias("node"), F.count("*").alias("size"))
-    lone = signed.join(copies, same).where("doc_id = node").dropDuplicates(["node"]).select("node", "size", "bands")
-    lone = lone.checkpoint()
+    copies = signed.groupBy(*same).agg(F.min("doc_id").alias("node"), F.count("*").alias("size"),
+                                       F.first("bands").alias("bands")).checkpoint()
+    lone = copies.dropDuplicates(["node"]).select("node", "size", "bands").checkpoint()
 
     banded = lone.select("node", F.posexplode("bands").alias("band", "hash"))
     buckets = banded.groupBy("band", "hash").agg(F.min("node").alias("a"), F.count("*").alias("n")).where("n > 1")
-    candidates = banded.join(buckets.drop("n"), ["band", "hash"]).select("a", F.col("node").alias("b"))
+    candidates = join_counted(banded, buckets, ["band", "hash"], "n").select("a", F.col("node").alias("b"))
     clusters = components(candidates).withColumnRenamed("component", "cluster")
     sizes = clusters.groupBy("cluster").agg(F.count("*").alias("members"))
     wanted = (clusters.join(sizes, "cluster").join(lone.select("node", "size"), "node")
@@ -171,11 +172,11 @@ def near_duplicates(docs: DataFrame, min_similarity: float = MIN_SIMILARITY) ->
     gathered = with_blocks(join_sized(texts, wanted, "doc_id"), "doc_id", "members").withColumnRenamed("doc_id", "node")
     links = compare_groups(gathered, ["cluster", "block_a", "block_b"], ["node", "size", "block", "text"],
                            "node", _members, lambda members: _linked(members, min_similarity))
-    found = copies.join(linked_groups(links), "node", "left")
-    by_doc = (signed.drop("bands").join(found, same)
-                    .select(F.col("doc_id").alias("_doc"), F.coalesce("component", "node").alias("class_id"),
-                            (F.col("size") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"))
-                    .dropDuplicates(["_doc"]))
+    found = copies.join(linked_groups(links), "node", "left").select(
+        *same, "size", F.coalesce("component", "node").alias("class_id"),
+        (F.col("size") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"))
+    by_doc = (join_counted(signed.select("doc_id", *same), found, same, "size")
+              .select(F.col("doc_id").alias("_doc"), "class_id", "n_links").dropDuplicates(["_doc"]))
     class_id = F.coalesce("class_id", "doc_id")
     return (texts.select("doc_id").join(by_doc, F.col("doc_id") == F.col("_doc"), "left")
                  .select("doc_id", class_id.alias("class_id"), F.coalesce("n_links", F.lit(0)).alias("n_links"),

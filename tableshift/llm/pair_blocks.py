@@ -32,21 +32,22 @@ def join_sized(left: DataFrame, small: DataFrame, on: str | list[str], how: str
     return left.join(F.broadcast(small) if small.count() <= SENT_ROWS else small, on, how)
 
 
-def join_counted(rows: DataFrame, groups: DataFrame, on: list[str], members: str) -> DataFrame:
-    """Join each row with its group, if it has one in ``groups`` (one row per
-    group, with the number of its members, which is dropped).
+def join_counted(rows: DataFrame, groups: DataFrame, on: list[str], members: str, how: str = "inner") -> DataFrame:
+    """Join each row with its group in ``groups`` (one row per group, with the
+    number of its members, which is dropped). ``how`` is inner or left.
 
     Few groups are broadcast. Otherwise the largest are, so that their rows stay
     where they are, and only the rows of smaller ones are shuffled.
     """
     groups = groups.checkpoint()
     if groups.count() <= SENT_ROWS:
-        return rows.join(F.broadcast(groups.drop(members)), on)
+        return rows.join(F.broadcast(groups.drop(members)), on, how)
     # No more than LARGE_GROUPS groups can have so many members.
     least = groups.agg(F.sum(members)).first()[0] / LARGE_GROUPS
     large = groups.where(F.col(members) > least).drop(members)
     rest = rows.join(F.broadcast(large.select(on)), on, "left_anti")
-    return rows.join(F.broadcast(large), on).unionByName(rest.join(groups.where(F.col(members) <= least).drop(members), on))
+    small = groups.where(F.col(members) <= least).drop(members)
+    return rows.join(F.broadcast(large), on).unionByName(rest.join(small, on, how))
 
 
 def with_blocks(rows: DataFrame, node: str, members: str, block_rows: int = BLOCK_ROWS) -> DataFrame:

@@ -33,7 +33,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tableshift.llm.pair_blocks import SENT_ROWS, join_sized
+from tableshift.llm.pair_blocks import SENT_ROWS, join_counted, join_sized
 from tableshift.llm.words import PartHasher, mixed, slices, text_bytes
 from tableshift.session import shared_dir
 
@@ -239,8 +239,8 @@ def remove_repeats(docs: DataFrame, threshold: int = THRESHOLD, digit: int = DIG
     digests = texts.select("doc_id", F.octet_length("text").cast("bigint").alias("n_bytes"),
                            F.sha2("text", 256).alias("sha")).checkpoint()
     firsts = digests.where(F.col("n_bytes") >= threshold).groupBy("sha").agg(
-        F.min("doc_id").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
-    judged = digests.join(firsts, "sha", "left").withColumn(
+        F.min("doc_id").alias("first"), F.count("*").alias("n")).where("n > 1")
+    judged = join_counted(digests, firsts, ["sha"], "n", "left").withColumn(
         "copy", F.coalesce(F.col("doc_id") > F.col("first"), F.lit(False))).drop("first").checkpoint()
     copies = judged.where("copy").select("doc_id").distinct()
     unique = texts.join(F.broadcast(copies) if copies.count() <= SENT_ROWS else copies, "doc_id", "left_anti")

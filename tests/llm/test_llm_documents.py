@@ -40,7 +40,7 @@ def grams(value):
     return {tuple(w[i:i + 5]) for i in range(len(w) - 4)} or ({tuple(w)} if w else set())
 
 
-def test_near_duplicates_equal_brute_force(docs):
+def test_near_duplicates_equal_brute_force(docs, joins):
     sets = {r.doc_id: grams(r.text) for r in docs.collect()}
     want = {a: sum(a != b and len(x & y) >= 0.8 * len(x | y) > 0 for b, y in sets.items()) for a, x in sets.items()}
     got = {r.doc_id: r for r in ngram_join.near_duplicates(docs).collect()}
@@ -112,7 +112,7 @@ def test_items_short_of_some_words_are_found(spark):
     assert all(r.item_id == r.doc_id // 10 and r.first_word == 0 for r in found)
 
 
-def test_repeated_strings_equal_brute_force(spark):
+def test_repeated_strings_equal_brute_force(spark, joins):
     a = text(5, 80)
     texts = [a, None, "", "é" * 120, "ab" * 150, a[:150] + "!" + a[150:], a, "x" * 99, "x" * 99, "é" * 70 + a[:120]]
     seen, want = set(), {}

@@ -9,7 +9,7 @@ import numpy as np
 from tableshift.llm import chat_format, embedding_dedup, warc
 
 
-def test_embedding_links_equal_brute_force(spark):
+def test_embedding_links_equal_brute_force(spark, joins):
     rng = np.random.default_rng(0)
     centres = rng.standard_normal((6, 16))
     vectors = [(c + rng.standard_normal(16) * 0.15).tolist() for c in centres for _ in range(12)]
